@@ -145,19 +145,27 @@ def variance_alerts_frame(impact: DataFrame, holidays: DataFrame,
 
 
 class Report:
-    """The chain rates -> variances -> streaks -> impact -> alerts, built once."""
+    """The chain rates -> variances -> streaks -> impact -> alerts, built once.
 
-    def __init__(self, t: Tables, as_of=None, tz: str = LOCAL_TZ, templates=None,
-                 limits: dict[str, float] = STEP_LIMITS):
-        self.as_of = funnel.resolve_as_of(t.applicants, as_of)
-        profile = funnel.applicant_profile_frame(t, tz, templates)
-        funnel_rows = funnel.weekly_step_funnel_frame(profile, self.as_of)
-        self.totals = funnel.weekly_totals_frame(funnel_rows, self.as_of)
+    Built either from the source tables (``Report.from_tables``) or from an
+    already written weekly funnel table (``Report(funnel_rows, as_of)``), which
+    is how the daily job's second step reads the first step's output.
+    """
+
+    def __init__(self, funnel_rows: DataFrame, as_of, limits: dict[str, float] = STEP_LIMITS):
+        self.as_of = as_of
+        self.totals = funnel.weekly_totals_frame(funnel_rows, as_of)
         self.rates = funnel.conversion_rates_frame(self.totals)
         self.variances = rate_variances_frame(self.rates)
         self.streaks = decline_streaks_frame(self.variances)
         self.impact = impact_attribution_frame(self.streaks, limits)
-        self.spark = t.spark
+
+    @classmethod
+    def from_tables(cls, t: Tables, as_of=None, tz: str = LOCAL_TZ, templates=None,
+                    limits: dict[str, float] = STEP_LIMITS) -> "Report":
+        as_of = funnel.resolve_as_of(t.applicants, as_of)
+        profile = funnel.applicant_profile_frame(t, tz, templates)
+        return cls(funnel.weekly_step_funnel_frame(profile, as_of), as_of, limits)
 
     def holidays(self) -> DataFrame:
         years = self.rates.select(F.year("week").alias("year")).distinct()
@@ -169,24 +177,24 @@ class Report:
 
 def rate_variances(spark: SparkSession, root: str, *, as_of=None) -> DataFrame:
     """Each weekly conversion metric against last week and last month's mean."""
-    return Report(Tables(spark, root), as_of).variances.select(*VARIANCE_COLUMNS)
+    return Report.from_tables(Tables(spark, root), as_of).variances.select(*VARIANCE_COLUMNS)
 
 
 def decline_streaks(spark: SparkSession, root: str, *, as_of=None) -> DataFrame:
     """Consecutive falling weeks per metric and the fall since the streak began."""
-    return Report(Tables(spark, root), as_of).streaks.select(
+    return Report.from_tables(Tables(spark, root), as_of).streaks.select(
         "week", "metric", "value", "streak", "fall", "fall_rel")
 
 
 def impact_attribution(spark: SparkSession, root: str, *, as_of=None) -> DataFrame:
     """Each rate change translated into final conversions gained or lost."""
-    return Report(Tables(spark, root), as_of).impact.select(*IMPACT_COLUMNS)
+    return Report.from_tables(Tables(spark, root), as_of).impact.select(*IMPACT_COLUMNS)
 
 
 def variance_alerts(spark: SparkSession, root: str, *, as_of=None,
                     overall_limit: float = OVERALL_LIMIT) -> DataFrame:
     """Material conversion drops by overall and per-step limits, streak length and holidays."""
-    return Report(Tables(spark, root), as_of).alerts(overall_limit)
+    return Report.from_tables(Tables(spark, root), as_of).alerts(overall_limit)
 
 
 REPORT_COLUMNS = ["week", "metric", "value", "prev_value", "wow_abs", "wow_rel",
@@ -208,4 +216,4 @@ def report_frame(report: Report) -> DataFrame:
 def funnel_variance_report(spark: SparkSession, root: str, *, as_of=None) -> DataFrame:
     """The whole report table: rates, variances, streaks, impact and alerts per
     (week, metric), stamped with the time it was built."""
-    return report_frame(Report(Tables(spark, root), as_of))
+    return report_frame(Report.from_tables(Tables(spark, root), as_of))

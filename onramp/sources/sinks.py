@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 PUBLISHED = "_published"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -61,30 +61,51 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _publish(spark: SparkSession, table: str, version: str) -> None:
-    """Publish ``version`` by creating its marker under ``_published``.
+def _publish(spark: SparkSession, table: str, folder: str) -> None:
+    """Publish version folder ``folder`` by creating its marker under ``_published``.
 
     The marker is written under a hidden name and renamed into place, so it
     appears atomically; nothing is ever overwritten or deleted.
     """
-    fs, _ = _fs(spark, table)
+    fs, _ = hadoop_fs(spark, table)
     fs.mkdirs(_jpath(spark, f"{table}/{PUBLISHED}"))
-    tmp = _jpath(spark, f"{table}/{PUBLISHED}/.{version}.tmp")
+    tmp = _jpath(spark, f"{table}/{PUBLISHED}/.{folder}.tmp")
     out = fs.create(tmp, False)
     out.close()
-    if not fs.rename(tmp, _jpath(spark, f"{table}/{PUBLISHED}/{version}")):
-        raise RuntimeError(f"could not publish version {version} of {table}")
+    if not fs.rename(tmp, _jpath(spark, f"{table}/{PUBLISHED}/{folder}")):
+        raise RuntimeError(f"could not publish {folder} of {table}")
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Newest published version of ``table`` (version names sort by write time)."""
-    fs, _ = _fs(spark, table)
+def published(spark: SparkSession, table: str) -> list[str]:
+    """Published version folders of ``table``, oldest first (names sort by version)."""
+    fs, _ = hadoop_fs(spark, table)
     markers = _jpath(spark, f"{table}/{PUBLISHED}")
     if not fs.exists(markers):
-        return None
+        return []
     names = [st.getPath().getName() for st in fs.listStatus(markers)]
-    names = [n for n in names if n.startswith("v=")]
-    return max(names) if names else None
+    return sorted(n for n in names if n.startswith("v="))
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """Newest published version folder of ``table``."""
+    names = published(spark, table)
+    return names[-1] if names else None
+
+
+def write_version(df: DataFrame, table: str, version: str, fmt: str = "parquet",
+                  options: dict | None = None) -> str:
+    """Write ``df`` into a fresh folder for ``version`` and publish it.
+
+    The folder name carries a random suffix, so a write interrupted part-way
+    leaves an orphan folder that is never published and never reused.
+    """
+    folder = f"{version}.{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").format(fmt)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save(f"{table}/{folder}")
+    _publish(df.sparkSession, table, folder)
+    return folder
 
 
 def replace_table(df: DataFrame, table: str, stamp: bool = True, fmt: str = "parquet",
@@ -95,15 +116,11 @@ def replace_table(df: DataFrame, table: str, stamp: bool = True, fmt: str = "par
     Returns the number of rows written.
     """
     spark = df.sparkSession
-    version = f"v={dt.datetime.now():%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     if stamp and "last_updated_at" not in df.columns:
         df = df.withColumn("last_updated_at", F.current_timestamp().cast("timestamp_ntz"))
-    writer = df.write.mode("errorifexists").format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(f"{table}/{version}")
-    _publish(spark, table, version)
-    return read_table_version(spark, table, version, fmt, options).count()
+    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    folder = write_version(df, table, version, fmt, options)
+    return read_table_version(spark, table, folder, fmt, options).count()
 
 
 def read_table_version(spark: SparkSession, table: str, version: str, fmt: str = "parquet",
