@@ -39,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Only a local session without one gets a fresh temporary folder, which is
-    then also set as its checkpoint folder; a cluster session must name one.
+    then set as its checkpoint folder; a cluster session must name one.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
@@ -52,7 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = tempfile.mkdtemp(prefix="onramp-checkpoints-")
     spark.sparkContext.setCheckpointDir(current)
-    spark.conf.set("spark.checkpoint.dir", current)
     return current
 
 

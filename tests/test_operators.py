@@ -58,8 +58,8 @@ def test_first_and_last_by_time_break_ties_by_value(spark):
 def test_left_join_nullable_equals_plain_left_join(spark):
     left = spark.createDataFrame([(1, 10), (2, None), (3, 30), (4, None)], "id int, k int")
     right = spark.createDataFrame([(10, "x"), (30, "y")], "k int, v string")
-    got = sorted(tuple(r) for r in left_join_nullable(left, right, "k", "id").collect())
-    want = sorted(tuple(r) for r in left.join(right, "k", "left").collect())
+    got = sorted((r.id, r.k, r.v) for r in left_join_nullable(left, right, "k", "id").collect())
+    want = sorted((r.id, r.k, r.v) for r in left.join(right, "k", "left").collect())
     assert got == want
 
 
