@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import safe_div, week_start, weeks_between
+from onramp.operators.scalars import with_scalars
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
 
@@ -181,7 +182,7 @@ def retention_curve(spark: SparkSession, root: str) -> DataFrame:
 def engagement_frame(shifts: DataFrame, weeks: int = MAX_H) -> DataFrame:
     first = shifts.groupBy("worker_id").agg(F.min("check_in").alias("first_in"))
     last = shifts.agg(F.max("check_in").alias("last_in"))
-    eligible = (first.crossJoin(F.broadcast(last))
+    eligible = (with_scalars(first, last)
                 .where(F.col("first_in") <= F.col("last_in") - F.expr(f"INTERVAL {weeks * 7} DAYS"))
                 .select("worker_id", week_start("first_in").alias("start")))
     hours = (shifts.join(eligible, "worker_id")
@@ -242,8 +243,8 @@ def horizon_outcomes_frame(t: Tables, horizons=(26, 52)) -> DataFrame:
            .groupBy("market_id", "cohort")
            .agg(*[F.sum(F.col("k").between(0, h - 1).cast("long")).alias(f"wad_{h}")
                   for h in horizons]))
-    j = (apps.join(sp, ["market_id", "cohort"], "full").join(wad, ["market_id", "cohort"], "left")
-         .crossJoin(F.broadcast(last)).where(mature))
+    j = with_scalars(apps.join(sp, ["market_id", "cohort"], "full")
+                     .join(wad, ["market_id", "cohort"], "left"), last).where(mature)
     cols = ["spend", "applicants"] + [f"new_{h}" for h in horizons] + [f"wad_{h}" for h in horizons]
     return j.select("market_id", "cohort",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("double" if c == "spend" else "long")
@@ -277,8 +278,9 @@ def quarterly_history_frame(t: Tables) -> DataFrame:
     facts = (sp.join(apps, ["m", "week"], "full").join(new, ["m", "week"], "full")
              .join(sup, ["m", "week"], "full"))
     span = facts.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    weeks = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    grid = facts.select("m").distinct().crossJoin(F.broadcast(weeks))
+    # Dense market x week grid: each market row expands to the global week range.
+    grid = (with_scalars(facts.select("m").distinct(), span)
+            .select("m", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week")))
     vals = ["spend", "applicants", "new_workers", "wad", "hours"]
     g = (grid.join(facts, ["m", "week"], "left")
          .withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in vals}))
@@ -300,7 +302,7 @@ def quarterly_history(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshot_frame(cube: DataFrame, scope: list[int] | None = None) -> DataFrame:
     newest = cube.agg(F.max("created_at").alias("_newest"))
     in_scope = F.lit(True) if scope is None else F.col("market_id").isin(list(scope))
-    return (cube.crossJoin(F.broadcast(newest))
+    return (with_scalars(cube, newest)
             .where(~in_scope | (F.col("created_at") == F.col("_newest")))
             .drop("_newest"))
 
@@ -498,9 +500,9 @@ def blend_calibration_frame(rollup: DataFrame, actual_weekly_applicants: DataFra
     if factors is None:
         base = (pooled.orderBy("pooled_spend", "scenario").limit(1)
                 .select(F.col("pooled_applicants").alias("base_forecast")))
-        flat = (actual_weekly_applicants.crossJoin(base)
+        flat = (with_scalars(actual_weekly_applicants, base)
                 .select(safe_div("actual", "base_forecast").alias("f")))
-        df = df.crossJoin(F.broadcast(flat)).withColumns({
+        df = with_scalars(df, flat).withColumns({
             "applicants_factor": F.coalesce("f", F.lit(1.0)),
             "new_workers_factor": F.coalesce("f", F.lit(1.0)),
             "wad_factor": F.lit(1.0), "hours_factor": F.lit(1.0)}).drop("f")
@@ -525,7 +527,7 @@ def recent_weekly_applicants(applicants: DataFrame, weeks: int = 4) -> DataFrame
     weekly = (applicants.groupBy(week_start("applied_date").alias("week"))
               .agg(F.count(F.lit(1)).alias("n")))
     last = weekly.agg(F.max("week").alias("last"))
-    return (weekly.crossJoin(F.broadcast(last))
+    return (with_scalars(weekly, last)
             .where((F.col("week") < F.col("last"))
                    & (F.col("week") >= F.date_sub("last", 7 * weeks)))
             .agg(F.avg("n").alias("actual")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import clip_upper, round_half_away, safe_div, week_start
+from onramp.operators.scalars import with_scalars
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
 
@@ -62,7 +63,7 @@ def experiment_panel_frame(t: Tables, start: dt.date | None = None,
     else:
         bounds = bounds.withColumn("start", F.lit(start))
     bounds = bounds.withColumn("first_week", F.date_sub("start", 7 * pre_weeks))
-    grid = (F.broadcast(t.markets.select("market_id", "arm")).crossJoin(F.broadcast(bounds))
+    grid = (with_scalars(t.markets.select("market_id", "arm"), bounds)
             .withColumn("week", F.explode(F.sequence("first_week", "last_week",
                                                      F.expr("INTERVAL 7 DAYS")))))
     j = grid.join(facts, ["market_id", "week"], "left")
@@ -135,7 +136,7 @@ def treatment_lift_frame(shifts: DataFrame, markets: DataFrame, control: str = "
               .agg(safe_div(F.sum("pay"), F.sum("deliveries")).alias("c_rate")))
     per_market = (mw.where(F.col("arm") != control).groupBy("arm", "market_id")
                   .agg(F.sum("pay").alias("pay"), F.sum("deliveries").alias("deliveries"))
-                  .crossJoin(F.broadcast(c_rate))
+                  .transform(lambda d: with_scalars(d, c_rate))
                   .withColumn("delta", F.col("pay") - F.col("c_rate") * F.col("deliveries"))
                   .withColumn("pr", F.percent_rank().over(
                       Window.partitionBy("arm").orderBy(F.col("delta").desc()))))
@@ -190,7 +191,7 @@ def peer_markets_frame(t: Tables, as_of: dt.date, target: int | None = None,
 
     peer = (near("deliveries_bucket", steps[0], bands[0]) & near("dph_bucket", steps[1], bands[1])
             & near("budget_bucket", steps[2], bands[2]))
-    return df.crossJoin(F.broadcast(tgt)).select(
+    return with_scalars(df, tgt).select(
         "market_id", "deliveries", "hours", "deliveries_per_hour", "budget",
         "deliveries_bucket", "dph_bucket", "budget_bucket", peer.alias("is_peer"))
 

@@ -25,6 +25,7 @@ from onramp.functions.columns import (LOCAL_TZ, div0, minutes_crossed, safe_div,
                                       week_start)
 from onramp.operators.events import any_true, first_by_time, first_time, last_by_time
 from onramp.operators.joins import left_join_nullable
+from onramp.operators.scalars import with_scalars
 from onramp.sources.tables import Tables
 
 # Onboarding milestones in funnel order.
@@ -239,9 +240,9 @@ def mean_gap_backfill_frame(raw: DataFrame, since: dt.date, caps=MEAN_GAP_CAPS)
         gap = minutes_crossed(F.col(m), F.col(nxt))
         gap_aggs.append(F.round(F.avg(F.when(gap.between(0, cap), gap)), 0).cast("int")
                         .alias(f"gap_{i}"))
-    # One global row of mean gaps, attached to every applicant (a one-row broadcast).
+    # One global row of mean gaps, attached to every applicant as constants.
     gaps = raw.where(F.col("applied_date") >= F.lit(since)).agg(*gap_aggs)
-    df = raw.crossJoin(F.broadcast(gaps))
+    df = with_scalars(raw, gaps)
     df = df.withColumn(f"f_{MILESTONES[-1]}", F.col(MILESTONES[-1]))
     for i in range(len(pairs) - 1, -1, -1):
         m, nxt = pairs[i]

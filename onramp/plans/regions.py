@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from onramp.functions.columns import (clip_upper, month_start, normalize_city, normalize_state,
                                       safe_div, week_start)
+from onramp.operators.scalars import with_scalars
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
 
@@ -149,11 +150,11 @@ def penetration_frame(t: Tables, snapshot: dt.date | None = None, cap: float = 1
     else:
         bound = apps.sparkSession.range(1).select(month_start(F.lit(snapshot)).alias("snap"))
     bound = bound.withColumn("snap_end", F.last_day("snap"))
-    cum = (apps.crossJoin(F.broadcast(bound)).where(F.col("applied_date") <= F.col("snap_end"))
+    cum = (with_scalars(apps, bound).where(F.col("applied_date") <= F.col("snap_end"))
            .groupBy("market_id")
            .agg(F.count(F.lit(1)).alias("cumulative"),
                 F.sum(F.col("age").between(18, 24).cast("long")).alias("young")))
-    active = (t.deliveries.where(F.col("is_valid")).crossJoin(F.broadcast(bound))
+    active = (with_scalars(t.deliveries.where(F.col("is_valid")), bound)
               .where(month_start("active_date") == F.col("snap"))
               .groupBy("market_id").agg(F.countDistinct("worker_id").alias("active")))
     m = (t.markets.select("market_id", "age18plus", "age18_24")
@@ -186,11 +187,10 @@ def cumulative_growth_frame(applicants: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("first_jobs")))
     span = applicants.agg(F.min(month_start("applied_date")).alias("lo"),
                           F.max(month_start("applied_date")).alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
-                         .alias("month"))
-    market_ids = applicants.select("market_id").distinct()
-    # market ids x months: both sides are small (markets are few, months bounded).
-    grid = market_ids.crossJoin(F.broadcast(months))
+    # Dense market x month grid: each market row expands to the global month range.
+    grid = (with_scalars(applicants.select("market_id").distinct(), span)
+            .select("market_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
+                    .alias("month")))
     j = (grid.join(signups, ["market_id", "month"], "left")
          .join(firsts, ["market_id", "month"], "left")
          .withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import month_start, safe_div
+from onramp.operators.scalars import with_scalars
 from onramp.sources.sinks import shared_dir
 from onramp.sources.tables import Tables
 
@@ -49,10 +50,10 @@ def market_month_panel_frame(t: Tables, exclude=(), applicants_cut: float | None
     sp = (t.spend.groupBy("market_id", month_start("spend_date").alias("month"))
           .agg(F.sum("amount").cast("double").alias("spend")))
     span = apps.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
-                         .alias("month"))
-    grid = (t.markets.select("market_id", F.col("age18plus").alias("population"))
-            .crossJoin(F.broadcast(months)))
+    grid = (with_scalars(t.markets.select("market_id", F.col("age18plus").alias("population")),
+                         span)
+            .select("market_id", "population",
+                    F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")))
     p = (grid.join(apps, ["market_id", "month"], "left").join(dl, ["market_id", "month"], "left")
          .join(sp, ["market_id", "month"], "left")
          .withColumns({"applicants": F.coalesce("applicants", F.lit(0)).cast("long"),
@@ -87,7 +88,7 @@ def standardize_frame(panel: DataFrame, cols=STANDARDIZED, log: bool = True) ->
         df = df.withColumn(f"x_{c}", F.when(v > 0, F.ln(F.when(v > 0, v))) if log else v)
     stats = df.agg(*[F.avg(f"x_{c}").alias(f"m_{c}") for c in cols],
                    *[F.stddev_samp(f"x_{c}").alias(f"s_{c}") for c in cols])
-    df = df.crossJoin(F.broadcast(stats))
+    df = with_scalars(df, stats)
     return df.withColumns({
         f"z_{c}": F.when(F.col(f"s_{c}") != 0,
                          safe_div(F.col(f"x_{c}") - F.col(f"m_{c}"), F.col(f"s_{c}")))
