@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from onramp.functions.columns import month_start, safe_div
 from onramp.operators.scalars import with_scalars
-from onramp.sources.sinks import shared_dir
+from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
 Z95 = 1.959964
@@ -219,19 +219,13 @@ class FixedEffectsFit:
                   "ci_high double, n bigint")
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate in the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def regression_rows(z: DataFrame, time_effects=("month", "year")) -> tuple[DataFrame, list[str]]:
     """Rows with all z values, markets with more than one row, plus dummy columns."""
     cols = [RESPONSE] + TERMS
     rows = z.where(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull()
                    & F.col(cols[2]).isNotNull())
     rows = rows.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("market_id")))
-    rows = _checkpoint(rows.where(F.col("_rows") > 1))
+    rows = materialize(rows.where(F.col("_rows") > 1))
     dummies = []
     cats = rows.select(F.month("month").alias("moy"), F.year("month").alias("yr")).distinct().collect()
     if "month" in time_effects:
@@ -252,7 +246,7 @@ def fit_fixed_effects(z: DataFrame, time_effects=("month", "year")) -> FixedEffe
     cols = [RESPONSE] + TERMS + dummies
     per_market = Window.partitionBy("market_id")
     demeaned = rows.withColumns({f"d_{c}": F.col(c) - F.avg(c).over(per_market) for c in cols})
-    demeaned = _checkpoint(demeaned)
+    demeaned = materialize(demeaned)
     dcols = [f"d_{c}" for c in TERMS + dummies]
     n, m = _gram(demeaned, [f"d_{RESPONSE}"] + dcols)
     xtx = m[1:, 1:]
@@ -268,7 +262,7 @@ def fit_fixed_effects(z: DataFrame, time_effects=("month", "year")) -> FixedEffe
 def _panel_fit(spark: SparkSession, root: str, time_effects=("month", "year"), log: bool = True
                ) -> tuple[DataFrame, FixedEffectsFit]:
     z = standardize_frame(market_month_panel_frame(Tables(spark, root)), log=log)
-    z = _checkpoint(z)
+    z = materialize(z)
     return z, fit_fixed_effects(z, time_effects)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from onramp.functions.columns import LOCAL_TZ, div0, safe_div, week_start
 from onramp.plans import funnel
 from onramp.plans.calendar import us_federal_holidays
+from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
 # Final conversions one week's drop may cost before it is material, overall.
@@ -154,7 +155,9 @@ class Report:
 
     def __init__(self, funnel_rows: DataFrame, as_of, limits: dict[str, float] = STEP_LIMITS):
         self.as_of = as_of
-        self.totals = funnel.weekly_totals_frame(funnel_rows, as_of)
+        # A few rows per week; materialised once so the report's several
+        # branches do not each re-run the funnel plan behind them.
+        self.totals = materialize(funnel.weekly_totals_frame(funnel_rows, as_of))
         self.rates = funnel.conversion_rates_frame(self.totals)
         self.variances = rate_variances_frame(self.rates)
         self.streaks = decline_streaks_frame(self.variances)

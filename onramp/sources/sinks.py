@@ -60,6 +60,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/run-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write an intermediate as Parquet under the shared folder and read it back.
+
+    Cuts the lineage: every later use reads the written rows instead of
+    re-running the plan that produced them (the plan runs once, for the
+    write), and a lost executor cannot force that plan to run again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _publish(spark: SparkSession, table: str, folder: str) -> None:
     """Publish version folder ``folder`` by creating its marker under ``_published``.
 
