@@ -19,8 +19,14 @@ from onramp.plans import cohorts
 from onramp.sources.tables import Tables
 
 KINDS = ["linear", "log", "power", "quadratic", "exp"]
-SHAPE_ORDER = KINDS + ["saturating"]
+# Further one-regressor shapes, fitted on request: ln(x + shift) and the Hill
+# curve x^h / (k^h + x^h), each with fixed parameters.
+EXTRA_KINDS = ["log_shift", "hill"]
+SHAPE_ORDER = KINDS + ["saturating"] + EXTRA_KINDS
 POWER = 2.0
+LOG_SHIFT = 1.0
+HILL_H = 1.0
+HILL_K = 1.0
 GRID_POINTS = 25
 PREDICT_POINTS = 500
 MIN_ROWS = 3
@@ -48,6 +54,11 @@ def basis(kind: str, x: Column, s: Column | None = None, p: float = POWER) -> Co
         return F.exp(safe_div(x, s))
     if kind == "saturating":
         return 1.0 - F.exp(-s * x)
+    if kind == "log_shift":
+        return F.when(x + LOG_SHIFT > 0, F.ln(x + LOG_SHIFT))
+    if kind == "hill":
+        xh = F.pow(x, F.lit(HILL_H))
+        return F.when(x >= 0, safe_div(xh, F.pow(F.lit(HILL_K), F.lit(HILL_H)) + xh))
     raise ValueError(kind)
 
 
@@ -196,7 +207,9 @@ def evaluate(kind: Column, a: Column, b: Column, c: Column, s: Column, x: Column
              .when(kind == "power", a + b * F.pow(x, F.lit(p)))
              .when(kind == "quadratic", a + b * x + c * x * x)
              .when(kind == "exp", a + b * F.exp(safe_div(x, s)))
-             .when(kind == "saturating", a + b * (1.0 - F.exp(-s * x))))
+             .when(kind == "saturating", a + b * (1.0 - F.exp(-s * x)))
+             .when(kind == "log_shift", a + b * basis("log_shift", x))
+             .when(kind == "hill", a + b * basis("hill", x)))
 
 
 def prediction_grid(data: DataFrame, points: int = PREDICT_POINTS) -> DataFrame:
@@ -234,6 +247,9 @@ def invert(kind: Column, a: Column, b: Column, c: Column, s: Column, y: Column,
     pw = F.when(r >= 0, F.pow(F.when(r >= 0, r), F.lit(1.0 / p)))
     ex = F.when(r > 0, s * F.ln(F.when(r > 0, r)))
     sat = F.when(r < 1, safe_div(-F.ln(1.0 - F.when(r < 1, r)), s))
+    log_shift = F.exp(r) - LOG_SHIFT
+    hill = F.when((r >= 0) & (r < 1), F.lit(HILL_K) * F.pow(
+        safe_div(r, 1.0 - F.when(r < 1, r)), F.lit(1.0 / HILL_H)))
     # Quadratic: the largest positive real root of c x² + b x + (a - y) = 0.
     disc = b * b - 4.0 * c * (a - y)
     sq = F.sqrt(F.when(disc >= 0, disc))
@@ -243,7 +259,8 @@ def invert(kind: Column, a: Column, b: Column, c: Column, s: Column, y: Column,
     quad = F.when(c == 0, lin).when(disc >= 0, best)
     x = (F.when(kind == "linear", lin).when(kind == "log", log).when(kind == "power", pw)
           .when(kind == "quadratic", quad).when(kind == "exp", ex)
-          .when(kind == "saturating", sat))
+          .when(kind == "saturating", sat).when(kind == "log_shift", log_shift)
+          .when(kind == "hill", hill))
     return F.when((x > 0) & finite(x), x)
 
 

@@ -493,6 +493,63 @@ def weekly_conversion_rates(spark: SparkSession, root: str, *, as_of=None, tz: s
     return conversion_rates_frame(weekly_totals_frame(funnel, as_of)).select(*RATE_COLUMNS)
 
 
+# ---------------------------------------------------------------------------
+# cohort age: where a week's conversions come from
+
+# Cohort-age labels of an applicant relative to a reporting week.
+COHORT_AGES = ["applied_this_week", "applied_1_30d", "applied_31_180d", "applied_180d_plus",
+               "applied_later", "unmapped"]
+
+
+def cohort_age(applied: Column, converted: Column, week: Column) -> Column:
+    """How long before the Monday ``week`` the applicant applied.
+
+    This week, 1-30 days, 31-180 days or over 180 days before, or after the
+    week ('applied_later'); applicants who converted (first delivery) before
+    the week are 'unmapped'.
+    """
+    still_open = converted.isNull() | (converted >= week)
+    return (F.when(~still_open, F.lit("unmapped"))
+             .when(applied > F.date_add(week, 6), F.lit("applied_later"))
+             .when(applied >= week, F.lit("applied_this_week"))
+             .when(applied >= F.date_sub(week, 30), F.lit("applied_1_30d"))
+             .when(applied >= F.date_sub(week, 180), F.lit("applied_31_180d"))
+             .otherwise(F.lit("applied_180d_plus")))
+
+
+def cohort_age_steps_frame(milestones: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Milestones reached per week, split by the applicants' cohort age that week.
+
+    A milestone counts in the week its local date falls in, so an applicant
+    only matters in the (at most nine) weeks of its own milestones: each row
+    is exploded to those weeks instead of pairing every applicant with every
+    calendar week.
+    """
+    weeks = F.array_distinct(F.array_compact(F.array(*[week_start(F.col(m)) for m in MILESTONES])))
+    df = (milestones.select("applicant_id", "market_id", "applied_date", "first_job", *MILESTONES)
+          .withColumn("week", F.explode(weeks)))
+    if as_of is not None:
+        df = df.where(F.col("week") <= F.lit(as_of))
+    df = df.withColumn("cohort_age", cohort_age(F.col("applied_date"),
+                                                F.col("first_job").cast("date"), F.col("week")))
+    counts = [F.sum((week_start(F.col(m)) == F.col("week")).cast("long")).alias(m)
+              for m in MILESTONES]
+    agg = (df.groupBy("week", "cohort_age", "market_id")
+           .agg(F.count(F.lit(1)).alias("active_applicants"), *counts))
+    return agg.select("week", "cohort_age", "market_id", "active_applicants",
+                      *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MILESTONES])
+
+
+def cohort_age_steps(spark: SparkSession, root: str, *, as_of=None, tz: str = LOCAL_TZ,
+                     templates=None) -> DataFrame:
+    """Per week, cohort age and market: applicants with any milestone that week
+    and how many reached each milestone in it, so a week's conversions can be
+    traced to this week's applicants or to older ones."""
+    t = Tables(spark, root)
+    as_of = resolve_as_of(t.applicants, as_of)
+    return cohort_age_steps_frame(milestones_frame(t, tz, templates), as_of)
+
+
 # ---------------------------------------------------------------------------
 # sub-step timeline, daily funnel, daily intake
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +179,70 @@ def test_us_federal_holidays(spark):
     assert got["Memorial Day"] == dt.date(2024, 5, 27)
     assert got["Martin Luther King Jr. Day"] == dt.date(2024, 1, 15)
     assert len(got) == 11
+
+
+@pytest.mark.parametrize("kind,shape", [
+    ("log_shift", lambda x: math.log(x + 1.0)),
+    ("hill", lambda x: x / (1.0 + x)),
+])
+def test_extra_shapes_fit_exactly_and_invert(spark, kind, shape):
+    xs = [0.5, 1.0, 2.0, 4.0, 8.0]
+    data = spark.createDataFrame([(1, x, 2.0 + 3.0 * shape(x)) for x in xs],
+                                 "market_id int, x double, y double")
+    models = curves.fit_curves(data, [kind]).select("market_id", "kind", "a", "b", "c", "s", "r2")
+    row = models.first()
+    assert (row.a, row.b, row.r2) == (pytest.approx(2.0), pytest.approx(3.0), pytest.approx(1.0))
+    targets = spark.createDataFrame([(1, 2.0 + 3.0 * shape(3.0))], "market_id int, y double")
+    assert curves.invert_frame(models, targets).first().x == pytest.approx(3.0)
+    points = spark.createDataFrame([(1, 3.0)], "market_id int, x double")
+    assert curves.predict_frame(models, points).first().y == pytest.approx(2.0 + 3.0 * shape(3.0))
+
+
+def test_cohort_age_steps_match_every_week_brute_force(spark):
+    # Made-up applicants: one converts in its first week, one applied 40 days
+    # earlier, one converted before a later milestone, one has no milestones.
+    D = dt.date
+    rows = [
+        (1, 7, D(2024, 3, 4), T(2024, 3, 5, 9), T(2024, 3, 6, 9), D(2024, 3, 7)),
+        (2, 7, D(2024, 1, 25), T(2024, 3, 5, 9), None, D(2024, 3, 20)),
+        (3, 8, D(2024, 2, 1), T(2024, 2, 2, 9), T(2024, 3, 12, 9), D(2024, 2, 20)),
+        (4, 8, D(2024, 3, 1), None, None, None),
+        (5, 8, D(2024, 3, 14), T(2024, 3, 12, 9), None, None),
+    ]
+    base = spark.createDataFrame(
+        rows, "applicant_id bigint, market_id int, applied_date date, "
+              "vehicle_rendered timestamp_ntz, idv_rendered timestamp_ntz, first_job date")
+    others = [m for m in funnel.MILESTONES if m not in ("vehicle_rendered", "idv_rendered")]
+    df = base.select("*", F.col("first_job").cast("timestamp_ntz").alias("fj"),
+                     *[F.lit(None).cast("timestamp_ntz").alias(m) for m in others]
+                     ).drop("first_job").withColumnRenamed("fj", "first_job")
+    got = {(r.week, r.cohort_age, r.market_id): (r.active_applicants, r.vehicle_rendered,
+                                                 r.idv_rendered)
+           for r in funnel.cohort_age_steps_frame(df).collect()}
+
+    def label(applied, converted, week):
+        if converted is not None and converted < week:
+            return "unmapped"
+        if applied > week + dt.timedelta(days=6):
+            return "applied_later"
+        if applied >= week:
+            return "applied_this_week"
+        if applied >= week - dt.timedelta(days=30):
+            return "applied_1_30d"
+        if applied >= week - dt.timedelta(days=180):
+            return "applied_31_180d"
+        return "applied_180d_plus"
+
+    want = {}
+    monday = D(2024, 1, 1)
+    for k in range(20):  # every calendar week against every applicant
+        week = monday + dt.timedelta(weeks=k)
+        end = week + dt.timedelta(days=7)
+        for _, market, applied, vr, ir, fj in rows:
+            hits = [t is not None and week <= t.date() < end for t in (vr, ir)]
+            if not any(hits):
+                continue
+            key = (week, label(applied, fj, week), market)
+            a, v, i = want.get(key, (0, 0, 0))
+            want[key] = (a + 1, v + hits[0], i + hits[1])
+    assert got == want
