@@ -8,7 +8,8 @@ WITH sup AS (
 q AS (
   SELECT market_id, CAST(date_trunc('week', active_date) AS DATE) AS week,
          count(*) AS deliveries,
-         avg(least(epoch_us(delivered_at) - epoch_us(created_at), 120 * 60e6) / 60e6)
+         avg(CASE WHEN delivered_at IS NOT NULL
+                  THEN least(epoch_us(delivered_at) - epoch_us(created_at), 120 * 60e6) / 60e6 END)
            AS mean_minutes,
          avg(CASE WHEN quoted_at IS NOT NULL AND delivered_at IS NOT NULL
                   THEN CAST((epoch_us(delivered_at) - epoch_us(quoted_at)) / 60e6 > 20 AS DOUBLE)

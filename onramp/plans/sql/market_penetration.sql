@@ -29,7 +29,7 @@ b AS (
 )
 SELECT CAST(market_id AS INTEGER) AS market_id, CAST(cumulative AS BIGINT) AS cumulative,
        CAST(young AS BIGINT) AS young, CAST(active AS BIGINT) AS active,
-       least(CASE WHEN age18plus = 0 THEN NULL ELSE cumulative / age18plus END, 1.0) AS pen_adult,
-       least(CASE WHEN age18_24 = 0 THEN NULL ELSE young / age18_24 END, 1.0) AS pen_young,
-       least(CASE WHEN age18plus = 0 THEN NULL ELSE active / age18plus END, 1.0) AS pen_active
+       CASE WHEN age18plus = 0 THEN NULL ELSE least(cumulative / age18plus, 1.0) END AS pen_adult,
+       CASE WHEN age18_24 = 0 THEN NULL ELSE least(young / age18_24, 1.0) END AS pen_young,
+       CASE WHEN age18plus = 0 THEN NULL ELSE least(active / age18plus, 1.0) END AS pen_active
 FROM b
