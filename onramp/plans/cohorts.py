@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import safe_div, week_start, weeks_between
+from onramp.operators.relational import with_total
 from onramp.operators.scalars import with_scalars
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
@@ -35,9 +36,7 @@ ALL_MARKETS = 0
 
 def _with_pooled(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
     """Append market 0 rows whose ``sums`` add up every market's rows per ``keys``."""
-    pooled = (df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-              .withColumn("market_id", F.lit(ALL_MARKETS)))
-    return df.unionByName(pooled.select(df.columns))
+    return with_total(df, "market_id", ALL_MARKETS, sums)
 
 
 # ---------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import finite, round_half_even, safe_div
+from onramp.operators.relational import average_rank_share, quantile_bins
 from onramp.plans import cohorts
 from onramp.sources.tables import Tables
 
@@ -337,22 +338,9 @@ def cost_level_markers(spark: SparkSession, root: str, *, step: float = 10.0) ->
 
 
 def binned_trim_frame(rows: DataFrame, bins: int = 5, keep: float = 0.9) -> DataFrame:
-    qs = [i / bins for i in range(bins + 1)]
-    edges = (rows.groupBy("market_id")
-             .agg(F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("e"))
-             .withColumn("e", F.array_sort(F.array_distinct("e")))
-             .withColumn("inner", F.slice("e", 2, F.greatest(F.size("e") - 2, F.lit(0)))))
-    d = rows.join(edges, "market_id").withColumn(
-        "bin", F.size(F.filter("inner", lambda e: e < F.col("x"))).cast("int"))
-    in_bin = Window.partitionBy("market_id", "bin")
-    ties = Window.partitionBy("market_id", "bin", "y")
-    d = d.withColumns({
-        "rk": F.rank().over(in_bin.orderBy("y")),
-        "tie": F.count(F.lit(1)).over(ties),
-        "cnt": F.count(F.lit(1)).over(in_bin),
-    })
-    share = (F.col("rk") + (F.col("tie") - 1) / 2.0) / F.col("cnt")
-    return d.where(share <= keep)
+    d = quantile_bins(rows, "x", bins, ["market_id"])
+    d = average_rank_share(d, "y", ["market_id", "bin"])
+    return d.where(F.col("rank_share") <= keep).drop("rank_share")
 
 
 def binned_trim(spark: SparkSession, root: str, *, keep: float = 0.9) -> DataFrame:

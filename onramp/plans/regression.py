@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import month_start, safe_div
+from onramp.operators.relational import pct_change
 from onramp.operators.scalars import with_scalars
 from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
@@ -60,10 +61,8 @@ def market_month_panel_frame(t: Tables, exclude=(), applicants_cut: float | None
                        "deliveries": F.coalesce("deliveries", F.lit(0)).cast("long"),
                        "active_workers": F.coalesce("active_workers", F.lit(0)).cast("long"),
                        "spend": F.coalesce("spend", F.lit(0.0))}))
-    by_month = Window.partitionBy("market_id").orderBy("month")
-    for c in ("applicants", "spend"):
-        prev = F.lag(c, 12).over(by_month)
-        p = p.withColumn(f"yoy_{c}", F.when(prev != 0, safe_div(F.col(c), prev) - 1.0))
+    p = p.withColumns({f"yoy_{c}": pct_change(c, 12, ["market_id"], "month")
+                       for c in ("applicants", "spend")})
     if exclude:
         p = p.where(~F.col("market_id").isin(list(exclude)))
     if applicants_cut is not None:

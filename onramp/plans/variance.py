@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import LOCAL_TZ, div0, safe_div, week_start
+from onramp.operators.relational import streak_columns
 from onramp.plans import funnel
 from onramp.plans.calendar import us_federal_holidays
 from onramp.sources.sinks import materialize
@@ -62,16 +63,7 @@ def rate_variances_frame(rates: DataFrame, keep=("upstream", "downstream")) -> D
 def decline_streaks_frame(variances: DataFrame) -> DataFrame:
     """Gaps and islands: each non-declining week opens a group; the streak is the
     row's position in its group and the base is the group's first value."""
-    by_week = Window.partitionBy("metric").orderBy("week")
-    df = variances.withColumn(
-        "streak_group",
-        F.sum(F.when(~F.col("wow_decline"), 1).otherwise(0)).over(
-            by_week.rowsBetween(Window.unboundedPreceding, 0)))
-    in_group = Window.partitionBy("metric", "streak_group").orderBy("week")
-    df = df.withColumns({
-        "streak": (F.row_number().over(in_group) - 1).cast("int"),
-        "base": F.first("value").over(in_group.rowsBetween(Window.unboundedPreceding, 0)),
-    })
+    df = streak_columns(variances, "wow_decline", ["metric"], "week", "value")
     df = df.withColumn("fall", F.when(F.col("streak") > 0, F.col("value") - F.col("base"))
                        .otherwise(F.lit(0.0)))
     return df.withColumn("fall_rel", safe_div("fall", "base"))

@@ -134,6 +134,22 @@ def replace_table(df: DataFrame, table: str, stamp: bool = True, fmt: str = "par
     return read_table_version(spark, table, folder, fmt, options).count()
 
 
+def append_rows(df: DataFrame, table: str) -> int:
+    """Add ``df``'s rows to ``table`` (creating it on first use) as a new version.
+
+    The new version holds the current rows plus the new ones, written and
+    published like any replacement, so readers never see half an append and a
+    failed append leaves the table as it was.  Returns the rows now in the table.
+    """
+    spark = df.sparkSession
+    if current_version(spark, table) is not None:
+        current = read_current(spark, table)
+        df = current.unionByName(df.select(current.columns))
+    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
+    folder = write_version(df, table, version)
+    return read_table_version(spark, table, folder).count()
+
+
 def read_table_version(spark: SparkSession, table: str, version: str, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
     reader = spark.read.format(fmt)

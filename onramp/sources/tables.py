@@ -83,6 +83,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Headed CSV with a declared schema: quoted fields may hold commas, and codes
+    declared as strings (ZIP codes, region codes) keep their leading zeros."""
+    return (spark.read.schema(schema).option("header", "true").option("quote", '"')
+            .option("escape", '"').option("mode", "FAILFAST").csv(path))
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).shifts`` reads ``shifts`` once per object."""
 
