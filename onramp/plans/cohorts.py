@@ -371,31 +371,43 @@ def marginal_cost(spark: SparkSession, root: str, *, first: str = "null",
 # projections
 
 
-def projection_kernels(landing: DataFrame, retention: DataFrame, horizon: int = MAX_H
-                       ) -> DataFrame:
-    """Per market: sum of landing up to H, and the convolution sum over
-    i + j <= H of landing[i] x retention[j].
+def projection_kernels_by_horizon(landing: DataFrame, retention: DataFrame, horizons
+                                  ) -> DataFrame:
+    """Per market and ``horizon`` H: sum of landing up to H (``k_new``), and the
+    convolution sum over i + j <= H of landing[i] x retention[j] (``k_wad``).
 
     The convolution is written as ``sum_i L[i] * Rcum[H - i]`` with ``Rcum`` the
-    running sum of retention, so it is an equi-join on (market, H - i) instead
-    of all (i, j) pairs.
+    running sum of retention, so each landing point is paired with one running
+    sum per horizon through an equi-join on (market, H - i), never with all
+    retention points.  Every horizon comes out of the same plan.
     """
-    lnd = landing.where(F.col("h").between(0, horizon)).select("market_id", "h", "landing")
-    ret = retention.where(F.col("t").between(0, horizon)).select("market_id", "t", "retention")
-    # Dense 0..H spine per market so that missing retention points count as 0.
+    hs = sorted({int(h) for h in horizons})
+    top = hs[-1]
+    lnd = landing.where(F.col("h").between(0, top)).select("market_id", "h", "landing")
+    ret = retention.where(F.col("t").between(0, top)).select("market_id", "t", "retention")
+    # Dense 0..top spine per market so that missing retention points count as 0.
     spine = (ret.select("market_id").distinct()
-             .select("market_id", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("t")))
+             .select("market_id", F.explode(F.sequence(F.lit(0), F.lit(top))).alias("t")))
     rcum = (spine.join(ret, ["market_id", "t"], "left")
             .withColumn("rcum", F.sum(F.coalesce("retention", F.lit(0.0))).over(
                 Window.partitionBy("market_id").orderBy("t").rowsBetween(
                     Window.unboundedPreceding, 0)))
-            .select("market_id", (F.lit(horizon) - F.col("t")).alias("h"), "rcum"))
-    return (lnd.join(rcum, ["market_id", "h"], "left")
-            .groupBy("market_id")
+            .select("market_id", "t", "rcum"))
+    at = F.filter(F.array(*[F.lit(h) for h in hs]), lambda v: v >= F.col("h"))
+    pairs = (lnd.withColumn("horizon", F.explode(at))
+             .withColumn("t", F.col("horizon") - F.col("h")))
+    return (pairs.join(rcum, ["market_id", "t"], "left")
+            .groupBy("market_id", "horizon")
             .agg(F.sum("landing").alias("k_new"),
                  F.sum(F.col("landing") * F.coalesce("rcum", F.lit(0.0))).alias("k_wad")))
 
 
+def projection_kernels(landing: DataFrame, retention: DataFrame, horizon: int = MAX_H
+                       ) -> DataFrame:
+    """Per market: the kernels of :func:`projection_kernels_by_horizon` at one horizon."""
+    return projection_kernels_by_horizon(landing, retention, [horizon]).drop("horizon")
+
+
 def default_plans(applicants: DataFrame) -> DataFrame:
     """Plans when none are given: each market's mean weekly applicants so far."""
     weekly = (applicants.groupBy("market_id", week_start("applied_date").alias("week"))

@@ -422,10 +422,7 @@ def plan_evaluation_frame(t: Tables, plans: DataFrame | None = None,
     p = p.withColumn("incremental_applicants", F.col("applicants") * F.lit(factor))
     landing = cohorts.landing_curve_frame(t.applicants)
     retention = cohorts.retention_curve_frame(t.deliveries)
-    ks = None
-    for h in horizons:
-        k = cohorts.projection_kernels(landing, retention, h).withColumn("H", F.lit(h))
-        ks = k if ks is None else ks.unionByName(k)
+    ks = cohorts.projection_kernels_by_horizon(landing, retention, horizons)
     mean_k = ks.groupBy("market_id").agg(F.avg("k_new").alias("k_new"),
                                          F.avg("k_wad").alias("k_wad"))
     j = p.join(mean_k, "market_id", "left")

@@ -246,3 +246,25 @@ def test_cohort_age_steps_match_every_week_brute_force(spark):
             a, v, i = want.get(key, (0, 0, 0))
             want[key] = (a + 1, v + hits[0], i + hits[1])
     assert got == want
+
+
+def test_kernels_for_all_horizons_equal_one_horizon_at_a_time(spark, data_dir):
+    from onramp.sources.tables import Tables
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    landing = cohorts.landing_curve_frame(t.applicants)
+    retention = cohorts.retention_curve_frame(t.deliveries)
+    land_rows = landing.collect()
+    ret_rows = {(r.market_id, r.t): r.retention for r in retention.collect()}
+    together = {(r.market_id, r.horizon): (r.k_new, r.k_wad) for r in
+                cohorts.projection_kernels_by_horizon(landing, retention, [0, 5, 12]).collect()}
+    for h in (0, 5, 12):
+        for r in cohorts.projection_kernels_by_horizon(landing, retention, [h]).collect():
+            assert together[(r.market_id, h)] == pytest.approx((r.k_new, r.k_wad))
+        brute = {}
+        for lr in land_rows:
+            if lr.h <= h:
+                ret = sum(v for (m, tt), v in ret_rows.items() if m == lr.market_id and tt <= h - lr.h)
+                k_new, k_wad = brute.get(lr.market_id, (0.0, 0.0))
+                brute[lr.market_id] = (k_new + lr.landing, k_wad + lr.landing * ret)
+        for m, v in brute.items():
+            assert together[(m, h)] == pytest.approx(v)
