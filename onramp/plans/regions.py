@@ -76,7 +76,7 @@ def store_name_matching_frame(stores: DataFrame, markets: DataFrame) -> DataFram
     cities = (stores.select(normalize_city("city").alias("city"),
                             normalize_state("state").alias("state")).distinct())
     places = market_places(markets).select(
-        "market_id", F.col("city").alias("m_city"), F.col("state").alias("m_state"))
+        "market_id", "name", F.col("city").alias("m_city"), F.col("state").alias("m_state"))
     j = cities.join(F.broadcast(places), cities["state"] == places["m_state"], "left")
     exact = F.col("m_city") == F.col("city")
     sub = F.col("m_city").contains(F.col("city")) | F.col("city").contains(F.col("m_city"))
@@ -85,7 +85,7 @@ def store_name_matching_frame(stores: DataFrame, markets: DataFrame) -> DataFram
             .groupBy("city", "state")
             .agg(F.min(F.when(F.col("tier").isNotNull(),
                               F.struct(F.col("tier").alias("tier"),
-                                       F.length("m_city").alias("len"),
+                                       F.length("name").alias("len"),
                                        F.col("market_id").alias("market_id"))))
                  .alias("b")))
     return best.select(
