@@ -25,6 +25,8 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    """Queries that have reference SQL."""
+    """Queries that have reference SQL (files starting with ``_`` are shared
+    fragments, used only through ``@include``)."""
     folder = resources.files("onramp.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and not p.name.startswith("_"))
