@@ -31,6 +31,8 @@ HILL_K = 1.0
 GRID_POINTS = 25
 PREDICT_POINTS = 500
 MIN_ROWS = 3
+# Digits of R² compared when picking the best saturation scale.
+R2_TIE_DIGITS = 12
 SOLUTION = ["a", "b", "c", "r2"]
 
 
@@ -168,8 +170,11 @@ def scale_search_frame(data: DataFrame, keys=("market_id",), points: int = GRID_
         "s", F.col("lo") * F.pow(safe_div("hi", "lo"), F.col("gi") / float(points - 1)))
     d = data.join(grid, keys).withColumn("u", basis("saturating", F.col("x"), F.col("s")))
     fits = _simple_fit(d, "saturating", keys + ["gi", "s"])
+    # R² equal up to rounding noise (a perfect fit at every scale) is a tie,
+    # which the first grid value wins.
     best = (fits.where(F.col("r2").isNotNull()).groupBy(*keys)
-            .agg(F.max(F.struct(F.col("r2"), (-F.col("gi")).alias("ng"), F.col("s"), F.col("a"),
+            .agg(F.max(F.struct(F.round("r2", R2_TIE_DIGITS).alias("r2r"),
+                                (-F.col("gi")).alias("ng"), F.col("r2"), F.col("s"), F.col("a"),
                                 F.col("b"))).alias("w")))
     rows = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     j = rows.join(best, keys, "left")
