@@ -37,11 +37,12 @@ SOLUTION = ["a", "b", "c", "r2"]
 
 
 def fit_data(spark: SparkSession, root: str) -> DataFrame:
-    """(market_id, week, x = paid spend, y = CPA) with finite x and y."""
+    """(market_id, week, x = paid spend, y = CPA, applicants) with finite x and y;
+    ``applicants`` can serve as a fit weight."""
     t = Tables(spark, root)
     acq = cohorts.acquisition_cost_frame(t.spend, t.applicants)
     return (acq.select("market_id", "week", F.col("paid_spend").cast("double").alias("x"),
-                       F.col("cpa").alias("y"))
+                       F.col("cpa").alias("y"), F.col("applicants").cast("double"))
             .where(finite(F.col("x")) & finite(F.col("y"))))
 
 
@@ -72,9 +73,37 @@ def _r2(cov_uy: Column, var_u: Column, var_y: Column) -> Column:
              .otherwise(cov_uy * cov_uy / (var_u * var_y)))
 
 
-def _moments(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Centred moments of (u, v, y) per group, ``v`` only used by the quadratic shape."""
+def _weighted_moments(d: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    """Weighted centred moments: weighted means first, then weighted sums of
+    centred products (one small per-group row joined back), which keeps
+    precision when the regressor is large."""
+    w = F.col(weight)
+    d = d.where(w.isNotNull() & (w > 0))
+    sw = F.sum(w)
+    means = d.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.first("k").alias("k"), sw.alias("sw"),
+        (F.sum(w * F.col("u")) / sw).alias("mu"), (F.sum(w * F.col("v")) / sw).alias("mv"),
+        (F.sum(w * F.col("y")) / sw).alias("my"))
+    c = {n: F.col(n) - F.col(m) for n, m in (("u", "mu"), ("v", "mv"), ("y", "my"))}
+    j = d.drop("k").join(means, keys)
+
+    def wavg(e: Column) -> Column:
+        return F.sum(w * e) / F.first("sw")
+    return j.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("k").alias("k"), F.first("mu").alias("mu"),
+        F.first("mv").alias("mv"), F.first("my").alias("my"),
+        wavg(c["u"] * c["u"]).alias("suu"), wavg(c["v"] * c["v"]).alias("svv"),
+        wavg(c["u"] * c["v"]).alias("suv"), wavg(c["u"] * c["y"]).alias("suy"),
+        wavg(c["v"] * c["y"]).alias("svy"), wavg(c["y"] * c["y"]).alias("syy"))
+
+
+def _moments(df: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
+    """Centred moments of (u, v, y) per group, ``v`` only used by the quadratic
+    shape; weighted by column ``weight`` when given (rows without a positive
+    weight are left out)."""
     d = df.where(F.col("u").isNotNull() & finite(F.col("u")))
+    if weight is not None:
+        return _weighted_moments(d, keys, weight)
     return d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.first("k").alias("k"),
         F.avg("u").alias("mu"), F.avg("v").alias("mv"), F.avg("y").alias("my"),
@@ -111,10 +140,13 @@ def _simple_fit(df: DataFrame, kind: str, keys: list[str]) -> DataFrame:
                     *[c.alias(nm) for c, nm in zip(_simple_solution(), SOLUTION)])
 
 
-def fit_curves(data: DataFrame, kinds=KINDS, keys=("market_id",), p: float = POWER
-               ) -> DataFrame:
+def fit_curves(data: DataFrame, kinds=KINDS, keys=("market_id",), p: float = POWER,
+               weight: str | None = None) -> DataFrame:
     """One row per (market, kind): n, a, b, c, s, r2, all shapes in one aggregate.
 
+    With ``weight`` (a column of ``data``) the fit is weighted least squares and
+    R² the weighted share of variance explained.
+
     Each data row is exploded once per shape with that shape's regressor; the
     per-market maximum spend (for the exp scale and to scale the quadratic) is
     a window over the market's rows.
@@ -135,7 +167,7 @@ def fit_curves(data: DataFrame, kinds=KINDS, keys=("market_id",), p: float = POW
         if k not in ("quadratic", "exp"):
             u = u.when(kind == k, basis(k, x, None, p))
     d = d.withColumns({"u": u, "v": F.when(kind == "quadratic", F.pow(x / F.col("k"), 2))})
-    m = _moments(d, keys + ["kind", "s_exp"])
+    m = _moments(d, keys + ["kind", "s_exp"], weight)
     simple = _simple_solution()
     quad = _quadratic_solution()
     sol = [F.when(kind == "quadratic", q).otherwise(s_) for q, s_ in zip(quad, simple)]
@@ -149,10 +181,12 @@ def fit_curves(data: DataFrame, kinds=KINDS, keys=("market_id",), p: float = POW
             .select(*keys, "kind", "n", "a", "b", "c", "s", "r2"))
 
 
-def cpa_curve_fit(spark: SparkSession, root: str, *, kinds=KINDS) -> DataFrame:
+def cpa_curve_fit(spark: SparkSession, root: str, *, kinds=KINDS, weight: str | None = None
+                  ) -> DataFrame:
     """Least-squares fit of weekly CPA against weekly paid spend per market for
-    each curve shape, with n, coefficients and R²."""
-    return fit_curves(fit_data(spark, root), kinds).select(
+    each curve shape, with n, coefficients and R² (weighted by a column such
+    as ``applicants`` when ``weight`` is given)."""
+    return fit_curves(fit_data(spark, root), kinds, weight=weight).select(
         "market_id", "kind", "n", "a", "b", "c", "r2")
 
 

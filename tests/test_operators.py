@@ -268,3 +268,35 @@ def test_kernels_for_all_horizons_equal_one_horizon_at_a_time(spark, data_dir):
                 brute[lr.market_id] = (k_new + lr.landing, k_wad + lr.landing * ret)
         for m, v in brute.items():
             assert together[(m, h)] == pytest.approx(v)
+
+
+def test_weighted_fits_match_numpy(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    xs = rng.uniform(1e5, 2e7, 30)
+    ys = 50 + 3e-6 * xs + 2e-13 * xs ** 2 + rng.normal(0, 5, 30)
+    ws = rng.uniform(0.5, 3.0, 30)
+    data = spark.createDataFrame([(1, float(x), float(y), float(w)) for x, y, w in zip(xs, ys, ws)],
+                                 "market_id int, x double, y double, w double")
+    got = {r.kind: r for r in curves.fit_curves(data, ["linear", "quadratic"], weight="w").collect()}
+    k = xs.max()
+    for kind, cols in (("linear", [np.ones(30), xs / k]),
+                       ("quadratic", [np.ones(30), xs / k, (xs / k) ** 2])):
+        X = np.column_stack(cols)
+        sw = np.sqrt(ws)
+        beta = np.linalg.lstsq(X * sw[:, None], ys * sw, rcond=None)[0]
+        beta = beta / np.array([1.0, k, k * k][:len(cols)])
+        X = np.column_stack([np.ones(30), xs, xs ** 2][:len(cols)])
+        e = ys - X @ beta
+        ybar = np.average(ys, weights=ws)
+        r2 = 1 - (ws * e ** 2).sum() / (ws * (ys - ybar) ** 2).sum()
+        r = got[kind]
+        assert (r.a, r.b) == (pytest.approx(beta[0], rel=1e-6), pytest.approx(beta[1], rel=1e-6))
+        if kind == "quadratic":
+            assert r.c == pytest.approx(beta[2], rel=1e-5)
+        assert r.r2 == pytest.approx(r2, rel=1e-9)
+    ones = data.withColumn("w", F.lit(1.0))
+    plain = {r.kind: r for r in curves.fit_curves(data, ["linear"]).collect()}
+    unit = {r.kind: r for r in curves.fit_curves(ones, ["linear"], weight="w").collect()}
+    assert (unit["linear"].a, unit["linear"].r2) == (pytest.approx(plain["linear"].a),
+                                                     pytest.approx(plain["linear"].r2))
