@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onramp.functions.columns import (clip_upper, month_start, normalize_city, normalize_state,
-                                      safe_div, week_start)
+from onramp.functions.columns import (LOCAL_TZ, clip_upper, div0, month_start, normalize_city,
+                                      normalize_state, safe_div, to_local, week_start)
 from onramp.operators.scalars import with_scalars
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
@@ -301,6 +301,91 @@ def age_band_seasonality(spark: SparkSession, root: str) -> DataFrame:
     return seasonality_frame(t.shifts, t.applicants)
 
 
+SUMMER_MONTHS = (7, 8)
+
+
+def young_worker_seasonality_frame(shifts: DataFrame, applicants: DataFrame,
+                                   young=("18-24", 18, 24), summer=SUMMER_MONTHS) -> DataFrame:
+    """Young workers' weekly share of workers and hours, averaged per year,
+    season and market.
+
+    Completed shifts only (check-out after check-in).  Per market and Monday
+    week: workers and young workers (distinct), hours and young hours; then
+    share and hours per young worker; then the mean of each weekly value over
+    the weeks of a (year, season), season being 'summer' for weeks starting in
+    the ``summer`` months.
+    """
+    label, lo, hi = young
+    s = (shifts.where(F.col("check_out").isNotNull() & (F.col("check_out") > F.col("check_in")))
+         .select("worker_id", "market_id", week_start("check_in").alias("week"),
+                 (F.col("shift_seconds") / 3600.0).alias("hours"))
+         .join(worker_ages(applicants), "worker_id", "left")
+         .withColumn("is_young", F.coalesce(F.col("age").between(lo, hi), F.lit(False))))
+    weekly = (s.groupBy("market_id", "week")
+              .agg(F.countDistinct(F.when(F.col("is_young"), F.col("worker_id")))
+                   .alias("young_workers"),
+                   F.countDistinct("worker_id").alias("workers"),
+                   F.sum(F.when(F.col("is_young"), F.col("hours"))).alias("young_hours"),
+                   F.sum("hours").alias("hours"))
+              .withColumns({
+                  "worker_share": div0("young_workers", "workers"),
+                  "hours_share": div0("young_hours", "hours"),
+                  "hours_per_young_worker": safe_div("young_hours", "young_workers")}))
+    season = F.when(F.month("week").isin(list(summer)), "summer").otherwise("not_summer")
+    return (weekly.groupBy(F.year("week").alias("year"), season.alias("season"), "market_id")
+            .agg(F.count(F.lit(1)).alias("weeks"),
+                 *[F.avg(c).alias(c) for c in ("young_workers", "workers", "worker_share",
+                                                "young_hours", "hours", "hours_share",
+                                                "hours_per_young_worker")]))
+
+
+def young_worker_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Young (18-24) workers' weekly share of workers and hours, summer weeks
+    against the rest of each year, per market."""
+    t = Tables(spark, root)
+    return young_worker_seasonality_frame(t.shifts, t.applicants)
+
+
+def hourly_supply_frame(shifts: DataFrame, deliveries: DataFrame, tz: str = LOCAL_TZ
+                        ) -> DataFrame:
+    """Online hours and deliveries per local week and hour of day.
+
+    Each completed shift is split over the local clock hours it spans (a shift
+    covers a handful of hours, so the explode is bounded per row) and each
+    hour gets the seconds of overlap; deliveries count in the local hour they
+    were created.
+    """
+    start = to_local(F.col("check_in"), tz)
+    end = to_local(F.col("check_out"), tz)
+    s = (shifts.where(F.col("check_out").isNotNull() & (F.col("check_out") > F.col("check_in")))
+         .select(start.alias("s"), end.alias("e"))
+         .withColumn("h", F.explode(F.sequence(F.date_trunc("hour", "s"),
+                                               F.date_trunc("hour", "e"),
+                                               F.expr("INTERVAL 1 HOUR"))))
+         .withColumn("overlap", F.unix_micros(F.least(F.col("e"), F.col("h") + F.expr(
+             "INTERVAL 1 HOUR")).cast("timestamp")) - F.unix_micros(
+             F.greatest(F.col("s"), F.col("h")).cast("timestamp"))))
+    online = (s.where(F.col("overlap") > 0)
+              .groupBy(week_start("h").alias("week"), F.hour("h").alias("hour"))
+              .agg((F.sum("overlap") / 3.6e9).alias("online_hours")))
+    dl = (deliveries.where(F.col("is_valid"))
+          .select(to_local(F.col("created_at"), tz).alias("t"))
+          .groupBy(week_start("t").alias("week"), F.hour("t").alias("hour"))
+          .agg(F.count(F.lit(1)).alias("deliveries")))
+    j = online.join(dl, ["week", "hour"], "full")
+    return j.select("week", F.col("hour").cast("int"),
+                    F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries"),
+                    F.coalesce("online_hours", F.lit(0.0)).alias("online_hours"),
+                    safe_div(F.coalesce("deliveries", F.lit(0)), "online_hours")
+                    .alias("deliveries_per_online_hour"))
+
+
+def hourly_supply_profile(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ) -> DataFrame:
+    """Online hours and deliveries per local week and hour of day."""
+    t = Tables(spark, root)
+    return hourly_supply_frame(t.shifts, t.deliveries, tz)
+
+
 def monthly_mean_wad_frame(deliveries: DataFrame) -> DataFrame:
     weekly = (deliveries.where(F.col("is_valid"))
               .groupBy("market_id", week_start("active_date").alias("week"))

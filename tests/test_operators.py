@@ -300,3 +300,17 @@ def test_weighted_fits_match_numpy(spark):
     unit = {r.kind: r for r in curves.fit_curves(ones, ["linear"], weight="w").collect()}
     assert (unit["linear"].a, unit["linear"].r2) == (pytest.approx(plain["linear"].a),
                                                      pytest.approx(plain["linear"].r2))
+
+
+def test_hourly_supply_splits_shifts_over_clock_hours(spark):
+    from onramp.plans import regions
+    # Made-up shift, UTC: 17:30 to 19:15 on 2024-06-03 is 10:30-12:15 in Los Angeles.
+    shifts = spark.createDataFrame([(T(2024, 6, 3, 17, 30), T(2024, 6, 3, 19, 15)),
+                                    (T(2024, 6, 3, 18, 0), None)],
+                                   "check_in timestamp_ntz, check_out timestamp_ntz")
+    deliveries = spark.createDataFrame([(T(2024, 6, 3, 18, 5), True), (T(2024, 6, 3, 18, 6), False)],
+                                       "created_at timestamp_ntz, is_valid boolean")
+    got = {r.hour: (r.online_hours, r.deliveries)
+           for r in regions.hourly_supply_frame(shifts, deliveries).collect()}
+    assert got == {10: (pytest.approx(0.5), 0), 11: (pytest.approx(1.0), 1),
+                   12: (pytest.approx(0.25), 0)}
