@@ -57,7 +57,7 @@ def daily_steps(spark: SparkSession, root: str, out: str, as_of=None, tz: str =
     as_of = funnel.resolve_as_of(t.applicants, as_of)
 
     def milestones() -> DataFrame:
-        return funnel.applicant_milestones(spark, root, tz=tz, templates=templates)
+        return funnel.applicant_milestones_frame(t, tz, templates)
 
     def weekly() -> DataFrame:
         m = read_current(spark, f"{out}/milestones").drop("last_updated_at")
@@ -68,7 +68,7 @@ def daily_steps(spark: SparkSession, root: str, out: str, as_of=None, tz: str =
         return variance.report_frame(variance.Report(rows, as_of))
 
     def substeps() -> DataFrame:
-        return funnel.verification_substep_timeline(spark, root, tz=tz, templates=templates)
+        return funnel.verification_substep_frame(t, tz, templates)
 
     return [Step(0, "milestones", (), milestones),
             Step(1, "weekly_funnel", (0,), weekly),

@@ -26,6 +26,7 @@ from onramp.functions.columns import (LOCAL_TZ, div0, minutes_crossed, safe_div,
 from onramp.operators.events import any_true, first_by_time, first_time, last_by_time
 from onramp.operators.joins import left_join_nullable
 from onramp.operators.scalars import with_scalars
+from onramp.sources.sinks import publish_table, scratch_path
 from onramp.sources.tables import Tables
 
 # Onboarding milestones in funnel order.
@@ -206,15 +207,23 @@ MILESTONE_COLUMNS = (["applicant_id", "worker_id", "link", "applied_date", "devi
                       "app_version"] + MILESTONES + ["first_job"])
 
 
-def applicant_milestones(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
-                         templates=None) -> DataFrame:
+def applicant_milestones_frame(t: Tables, tz: str = LOCAL_TZ, templates=None) -> DataFrame:
     """One row per applicant: first local time of each onboarding milestone.
 
     A missing milestone takes the (backfilled) time of the next later one;
     ``first_shift_check_in`` falls back to the first job date.  Device type and
     app version come from the first and last vehicle-submission events.
     """
-    return milestones_frame(Tables(spark, root), tz, templates).select(*MILESTONE_COLUMNS)
+    return milestones_frame(t, tz, templates).select(*MILESTONE_COLUMNS)
+
+
+def applicant_milestones(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
+                         templates=None, out: str | None = None) -> DataFrame:
+    """Build the milestone table and replace the table at ``out`` with it (stamped
+    with its build time; default: a new folder under the shared checkpoint
+    folder); returns the rows written."""
+    df = applicant_milestones_frame(Tables(spark, root), tz, templates)
+    return publish_table(df, out or scratch_path(spark, "applicant_milestones"))
 
 
 def verification_status_history(spark: SparkSession, root: str, *, templates=None) -> DataFrame:
@@ -436,12 +445,15 @@ def weekly_step_funnel_frame(profile: DataFrame, as_of: dt.date | None = None) -
 
 
 def weekly_step_funnel(spark: SparkSession, root: str, *, as_of=None, tz: str = LOCAL_TZ,
-                       templates=None) -> DataFrame:
+                       templates=None, out: str | None = None) -> DataFrame:
     """Per application week and dimensions: applicants and how many reached each
-    milestone within that same week (each milestone counted independently)."""
+    milestone within that same week (each milestone counted independently).
+    Replaces the weekly funnel table at ``out`` (default: a new folder under the
+    shared checkpoint folder) and returns the rows written."""
     t = Tables(spark, root)
     as_of = resolve_as_of(t.applicants, as_of)
-    return weekly_step_funnel_frame(applicant_profile_frame(t, tz, templates), as_of)
+    df = weekly_step_funnel_frame(applicant_profile_frame(t, tz, templates), as_of)
+    return publish_table(df, out or scratch_path(spark, "weekly_step_funnel"))
 
 
 def rate_metrics() -> list[tuple[str, str, str]]:
@@ -579,15 +591,21 @@ def substep_timeline_frame(milestones: DataFrame, verification_events: DataFrame
                       for e in VERIFICATION_EVENT_TYPES])
 
 
-def verification_substep_timeline(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
-                                  templates=None) -> DataFrame:
-    """First local time of each identity-verification sub-event, for applicants
-    who reached the verification page."""
-    t = Tables(spark, root)
+def verification_substep_frame(t: Tables, tz: str = LOCAL_TZ, templates=None) -> DataFrame:
     return substep_timeline_frame(milestones_frame(t, tz, templates), t.verification_events,
                                   tz, templates)
 
 
+def verification_substep_timeline(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
+                                  templates=None, out: str | None = None) -> DataFrame:
+    """First local time of each identity-verification sub-event, for applicants
+    who reached the verification page.  Replaces the sub-step table at ``out``
+    (default: a new folder under the shared checkpoint folder) and returns the
+    rows written."""
+    df = verification_substep_frame(Tables(spark, root), tz, templates)
+    return publish_table(df, out or scratch_path(spark, "verification_substep_timeline"))
+
+
 # (reported milestone, its predecessor) for the daily two-day-window funnel.
 DAILY_STEPS = [("vehicle_submitted", "vehicle_rendered"), ("idv_submitted", "idv_rendered"),
                ("bgc_submitted", "bgc_rendered"), ("first_shift_check_in", "account_activated")]

@@ -17,6 +17,7 @@ from onramp.functions.columns import (LOCAL_TZ, clip_upper, div0, month_start, n
                                       normalize_state, safe_div, to_local, week_start)
 from onramp.operators.scalars import with_scalars
 from onramp.plans.funnel import to_date
+from onramp.sources.sinks import CSV_OPTIONS, read_current, scratch_path, write_csv
 from onramp.sources.tables import Tables
 
 # Age bands for regional worker counts: (label, lowest age, highest age).
@@ -258,15 +259,16 @@ def published_metrics_frame(activity: DataFrame, markets: DataFrame, as_of: dt.d
 
 def published_metrics(spark: SparkSession, root: str, *, as_of=None, out: str | None = None
                       ) -> DataFrame:
-    """Monthly market metrics in the long publishing layout; with ``out`` the
-    export is also written as headed CSV, replacing the previous export."""
+    """Monthly market metrics in the long publishing layout, written as headed
+    CSV that replaces the previous export at ``out`` (default: a new folder
+    under the shared checkpoint folder); returns the rows exported."""
     t = Tables(spark, root)
     as_of = to_date(as_of) or dt.date.today()
     df = published_metrics_frame(regional_activity_frame(t), t.markets, as_of)
-    if out is not None:
-        from onramp.sources.sinks import write_csv
-        write_csv(df, out)
-    return df
+    out = out or scratch_path(spark, "published_metrics")
+    write_csv(df, out)
+    return read_current(spark, out, "csv", CSV_OPTIONS).select(
+        *[F.col(f.name).cast(f.dataType) for f in df.schema.fields])
 
 
 # ---------------------------------------------------------------------------

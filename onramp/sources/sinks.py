@@ -150,6 +150,14 @@ def append_rows(df: DataFrame, table: str) -> int:
     return read_table_version(spark, table, folder).count()
 
 
+def publish_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` with ``df`` (stamped with ``last_updated_at``) and return
+    the rows as written, without the stamp."""
+    spark = df.sparkSession
+    replace_table(df, table)
+    return read_current(spark, table).drop("last_updated_at")
+
+
 def read_table_version(spark: SparkSession, table: str, version: str, fmt: str = "parquet",
                        options: dict | None = None) -> DataFrame:
     reader = spark.read.format(fmt)
