@@ -224,7 +224,7 @@ def regression_rows(z: DataFrame, time_effects=("month", "year")) -> tuple[DataF
     rows = z.where(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull()
                    & F.col(cols[2]).isNotNull())
     rows = rows.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("market_id")))
-    rows = materialize(rows.where(F.col("_rows") > 1))
+    rows = rows.where(F.col("_rows") > 1)
     dummies = []
     cats = rows.select(F.month("month").alias("moy"), F.year("month").alias("yr")).distinct().collect()
     if "month" in time_effects:
@@ -244,8 +244,9 @@ def fit_fixed_effects(z: DataFrame, time_effects=("month", "year")) -> FixedEffe
     rows, dummies = regression_rows(z, time_effects)
     cols = [RESPONSE] + TERMS + dummies
     per_market = Window.partitionBy("market_id")
+    # ``z`` is already a written table of market x month rows, so the passes
+    # below re-read a few thousand rows, not the facts behind them.
     demeaned = rows.withColumns({f"d_{c}": F.col(c) - F.avg(c).over(per_market) for c in cols})
-    demeaned = materialize(demeaned)
     dcols = [f"d_{c}" for c in TERMS + dummies]
     n, m = _gram(demeaned, [f"d_{RESPONSE}"] + dcols)
     xtx = m[1:, 1:]
