@@ -416,9 +416,13 @@ def global_cost_curve_frame(t: Tables, points: int = 50, factor: float = cohorts
     curve = curve.withColumn("applicants", F.when(F.col("cpa") > 0, safe_div("spend", "cpa")))
     plans = curve.select("market_id", "spend",
                          (F.col("applicants") * F.lit(factor)).alias("applicants"))
+    # One retention pass to 259 weeks serves both the kernels (t <= horizon;
+    # each tenure's value does not depend on the longest tenure kept) and the
+    # lifetime unit ratios.
+    retention = cohorts.retention_curve_frame(t.deliveries, max_t=259)
     k = cohorts.projection_kernels(cohorts.landing_curve_frame(t.applicants),
-                                   cohorts.retention_curve_frame(t.deliveries), horizon)
-    ratios = cohorts.unit_ratios(cohorts.retention_curve_frame(t.deliveries, max_t=259))
+                                   retention.where(F.col("t") <= horizon), horizon)
+    ratios = cohorts.unit_ratios(retention)
     j = (plans.join(k, "market_id", "left").join(ratios, "market_id", "left")
          .join(curve.select("market_id", "spend", "cpa"), ["market_id", "spend"]))
     j = j.withColumns({
