@@ -83,6 +83,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def register_tables(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Register the tables under ``root`` as temporary views named after them,
+    each with its declared schema, so they can be queried with ``spark.table``
+    or ``spark.sql`` (which takes named parameters such as dates through
+    ``args``).  Returns the names registered."""
+    names = list(names or SCHEMAS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return names
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Headed CSV with a declared schema: quoted fields may hold commas, and codes
     declared as strings (ZIP codes, region codes) keep their leading zeros."""

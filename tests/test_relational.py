@@ -104,3 +104,12 @@ def test_append_rows_adds_a_version(spark, scratch):
     assert append_rows(second, table) == 2
     assert sorted(r.name for r in read_current(spark, table).collect()) == [
         "Independence Day", "New Year's Day"]
+
+
+def test_registered_tables_answer_parameterised_sql(spark, small):
+    from onramp.sources.tables import register_tables
+    register_tables(spark, small, ["applicants"])
+    n = spark.sql("SELECT count(*) FROM applicants WHERE applied_date >= :since",
+                  args={"since": dt.date(2024, 1, 1)}).first()[0]
+    assert n == spark.table("applicants").where(F.col("applied_date") >= dt.date(2024, 1, 1)).count()
+    assert dict(spark.table("applicants").dtypes)["applied_at"] == "timestamp_ntz"
