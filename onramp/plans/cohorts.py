@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from onramp.functions.columns import safe_div, week_start, weeks_between
 from onramp.operators.relational import with_total
 from onramp.operators.scalars import with_scalars
+from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
 
@@ -278,8 +279,8 @@ def quarterly_history_frame(t: Tables) -> DataFrame:
              .join(sup, ["m", "week"], "full"))
     span = facts.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     # Dense market x week grid: each market row expands to the global week range.
-    grid = (with_scalars(facts.select("m").distinct(), span)
-            .select("m", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week")))
+    grid = (date_spine(with_scalars(facts.select("m").distinct(), span), "lo", "hi", "week")
+            .select("m", F.col("period").alias("week")))
     vals = ["spend", "applicants", "new_workers", "wad", "hours"]
     g = (grid.join(facts, ["m", "week"], "left")
          .withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in vals}))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from onramp.functions.columns import clip_upper, round_half_away, safe_div, week_start
 from onramp.operators.scalars import with_scalars
+from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
 
@@ -63,9 +64,9 @@ def experiment_panel_frame(t: Tables, start: dt.date | None = None,
     else:
         bounds = bounds.withColumn("start", F.lit(start))
     bounds = bounds.withColumn("first_week", F.date_sub("start", 7 * pre_weeks))
-    grid = (with_scalars(t.markets.select("market_id", "arm"), bounds)
-            .withColumn("week", F.explode(F.sequence("first_week", "last_week",
-                                                     F.expr("INTERVAL 7 DAYS")))))
+    grid = (date_spine(with_scalars(t.markets.select("market_id", "arm"), bounds),
+                       "first_week", "last_week", "week")
+            .withColumnRenamed("period", "week"))
     j = grid.join(facts, ["market_id", "week"], "left")
     zero = {c: F.coalesce(F.col(c), F.lit(0)) for c in ["wad", "deliveries", "applicants",
                                                         "converted_7d"]}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from onramp.functions.columns import (LOCAL_TZ, clip_upper, div0, month_start, normalize_city,
                                       normalize_state, safe_div, to_local, week_start)
 from onramp.operators.scalars import with_scalars
+from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
 from onramp.sources.sinks import CSV_OPTIONS, read_current, scratch_path, write_csv
 from onramp.sources.tables import Tables
@@ -189,9 +190,9 @@ def cumulative_growth_frame(applicants: DataFrame) -> DataFrame:
     span = applicants.agg(F.min(month_start("applied_date")).alias("lo"),
                           F.max(month_start("applied_date")).alias("hi"))
     # Dense market x month grid: each market row expands to the global month range.
-    grid = (with_scalars(applicants.select("market_id").distinct(), span)
-            .select("market_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")))
-                    .alias("month")))
+    grid = (date_spine(with_scalars(applicants.select("market_id").distinct(), span),
+                       "lo", "hi", "month")
+            .select("market_id", F.col("period").alias("month")))
     j = (grid.join(signups, ["market_id", "month"], "left")
          .join(firsts, ["market_id", "month"], "left")
          .withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from onramp.functions.columns import month_start, safe_div
 from onramp.operators.relational import pct_change
 from onramp.operators.scalars import with_scalars
+from onramp.plans.calendar import date_spine
 from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
@@ -51,10 +52,10 @@ def market_month_panel_frame(t: Tables, exclude=(), applicants_cut: float | None
     sp = (t.spend.groupBy("market_id", month_start("spend_date").alias("month"))
           .agg(F.sum("amount").cast("double").alias("spend")))
     span = apps.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    grid = (with_scalars(t.markets.select("market_id", F.col("age18plus").alias("population")),
-                         span)
-            .select("market_id", "population",
-                    F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    grid = (date_spine(with_scalars(t.markets.select("market_id",
+                                                     F.col("age18plus").alias("population")),
+                                    span), "lo", "hi", "month")
+            .select("market_id", "population", F.col("period").alias("month")))
     p = (grid.join(apps, ["market_id", "month"], "left").join(dl, ["market_id", "month"], "left")
          .join(sp, ["market_id", "month"], "left")
          .withColumns({"applicants": F.coalesce("applicants", F.lit(0)).cast("long"),

@@ -314,3 +314,13 @@ def test_hourly_supply_splits_shifts_over_clock_hours(spark):
            for r in regions.hourly_supply_frame(shifts, deliveries).collect()}
     assert got == {10: (pytest.approx(0.5), 0), 11: (pytest.approx(1.0), 1),
                    12: (pytest.approx(0.25), 0)}
+
+
+def test_date_spine_days_weeks_months(spark):
+    from onramp.plans.calendar import date_spine
+    b = spark.createDataFrame([(1, dt.date(2024, 1, 29), dt.date(2024, 3, 1))],
+                              "k int, lo date, hi date")
+    months = [r.period for r in date_spine(b, "lo", "hi", "month").collect()]
+    weeks = date_spine(b, "lo", "hi", "week").count()
+    days = date_spine(b, "lo", "hi", "day").count()
+    assert months == [dt.date(2024, 1, 29), dt.date(2024, 2, 29)] and weeks == 5 and days == 33
