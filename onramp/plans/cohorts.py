@@ -519,7 +519,7 @@ def blend_calibration_frame(rollup: DataFrame, actual_weekly_applicants: DataFra
             "new_workers_factor": F.coalesce("f", F.lit(1.0)),
             "wad_factor": F.lit(1.0), "hours_factor": F.lit(1.0)}).drop("f")
     else:
-        df = df.join(F.broadcast(factors), "scenario", "left")
+        df = df.join(factors, "scenario", "left")
     # Keep the blend's unit costs, apply the factors to the outcomes.
     df = df.withColumns({o: F.col("spend_scaled") * safe_div(o, "spend")
                          * F.coalesce(F.col(f"{o}_factor"), F.lit(1.0)) for o in OUTCOMES})
