@@ -19,7 +19,7 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISHED = "_published"
@@ -124,14 +124,16 @@ def replace_table(df: DataFrame, table: str, stamp: bool = True, fmt: str = "par
     """Write ``df`` as the new version of ``table`` and publish it atomically.
 
     With ``stamp`` a ``last_updated_at`` column records when the table was built.
-    Returns the number of rows written.
+    Returns the number of rows written, counted while writing (an observed
+    metric of the write's own tasks) rather than by reading the table again.
     """
-    spark = df.sparkSession
     if stamp and "last_updated_at" not in df.columns:
         df = df.withColumn("last_updated_at", F.current_timestamp().cast("timestamp_ntz"))
+    rows = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(rows, F.count(F.lit(1)).alias("rows"))
     version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
-    folder = write_version(df, table, version, fmt, options)
-    return read_table_version(spark, table, folder, fmt, options).count()
+    write_version(observed, table, version, fmt, options)
+    return int(rows.get["rows"])
 
 
 def append_rows(df: DataFrame, table: str) -> int:
