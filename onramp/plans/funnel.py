@@ -347,25 +347,33 @@ def waitlist_flags(spark: SparkSession, root: str) -> DataFrame:
 # worker exposure and activity
 
 
-def busy_exposure_frame(applicants: DataFrame, step_events: DataFrame,
-                        impressions: DataFrame) -> DataFrame:
+def worker_activations(applicants: DataFrame, step_events: DataFrame) -> DataFrame:
+    """(worker_id, activation, activation_week): each worker's earliest account
+    activation (UTC) and the Monday of its date."""
     activations = (step_events.where((F.col("step") == "account_activated")
                                      & F.col("link").isNotNull())
                    .groupBy("link").agg(F.min("event_at").alias("activation")))
-    anchors = (applicants.where(F.col("worker_id").isNotNull()).select("worker_id", "link")
-               .join(activations, "link")
-               .groupBy("worker_id").agg(F.min("activation").alias("activation"))
-               .withColumn("activation_week", week_start("activation"))
-               .withColumn("window_end", F.date_add("activation_week", 7).cast("timestamp_ntz")))
+    return (applicants.where(F.col("worker_id").isNotNull()).select("worker_id", "link")
+            .join(activations, "link")
+            .groupBy("worker_id").agg(F.min("activation").alias("activation"))
+            .withColumn("activation_week", week_start("activation")))
+
+
+def busy_exposure_frame(applicants: DataFrame, step_events: DataFrame,
+                        impressions: DataFrame, lifetime: bool = False) -> DataFrame:
+    """Per worker: heat-map impressions from activation to the end of the
+    activation week (or, with ``lifetime``, every impression from activation on)."""
+    anchors = worker_activations(applicants, step_events).withColumn(
+        "window_end", F.date_add("activation_week", 7).cast("timestamp_ntz"))
     imp = (impressions
            .select(F.trim(F.col("worker_id")).try_cast("bigint").alias("worker_id"), "event_at",
                    F.lower(F.trim(F.col("busyness"))).alias("busyness"))
            .where(F.col("worker_id").isNotNull() & F.col("busyness").isNotNull()))
+    in_window = F.col("i.event_at") >= F.col("a.activation")
+    if not lifetime:
+        in_window = in_window & (F.col("i.event_at") < F.col("a.window_end"))
     j = imp.alias("i").join(
-        anchors.alias("a"),
-        (F.col("i.worker_id") == F.col("a.worker_id"))
-        & (F.col("i.event_at") >= F.col("a.activation"))
-        & (F.col("i.event_at") < F.col("a.window_end")))
+        anchors.alias("a"), (F.col("i.worker_id") == F.col("a.worker_id")) & in_window)
     is_busy = F.col("busyness").isin(BUSY_VALUES)
     agg = (j.groupBy(F.col("i.worker_id").alias("worker_id"), F.col("a.activation_week"))
            .agg(F.count(F.lit(1)).alias("total"),
@@ -381,13 +389,23 @@ def busy_exposure_frame(applicants: DataFrame, step_events: DataFrame,
         F.col("last_busyness").isin(BUSY_VALUES).alias("last_is_busy"))
 
 
-def busy_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per worker: demand heat-map impressions seen in the activation week."""
+def busy_exposure_summary(spark: SparkSession, root: str, *, lifetime: bool = False
+                          ) -> DataFrame:
+    """Per worker: demand heat-map impressions seen in the activation week
+    (or over the whole time since activation with ``lifetime``)."""
     t = Tables(spark, root)
-    return busy_exposure_frame(t.applicants, t.step_events, t.impressions)
-
-
-def weekly_worker_activity_frame(shifts: DataFrame) -> DataFrame:
+    return busy_exposure_frame(t.applicants, t.step_events, t.impressions, lifetime)
+
+
+def weekly_worker_activity_frame(shifts: DataFrame, activation_weeks: DataFrame | None = None
+                                 ) -> DataFrame:
+    """Per worker and Monday week of check-in: shifts, offers, accepts and
+    deliveries with rates and has-flags; with ``activation_weeks`` (worker_id,
+    activation_week) only each worker's activation week is kept."""
+    if activation_weeks is not None:
+        shifts = (shifts.withColumn("week", week_start("check_in"))
+                  .join(activation_weeks.select("worker_id", F.col("activation_week").alias("week")),
+                        ["worker_id", "week"]).drop("week"))
     agg = (shifts.groupBy("worker_id", week_start("check_in").alias("week"))
            .agg(F.count(F.lit(1)).alias("shifts"),
                 F.sum("assigns").cast("long").alias("assigns"),
@@ -402,9 +420,14 @@ def weekly_worker_activity_frame(shifts: DataFrame) -> DataFrame:
         (F.col("deliveries") > 0).alias("has_delivery"))
 
 
-def weekly_worker_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Per worker and Monday week: shifts, offers, accepts, deliveries and rates."""
-    return weekly_worker_activity_frame(Tables(spark, root).shifts)
+def weekly_worker_activity(spark: SparkSession, root: str, *,
+                           activation_week_only: bool = False) -> DataFrame:
+    """Per worker and Monday week: shifts, offers, accepts, deliveries and rates
+    (optionally only the week each worker was activated)."""
+    t = Tables(spark, root)
+    weeks = (worker_activations(t.applicants, t.step_events).select("worker_id", "activation_week")
+             if activation_week_only else None)
+    return weekly_worker_activity_frame(t.shifts, weeks)
 
 
 # ---------------------------------------------------------------------------
@@ -431,16 +454,18 @@ def applicant_profile_frame(t: Tables, tz: str = LOCAL_TZ, templates=None,
     })
 
 
-def weekly_step_funnel_frame(profile: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+def weekly_step_funnel_frame(profile: DataFrame, as_of: dt.date | None = None,
+                             dims=FUNNEL_DIMENSIONS) -> DataFrame:
     week = week_start("applied_date")
     df = profile.withColumn("week", week)
     if as_of is not None:
         df = df.where(F.col("week") <= F.lit(as_of))
     counts = [F.sum((week_start(F.col(m)) == F.col("week")).cast("long")).alias(m)
               for m in MILESTONES]
-    agg = (df.groupBy("week", *FUNNEL_DIMENSIONS)
+    dims = list(dims)
+    agg = (df.groupBy("week", *dims)
            .agg(F.count(F.lit(1)).alias("applicants"), *counts))
-    return agg.select("week", *FUNNEL_DIMENSIONS, "applicants",
+    return agg.select("week", *dims, "applicants",
                       *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MILESTONES])
 
 

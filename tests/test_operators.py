@@ -324,3 +324,21 @@ def test_date_spine_days_weeks_months(spark):
     weeks = date_spine(b, "lo", "hi", "week").count()
     days = date_spine(b, "lo", "hi", "day").count()
     assert months == [dt.date(2024, 1, 29), dt.date(2024, 2, 29)] and weeks == 5 and days == 33
+
+
+def test_exposure_lifetime_and_activity_in_activation_week(spark, small):
+    from onramp.sources.tables import Tables
+    t = Tables(spark, small)
+    week = {r.worker_id: r.total for r in funnel.busy_exposure_frame(
+        t.applicants, t.step_events, t.impressions).collect()}
+    life = {r.worker_id: r.total for r in funnel.busy_exposure_frame(
+        t.applicants, t.step_events, t.impressions, lifetime=True).collect()}
+    assert set(week) <= set(life) and all(life[w] >= n for w, n in week.items())
+    assert any(life[w] > week.get(w, 0) for w in life)
+    acts = {r.worker_id: r.activation_week for r in
+            funnel.worker_activations(t.applicants, t.step_events).collect()}
+    only = funnel.weekly_worker_activity(spark, small, activation_week_only=True).collect()
+    assert only and all(r.week == acts[r.worker_id] for r in only)
+    dims = funnel.weekly_step_funnel_frame(
+        funnel.applicant_profile_frame(t), None, ["market_id"]).columns
+    assert dims[:3] == ["week", "market_id", "applicants"]
