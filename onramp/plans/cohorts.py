@@ -173,10 +173,21 @@ def retention_curve_frame(deliveries: DataFrame, max_t: int = MAX_H) -> DataFram
         F.col("market_id").cast("int"), F.col("t").cast("int"), "retention", "cohorts")
 
 
-def retention_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each first-delivery weekly cohort still active t weeks later,
-    averaged over cohorts per market (market 0 pools all)."""
-    return retention_curve_frame(Tables(spark, root).deliveries)
+def shift_activity(shifts: DataFrame) -> DataFrame:
+    """Shifts in the shape of delivery activity (worker_id, active_date, market_id,
+    is_valid), so retention can be measured on shifts worked instead."""
+    return shifts.select("worker_id", F.col("check_in").cast("date").alias("active_date"),
+                         "market_id", F.lit(True).alias("is_valid"))
+
+
+def retention_curve(spark: SparkSession, root: str, *, source: str = "deliveries"
+                    ) -> DataFrame:
+    """Share of each first-activity weekly cohort still active t weeks later,
+    averaged over cohorts per market (market 0 pools all); activity is a valid
+    delivery, or with ``source="shifts"`` a shift checked into."""
+    t = Tables(spark, root)
+    activity = {"deliveries": lambda: t.deliveries, "shifts": lambda: shift_activity(t.shifts)}
+    return retention_curve_frame(activity[source]())
 
 
 def engagement_frame(shifts: DataFrame, weeks: int = MAX_H) -> DataFrame:

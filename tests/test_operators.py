@@ -342,3 +342,9 @@ def test_exposure_lifetime_and_activity_in_activation_week(spark, small):
     dims = funnel.weekly_step_funnel_frame(
         funnel.applicant_profile_frame(t), None, ["market_id"]).columns
     assert dims[:3] == ["week", "market_id", "applicants"]
+
+
+def test_retention_from_shifts_starts_at_one(spark, small):
+    r = cohorts.retention_curve(spark, small, source="shifts")
+    assert {round(x.retention, 9) for x in r.where("t = 0").collect()} == {1.0}
+    assert r.where("t > 0 AND retention > 1").count() == 0
