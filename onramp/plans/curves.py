@@ -269,6 +269,19 @@ def predict_frame(models: DataFrame, points: DataFrame) -> DataFrame:
     return j.select("market_id", "x", y.alias("y"))
 
 
+def chain_predictions(models: list[DataFrame], points: DataFrame) -> DataFrame:
+    """Feed each model's prediction into the next as its x (for example spend
+    to marginal cost per new worker to marginal cost per hour): one row per
+    (market_id, x) of ``points`` with ``y_1 .. y_n``, the output of each stage."""
+    out = points.select("market_id", "x").withColumn("_in", F.col("x"))
+    for i, m in enumerate(models, start=1):
+        stage = predict_frame(m, out.select("market_id", F.col("_in").alias("x")).distinct())
+        out = (out.join(stage.withColumnsRenamed({"x": "_in", "y": f"y_{i}"}),
+                        ["market_id", "_in"], "left")
+               .withColumn("_in", F.col(f"y_{i}")))
+    return out.drop("_in")
+
+
 def curve_prediction(spark: SparkSession, root: str, *, points: DataFrame | None = None
                      ) -> DataFrame:
     """Each market's chosen curve evaluated on given x values or a 500-point

@@ -348,3 +348,13 @@ def test_retention_from_shifts_starts_at_one(spark, small):
     r = cohorts.retention_curve(spark, small, source="shifts")
     assert {round(x.retention, 9) for x in r.where("t = 0").collect()} == {1.0}
     assert r.where("t > 0 AND retention > 1").count() == 0
+
+
+def test_chained_predictions_feed_each_output_forward(spark):
+    m1 = spark.createDataFrame([(1, "linear", 1.0, 2.0, None, None)],
+                               "market_id int, kind string, a double, b double, c double, s double")
+    m2 = spark.createDataFrame([(1, "power", 0.0, 0.5, None, None)],
+                               "market_id int, kind string, a double, b double, c double, s double")
+    pts = spark.createDataFrame([(1, 1.0), (1, 2.0)], "market_id int, x double")
+    got = {r.x: (r.y_1, r.y_2) for r in curves.chain_predictions([m1, m2], pts).collect()}
+    assert got == {1.0: (3.0, 4.5), 2.0: (5.0, 12.5)}
