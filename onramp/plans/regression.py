@@ -219,11 +219,14 @@ class FixedEffectsFit:
                   "ci_high double, n bigint")
 
 
-def regression_rows(z: DataFrame, time_effects=("month", "year")) -> tuple[DataFrame, list[str]]:
+def regression_rows(z: DataFrame, time_effects=("month", "year"), terms=TERMS
+                    ) -> tuple[DataFrame, list[str]]:
     """Rows with all z values, markets with more than one row, plus dummy columns."""
-    cols = [RESPONSE] + TERMS
-    rows = z.where(F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull()
-                   & F.col(cols[2]).isNotNull())
+    cols = [RESPONSE] + list(terms)
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    rows = z.where(complete)
     rows = rows.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("market_id")))
     rows = rows.where(F.col("_rows") > 1)
     dummies = []
@@ -241,14 +244,16 @@ def regression_rows(z: DataFrame, time_effects=("month", "year")) -> tuple[DataF
     return rows, dummies
 
 
-def fit_fixed_effects(z: DataFrame, time_effects=("month", "year")) -> FixedEffectsFit:
-    rows, dummies = regression_rows(z, time_effects)
-    cols = [RESPONSE] + TERMS + dummies
+def fit_fixed_effects(z: DataFrame, time_effects=("month", "year"), terms=TERMS
+                      ) -> FixedEffectsFit:
+    terms = list(terms)
+    rows, dummies = regression_rows(z, time_effects, terms)
+    cols = [RESPONSE] + terms + dummies
     per_market = Window.partitionBy("market_id")
     # ``z`` is already a written table of market x month rows, so the passes
     # below re-read a few thousand rows, not the facts behind them.
     demeaned = rows.withColumns({f"d_{c}": F.col(c) - F.avg(c).over(per_market) for c in cols})
-    dcols = [f"d_{c}" for c in TERMS + dummies]
+    dcols = [f"d_{c}" for c in terms + dummies]
     n, m = _gram(demeaned, [f"d_{RESPONSE}"] + dcols)
     xtx = m[1:, 1:]
     xty = m[1:, 0]
@@ -257,27 +262,33 @@ def fit_fixed_effects(z: DataFrame, time_effects=("month", "year")) -> FixedEffe
     xtx_inv = np.linalg.pinv(xtx)
     beta = xtx_inv @ xty
     markets = demeaned.select("market_id").distinct().count()
-    return FixedEffectsFit(demeaned, list(TERMS), dummies, beta, xtx_inv, n, markets)
+    return FixedEffectsFit(demeaned, terms, dummies, beta, xtx_inv, n, markets)
 
 
-def _panel_fit(spark: SparkSession, root: str, time_effects=("month", "year"), log: bool = True
-               ) -> tuple[DataFrame, FixedEffectsFit]:
-    z = standardize_frame(market_month_panel_frame(Tables(spark, root)), log=log)
+def _panel_fit(spark: SparkSession, root: str, time_effects=("month", "year"), log: bool = True,
+               terms=TERMS) -> tuple[DataFrame, FixedEffectsFit]:
+    """Standardize the panel (the response and every term's column), write it
+    once, and fit.  Terms are ``z_<panel column>``."""
+    cols = list(dict.fromkeys(list(STANDARDIZED) + [t[2:] for t in terms]))
+    z = standardize_frame(market_month_panel_frame(Tables(spark, root)), cols, log=log)
     z = materialize(z)
-    return z, fit_fixed_effects(z, time_effects)
+    return z, fit_fixed_effects(z, time_effects, terms)
 
 
-def fe_regression_hc3(spark: SparkSession, root: str, *, log: bool = True) -> DataFrame:
+def fe_regression_hc3(spark: SparkSession, root: str, *, log: bool = True, terms=TERMS
+                      ) -> DataFrame:
     """OLS of standardized applicants on standardized spend and active workers
-    with market, month-of-year and year effects; HC3 robust errors."""
-    _, fit = _panel_fit(spark, root, log=log)
+    (or other ``z_<panel column>`` terms) with market, month-of-year and year
+    effects; HC3 robust errors."""
+    _, fit = _panel_fit(spark, root, log=log, terms=terms)
     return fit.table(fit.hc3_cov(), spark)
 
 
 def fe_regression_clustered(spark: SparkSession, root: str, *, time_effects=("month", "year"),
-                            log: bool = True) -> DataFrame:
-    """The fixed-effects regression with market-clustered standard errors."""
-    _, fit = _panel_fit(spark, root, time_effects, log)
+                            log: bool = True, terms=TERMS) -> DataFrame:
+    """The fixed-effects regression with market-clustered standard errors; the
+    time effects and the terms are choices."""
+    _, fit = _panel_fit(spark, root, time_effects, log, terms)
     return fit.table(fit.cluster_cov(), spark)
 
 
@@ -302,12 +313,12 @@ def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collinearity_frame(spark: SparkSession, fit: FixedEffectsFit) -> DataFrame:
-    n, g = _gram(fit.data, list(TERMS))
+    n, g = _gram(fit.data, list(fit.terms))
     rows = []
     eig = np.linalg.eigvalsh(g)
     cond = float(math.sqrt(eig.max() / eig.min())) if eig.min() > 0 else None
-    for j, term in enumerate(TERMS):
-        others = [i for i in range(len(TERMS)) if i != j]
+    for j, term in enumerate(fit.terms):
+        others = [i for i in range(len(fit.terms)) if i != j]
         sub = g[np.ix_(others, others)]
         cross = g[j, others]
         explained = float(cross @ np.linalg.pinv(sub) @ cross) if others else 0.0

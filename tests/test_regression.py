@@ -96,3 +96,11 @@ def test_standardized_panel_uses_sample_std(spark, data_dir):
     logs = np.log(np.array(vals, dtype=float))
     zs = np.array([r.z_applicants for r in z.where(F.col("z_applicants").isNotNull()).collect()])
     assert sorted(zs) == pytest.approx(sorted((logs - logs.mean()) / logs.std(ddof=1)))
+
+
+def test_terms_are_a_choice(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    got = regression.fe_regression_clustered(
+        spark, root, time_effects=("month",), terms=["z_spend", "z_deliveries"]).collect()
+    assert [r.term for r in got] == ["z_spend", "z_deliveries"]
+    assert all(r.n > 0 for r in got)
