@@ -365,10 +365,12 @@ def partial_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def effect_sizes_frame(spark: SparkSession, z: DataFrame, fit: FixedEffectsFit) -> DataFrame:
     hc3 = {r["term"]: r for r in fit.table(fit.hc3_cov(), spark).collect()}
-    stats = z.agg(*[F.first(f"m_{c}").alias(f"m_{c}") for c in STANDARDIZED],
-                  *[F.first(f"s_{c}").alias(f"s_{c}") for c in STANDARDIZED],
+    raw = [t[2:] for t in fit.terms]
+    standardized = list(dict.fromkeys([RESPONSE[2:]] + raw))
+    stats = z.agg(*[F.first(f"m_{c}").alias(f"m_{c}") for c in standardized],
+                  *[F.first(f"s_{c}").alias(f"s_{c}") for c in standardized],
                   *[F.percentile(f"x_{c}", F.array(F.lit(0.05), F.lit(0.95))).alias(f"p_{c}")
-                    for c in TERMS_RAW]).first()
+                    for c in raw]).first()
     my, sy = stats["m_applicants"], stats["s_applicants"]
     rows = []
     for term in fit.terms:

@@ -104,3 +104,41 @@ def test_terms_are_a_choice(spark, data_dir):
         spark, root, time_effects=("month",), terms=["z_spend", "z_deliveries"]).collect()
     assert [r.term for r in got] == ["z_spend", "z_deliveries"]
     assert all(r.n > 0 for r in got)
+
+
+def test_partial_regression_slopes_equal_the_coefficients(spark, design):
+    root, x, y, _, _ = design
+    beta, _, e = _ols(x, y)
+    coefs = {r.term: r.coef for r in regression.fe_regression_hc3(spark, root).collect()}
+    rows = regression.partial_regression(spark, root).collect()
+    for j, term in enumerate(regression.TERMS):
+        pts = [(r.x_partial, r.y_partial) for r in rows if r.term == term]
+        xp = np.array([p[0] for p in pts])
+        yp = np.array([p[1] for p in pts])
+        assert len(pts) == len(y)
+        assert (xp @ yp) / (xp @ xp) == pytest.approx(coefs[term], rel=1e-6)
+        assert coefs[term] == pytest.approx(beta[j], rel=1e-6, abs=1e-9)
+    resid = np.array(sorted(r.resid for r in rows if r.term == regression.TERMS[0]))
+    assert resid == pytest.approx(np.sort(e), abs=1e-9)
+
+
+def test_effect_sizes_translate_slopes(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    fit = {r.term: r for r in regression.fe_regression_hc3(spark, root).collect()}
+    got = {r.term: r for r in regression.effect_sizes(spark, root).collect()}
+    panel = regression.market_month_panel(spark, root).collect()
+
+    def logs(col):
+        return np.log(np.array([getattr(r, col) for r in panel if getattr(r, col) > 0], float))
+
+    ly = logs("applicants")
+    for term in regression.TERMS:
+        lx = logs(term[2:])
+        coef, se = fit[term].coef, fit[term].se
+        r = got[term]
+        assert r.natural == pytest.approx(coef * ly.std(ddof=1) / lx.std(ddof=1), rel=1e-6)
+        assert (r.x_p5, r.x_p95) == (pytest.approx(np.percentile(lx, 5)),
+                                     pytest.approx(np.percentile(lx, 95)))
+        scale = ly.std(ddof=1) / lx.std(ddof=1)
+        want = ly.mean() + (coef - 1.96 * se) * (np.percentile(lx, 5) - lx.mean()) * scale
+        assert r.y_low_p5 == pytest.approx(want, rel=1e-6)
