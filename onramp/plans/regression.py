@@ -392,9 +392,6 @@ def effect_sizes_frame(spark: SparkSession, z: DataFrame, fit: FixedEffectsFit)
               "y_high_p5 double, y_low_p95 double, y_high_p95 double")
 
 
-TERMS_RAW = [t[2:] for t in TERMS]
-
-
 def effect_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Standardized slopes in natural (log) units and the ±1.96 se slope band at
     the 5th and 95th percentile of each regressor."""
