@@ -631,6 +631,31 @@ def verification_substep_timeline(spark: SparkSession, root: str, *, tz: str = L
     return publish_table(df, out or scratch_path(spark, "verification_substep_timeline"))
 
 
+def verification_gate_frame(timeline: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Per Monday week of reaching the verification page and market: applicants
+    at the gate, how many of them reached each sub-event (at any time), and the
+    median whole minutes from the gate to completion and to approval (over
+    applicants reaching them no earlier than the gate)."""
+    events = [e.replace(".", "_") for e in VERIFICATION_EVENT_TYPES]
+    t = timeline.join(applicants.select("applicant_id", "market_id"), "applicant_id")
+
+    def median_minutes(event: str) -> Column:
+        m = minutes_crossed(F.col("idv_rendered"), F.col(event))
+        return F.percentile(F.when(m >= 0, m.cast("double")), 0.5)
+    return (t.groupBy(week_start("idv_rendered").alias("week"), "market_id")
+            .agg(F.count(F.lit(1)).alias("gate"),
+                 *[F.count(e).alias(e) for e in events],
+                 median_minutes("inquiry_completed").alias("median_minutes_to_completed"),
+                 median_minutes("inquiry_approved").alias("median_minutes_to_approved")))
+
+
+def verification_gate_funnel(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
+                             templates=None) -> DataFrame:
+    """Weekly identity-check sub-step funnel per market, from the sub-step timeline."""
+    t = Tables(spark, root)
+    return verification_gate_frame(verification_substep_frame(t, tz, templates), t.applicants)
+
+
 # (reported milestone, its predecessor) for the daily two-day-window funnel.
 DAILY_STEPS = [("vehicle_submitted", "vehicle_rendered"), ("idv_submitted", "idv_rendered"),
                ("bgc_submitted", "bgc_rendered"), ("first_shift_check_in", "account_activated")]

@@ -358,3 +358,33 @@ def test_chained_predictions_feed_each_output_forward(spark):
     pts = spark.createDataFrame([(1, 1.0), (1, 2.0)], "market_id int, x double")
     got = {r.x: (r.y_1, r.y_2) for r in curves.chain_predictions([m1, m2], pts).collect()}
     assert got == {1.0: (3.0, 4.5), 2.0: (5.0, 12.5)}
+
+
+def test_verification_gate_funnel_counts_and_medians(spark, small):
+    import statistics
+    from onramp.sources.tables import Tables
+    t = Tables(spark, small)
+    timeline = funnel.verification_substep_frame(t)
+    markets = {r.applicant_id: r.market_id for r in t.applicants.collect()}
+    groups = {}
+    for r in timeline.collect():
+        monday = r.idv_rendered.date() - dt.timedelta(days=r.idv_rendered.weekday())
+        groups.setdefault((monday, markets[r.applicant_id]), []).append(r)
+    got = {(r.week, r.market_id): r for r in funnel.verification_gate_frame(
+        timeline, t.applicants).collect()}
+    assert set(got) == set(groups)
+
+    def minutes(a, b):
+        return (b.replace(second=0, microsecond=0) - a.replace(second=0, microsecond=0)
+                ).total_seconds() // 60
+    for key, rows in groups.items():
+        g = got[key]
+        assert g.gate == len(rows)
+        assert g.selfie_submitted == sum(r.selfie_submitted is not None for r in rows)
+        waits = [minutes(r.idv_rendered, r.inquiry_completed) for r in rows
+                 if r.inquiry_completed is not None]
+        waits = [w for w in waits if w >= 0]
+        if waits:
+            assert g.median_minutes_to_completed == pytest.approx(statistics.median(waits))
+        else:
+            assert g.median_minutes_to_completed is None
