@@ -84,19 +84,27 @@ def acquisition_cost_weekly(spark: SparkSession, root: str, *,
 # landing and retention curves
 
 
+def cohort_landings(applicants: DataFrame, max_h: int = MAX_H) -> DataFrame:
+    """Applicants per (market_id, weekly cohort, h), h the weeks from the cohort to
+    the first-job week, NULL when they did not land within 0..max_h.
+
+    The single aggregate of the applicants behind landing curves and default
+    plans: cohort sizes are its sums over h, so nothing else reads the table.
+    """
+    cohort = week_start("applied_date")
+    h = weeks_between(cohort, week_start("first_job_date"))
+    return (applicants.groupBy("market_id", cohort.alias("cohort"),
+                               F.when(h.between(0, max_h), h).alias("h"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def landing_rates(applicants: DataFrame, max_h: int = MAX_H) -> DataFrame:
     """Per (market_id, cohort, h): landed applicants over cohort size, market 0 included."""
-    a = applicants.select("market_id", week_start("applied_date").alias("cohort"),
-                          week_start("first_job_date").alias("job_week"))
-    sizes = _with_pooled(a.groupBy("market_id", "cohort").agg(F.count(F.lit(1)).alias("size")),
-                         ["cohort"], ["size"])
-    h = weeks_between(F.col("cohort"), F.col("job_week"))
-    landed = (a.where(F.col("job_week").isNotNull()).withColumn("h", h)
-              .where(F.col("h").between(0, max_h))
-              .groupBy("market_id", "cohort", "h").agg(F.count(F.lit(1)).alias("landed")))
-    landed = _with_pooled(landed, ["cohort", "h"], ["landed"])
-    return (landed.join(sizes, ["market_id", "cohort"])
-            .withColumn("rate", safe_div("landed", "size")))
+    g = _with_pooled(cohort_landings(applicants, max_h), ["cohort", "h"], ["n"])
+    size = F.sum("n").over(Window.partitionBy("market_id", "cohort"))
+    return (g.withColumn("size", size).where(F.col("h").isNotNull())
+            .select("market_id", "cohort", "h", F.col("n").alias("landed"), "size",
+                    safe_div(F.col("n"), F.col("size")).alias("rate")))
 
 
 def curve_from_rates(rates: DataFrame, h: str, value: str) -> DataFrame:
@@ -143,12 +151,21 @@ def spliced_landing_curve(spark: SparkSession, root: str, *, as_of=None) -> Data
     return spliced_landing_frame(t.applicants, to_date(as_of))
 
 
-def worker_cohorts(deliveries: DataFrame) -> DataFrame:
-    """Per worker: week and market of the first valid delivery (smallest market on ties)."""
-    first = (deliveries.where(F.col("is_valid")).groupBy("worker_id")
-             .agg(F.min(F.struct("active_date", "market_id")).alias("f")))
-    return first.select("worker_id", week_start("f.active_date").alias("cohort"),
-                        F.col("f.market_id").alias("market_id"))
+def worker_weeks(deliveries: DataFrame) -> DataFrame:
+    """Distinct (worker_id, week) with a valid delivery, each with the worker's
+    cohort (week of the first valid delivery) and that delivery's market
+    (smallest on ties).
+
+    One aggregate of the deliveries to (worker, week) grain, then a window over
+    each worker's weeks (a few dozen rows per worker) finds the first one, so
+    the deliveries are read once for both the active weeks and the cohorts.
+    """
+    weeks = (deliveries.where(F.col("is_valid"))
+             .groupBy("worker_id", week_start("active_date").alias("week"))
+             .agg(F.min(F.struct("active_date", "market_id")).alias("first")))
+    f = F.min("first").over(Window.partitionBy("worker_id"))
+    return weeks.select("worker_id", "week", week_start(f.getField("active_date")).alias("cohort"),
+                        f.getField("market_id").alias("market_id"))
 
 
 def active_weeks(deliveries: DataFrame) -> DataFrame:
@@ -158,8 +175,7 @@ def active_weeks(deliveries: DataFrame) -> DataFrame:
 
 
 def retention_rates(deliveries: DataFrame, max_t: int = MAX_H) -> DataFrame:
-    cohorts = worker_cohorts(deliveries)
-    act = (active_weeks(deliveries).join(cohorts, "worker_id")
+    act = (worker_weeks(deliveries)
            .withColumn("t", weeks_between(F.col("cohort"), F.col("week")))
            .where(F.col("t").between(0, max_t))
            .groupBy("market_id", "cohort", "t").agg(F.count(F.lit(1)).alias("active")))
@@ -421,9 +437,9 @@ def projection_kernels(landing: DataFrame, retention: DataFrame, horizon: int =
 
 
 def default_plans(applicants: DataFrame) -> DataFrame:
-    """Plans when none are given: each market's mean weekly applicants so far."""
-    weekly = (applicants.groupBy("market_id", week_start("applied_date").alias("week"))
-              .agg(F.count(F.lit(1)).alias("n")))
+    """Plans when none are given: each market's mean weekly applicants so far
+    (from the same cohort aggregate as the landing curve)."""
+    weekly = cohort_landings(applicants).groupBy("market_id", "cohort").agg(F.sum("n").alias("n"))
     return weekly.groupBy("market_id").agg(F.avg("n").alias("applicants"))
 
 
