@@ -23,6 +23,7 @@ from onramp.operators.relational import with_total
 from onramp.operators.scalars import with_scalars
 from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
+from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
 # Acquisition channels whose spend counts as paid acquisition.
@@ -302,8 +303,10 @@ def quarterly_history_frame(t: Tables) -> DataFrame:
            .groupBy("m", week_start("check_in").alias("week"))
            .agg(F.countDistinct("worker_id").cast("double").alias("wad"),
                 (F.sum("shift_seconds") / 3600.0).alias("hours")))
-    facts = (sp.join(apps, ["m", "week"], "full").join(new, ["m", "week"], "full")
-             .join(sup, ["m", "week"], "full"))
+    # Market x week rows, written once: the week range below and the grid join
+    # both read them, so the four fact aggregates run a single time.
+    facts = materialize(sp.join(apps, ["m", "week"], "full").join(new, ["m", "week"], "full")
+                        .join(sup, ["m", "week"], "full"), "quarterly_facts")
     span = facts.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     # Dense market x week grid: each market row expands to the global week range.
     grid = (date_spine(with_scalars(facts.select("m").distinct(), span), "lo", "hi", "week")

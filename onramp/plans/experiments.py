@@ -16,6 +16,7 @@ from onramp.functions.columns import clip_upper, round_half_away, safe_div, week
 from onramp.operators.scalars import with_scalars
 from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
+from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
 PRE_WEEKS = 13
@@ -54,9 +55,10 @@ def experiment_panel_frame(t: Tables, start: dt.date | None = None,
     apps = (t.applicants.groupBy("market_id", week_start("applied_date").alias("week"))
             .agg(F.count(F.lit(1)).alias("applicants"),
                  F.sum(converted.cast("long")).alias("converted_7d")))
-    facts = (supply.join(quality, ["market_id", "week"], "full")
-             .join(spend, ["market_id", "week"], "full")
-             .join(apps, ["market_id", "week"], "full"))
+    # Market x week rows, written once: the week range and the panel both read them.
+    facts = materialize(supply.join(quality, ["market_id", "week"], "full")
+                        .join(spend, ["market_id", "week"], "full")
+                        .join(apps, ["market_id", "week"], "full"), "experiment_facts")
     # The week range is one row: the data's last week and the experiment start.
     bounds = facts.agg(F.max("week").alias("last_week"))
     if start is None:
@@ -114,7 +116,10 @@ def _arm_lift(arm_weeks: DataFrame, control_weeks: DataFrame, scope: str) -> Dat
 
 def treatment_lift_frame(shifts: DataFrame, markets: DataFrame, control: str = "control",
                          exclude=("holdout",), keep: float = 0.8) -> DataFrame:
-    mw = market_week_supply(shifts, markets).where(~F.col("arm").isin(list(exclude)))
+    # Market x week supply, written once: the arm sums, the control pay rate and
+    # the market ranking all read it.
+    mw = materialize(market_week_supply(shifts, markets).where(~F.col("arm").isin(list(exclude))),
+                     "treatment_supply")
     n_markets = (markets.where(~F.col("arm").isin(list(exclude))).groupBy("arm")
                  .agg(F.count(F.lit(1)).cast("double").alias("arm_markets")))
 

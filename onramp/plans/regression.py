@@ -43,8 +43,10 @@ RESPONSE = "z_applicants"
 
 def market_month_panel_frame(t: Tables, exclude=(), applicants_cut: float | None = None
                              ) -> DataFrame:
-    apps = (t.applicants.groupBy("market_id", month_start("applied_date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("applicants")))
+    # Market x month applicant counts, written once: the month range and the
+    # panel both read them.
+    apps = materialize(t.applicants.groupBy("market_id", month_start("applied_date").alias("month"))
+                       .agg(F.count(F.lit(1)).alias("applicants")), "panel_applicants")
     valid = t.deliveries.where(F.col("is_valid"))
     dl = (valid.groupBy("market_id", month_start("active_date").alias("month"))
           .agg(F.count(F.lit(1)).alias("deliveries"),

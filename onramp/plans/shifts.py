@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import minutes_crossed, safe_div, week_start
+from onramp.operators.joins import left_join_nullable
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
 
@@ -109,29 +110,42 @@ def time_to_first_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 def shift_outcome_funnel_frame(shifts: DataFrame, assignments: DataFrame,
                                deliveries: DataFrame, stores: DataFrame) -> DataFrame:
-    # Distinct offer rows; hashing on shift_id first lets the distinct and the
-    # per-shift aggregate share one shuffle.
-    offers = assignments.repartition("shift_id").dropDuplicates()
-    per_offer = (offers.groupBy("shift_id")
+    # Completed deliveries with their store, keyed for the offers' lookup.
+    done = (deliveries.where(F.col("delivered_at").isNotNull() & F.col("is_valid"))
+            .select(F.col("delivery_id").alias("done_key"), "store_id", "subtotal_cents")
+            .join(stores.select("store_id", "name", "is_test"), "store_id", "left")
+            .select("done_key", F.struct(F.col("done_key").alias("id"), "subtotal_cents",
+                                         "name", "is_test").alias("done")))
+    # Each offer looks up its delivery only if accepted; unaccepted offers and
+    # offers without a delivery id have a NULL key, spread over many tasks.
+    keyed = assignments.withColumn(
+        "done_key", F.when(F.col("accepted_at").isNotNull(), F.col("delivery_id")))
+    joined = left_join_nullable(keyed, done, "done_key", "shift_id")
+    # Distinct offer rows (a delivery id matches at most one completed
+    # delivery, so the looked-up columns follow the offer); hashing on shift_id
+    # first lets the distinct and the per-shift aggregate share one shuffle.
+    offers = joined.repartition("shift_id").dropDuplicates(assignments.columns)
+    # One pass per shift: counts, reasons and the set of distinct completed
+    # deliveries (a handful per shift), from which count, value and stores follow.
+    per_shift = (offers.groupBy("shift_id")
                  .agg(F.count(F.lit(1)).alias("offers"),
                       F.count("accepted_at").alias("accepted"),
                       F.array_sort(F.collect_set(
                           F.when(F.col("unassigned_at").isNotNull(),
-                                 F.lower(F.trim(F.col("reason")))))).alias("reasons")))
-    taken = (offers.where(F.col("accepted_at").isNotNull() & F.col("delivery_id").isNotNull())
-             .select("shift_id", "delivery_id").distinct())
-    done = deliveries.where(F.col("delivered_at").isNotNull() & F.col("is_valid")).select(
-        "delivery_id", "store_id", "subtotal_cents")
-    named = stores.select("store_id", "name", "is_test")
-    completed = (taken.join(done, "delivery_id").join(named, "store_id", "left")
-                 .groupBy("shift_id")
-                 .agg(F.count(F.lit(1)).alias("completed"),
-                      (F.sum("subtotal_cents") / 100.0).alias("order_value"),
-                      F.array_sort(F.collect_set(
-                          F.when(~F.coalesce(F.col("is_test"), F.lit(False)), F.col("name"))))
-                      .alias("stores")))
+                                 F.lower(F.trim(F.col("reason")))))).alias("reasons"),
+                      F.collect_set("done").alias("done")))
+    shown = F.filter("done", lambda d: ~F.coalesce(d.getField("is_test"), F.lit(False))
+                     & d.getField("name").isNotNull())
+    per_shift = per_shift.select(
+        "shift_id", "offers", "accepted", "reasons",
+        F.size("done").alias("completed"),
+        (F.aggregate("done", F.lit(0).cast("long"),
+                     lambda acc, d: acc + d.getField("subtotal_cents"))
+         / 100.0).alias("order_value"),
+        F.array_sort(F.array_distinct(F.transform(shown, lambda d: d.getField("name"))))
+        .alias("stores"))
     s = (shifts.select("shift_id", "worker_id", "pay_cents", "shift_seconds")
-         .join(per_offer, "shift_id", "left").join(completed, "shift_id", "left"))
+         .join(per_shift, "shift_id", "left"))
     empty = F.array().cast("array<string>")
     s = s.withColumns({
         "offers": F.coalesce("offers", F.lit(0)).cast("long"),
