@@ -3,7 +3,8 @@
 Step 0 builds the milestone table from the event logs; step 1 reads that
 published table and writes the weekly funnel; step 2 reads the weekly funnel
 and writes the variance report; step 3 (the identity-verification sub-step
-timeline) depends on no other step.  Each step's table is written to a fresh
+timeline) reads the milestone table for its gate and the verification log,
+and does not wait for steps 1 and 2.  Each step's table is written to a fresh
 version folder and published atomically (``onramp.sources.sinks``), so a
 reader never sees a partial table and a rerun - also after a stop part-way -
 simply publishes complete new versions.  A failing step is retried; steps
@@ -68,12 +69,15 @@ def daily_steps(spark: SparkSession, root: str, out: str, as_of=None, tz: str =
         return variance.report_frame(variance.Report(rows, as_of))
 
     def substeps() -> DataFrame:
-        return funnel.verification_substep_frame(t, tz, templates)
+        # The gate (a backfilled idv_rendered) comes from the milestone table
+        # step 0 published, so the event logs are not aggregated a second time.
+        m = read_current(spark, f"{out}/milestones").drop("last_updated_at")
+        return funnel.substep_timeline_frame(m, t.verification_events, tz, templates)
 
     return [Step(0, "milestones", (), milestones),
             Step(1, "weekly_funnel", (0,), weekly),
             Step(2, "variance_report", (1,), report),
-            Step(3, "substep_timeline", (), substeps)]
+            Step(3, "substep_timeline", (0,), substeps)]
 
 
 def run_steps(spark: SparkSession, steps: list[Step], out: str, retries: int = RETRIES,

@@ -42,3 +42,11 @@ def test_failed_step_is_retried_then_dependents_are_skipped(spark, scratch):
     assert rows == {"first": ("failed", None), "second": ("skipped", None),
                     "third": ("succeeded", 1)}
     assert published(spark, f"{scratch}/job/first") == []
+
+
+def test_substep_table_of_the_daily_run_equals_the_query(spark, small, scratch):
+    out = f"{scratch}/funnel"
+    etl.run_daily_funnel(spark, small, out)
+    got = read_current(spark, f"{out}/substep_timeline").drop("last_updated_at")
+    want = funnel.verification_substep_frame(Tables(spark, small))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
