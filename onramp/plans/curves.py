@@ -317,9 +317,27 @@ def invert(kind: Column, a: Column, b: Column, c: Column, s: Column, y: Column,
     return F.when((x > 0) & finite(x), x)
 
 
-def invert_frame(models: DataFrame, targets: DataFrame) -> DataFrame:
+def quadratic_roots(a: Column, b: Column, c: Column, y: Column) -> Column:
+    """Both real roots of ``a + b x + c x² = y`` as an array (empty when there is
+    none; one element when c is 0)."""
+    disc = b * b - 4.0 * c * (a - y)
+    sq = F.sqrt(F.when(disc >= 0, disc))
+    two = F.array(safe_div(-b + sq, 2.0 * c), safe_div(-b - sq, 2.0 * c))
+    lin = F.array(F.when(b != 0, (y - a) / F.when(b != 0, b)))
+    return F.array_compact(F.when(c == 0, lin).when(disc >= 0, F.array_distinct(two))
+                           .otherwise(F.array().cast("array<double>")))
+
+
+def invert_frame(models: DataFrame, targets: DataFrame, roots: str = "largest") -> DataFrame:
+    """x giving each target y on its market's model.  With ``roots="both"`` a
+    quadratic model yields one row per real root (positive or not) instead of
+    its largest positive root."""
     j = targets.join(models, "market_id", "left")
     x = invert(F.col("kind"), F.col("a"), F.col("b"), F.col("c"), F.col("s"), F.col("y"))
+    if roots == "both":
+        quad = F.col("kind") == "quadratic"
+        rs = quadratic_roots(F.col("a"), F.col("b"), F.col("c"), F.col("y"))
+        x = F.explode_outer(F.when(quad, rs).otherwise(F.array(x)))
     return j.select("market_id", "y", x.alias("x"))
 
 

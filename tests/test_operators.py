@@ -388,3 +388,15 @@ def test_verification_gate_funnel_counts_and_medians(spark, small):
             assert g.median_minutes_to_completed == pytest.approx(statistics.median(waits))
         else:
             assert g.median_minutes_to_completed is None
+
+
+def test_quadratic_inversion_can_return_both_roots(spark):
+    # y = 1 - 4x + x²: y = -2 at x = 1 and x = 3.
+    models = spark.createDataFrame([(1, "quadratic", 1.0, -4.0, 1.0, None)],
+                                   "market_id int, kind string, a double, b double, c double, s double")
+    targets = spark.createDataFrame([(1, -2.0), (1, -9.0)], "market_id int, y double")
+    both = sorted((r.y, r.x) for r in curves.invert_frame(models, targets, roots="both").collect()
+                  if r.x is not None)
+    assert both == [(-2.0, pytest.approx(1.0)), (-2.0, pytest.approx(3.0))]
+    largest = {r.y: r.x for r in curves.invert_frame(models, targets).collect()}
+    assert largest[-2.0] == pytest.approx(3.0) and largest[-9.0] is None
