@@ -13,10 +13,12 @@ h AS (
   FROM shifts s JOIN e ON s.worker_id = e.worker_id
   GROUP BY 1, 2
 ),
+grid AS (
+  SELECT worker_id, CAST(unnest(range(0, 53)) AS INTEGER) AS w FROM e
+),
 g AS (
-  SELECT e.worker_id, w.w, coalesce(h.hours, 0.0) AS hours
-  FROM e CROSS JOIN (SELECT CAST(unnest(range(0, 53)) AS INTEGER) AS w) w
-  LEFT JOIN h ON h.worker_id = e.worker_id AND h.w = w.w
+  SELECT grid.worker_id, grid.w, coalesce(h.hours, 0.0) AS hours
+  FROM grid LEFT JOIN h ON h.worker_id = grid.worker_id AND h.w = grid.w
 ),
 c AS (
   SELECT *, sum(hours) OVER (PARTITION BY worker_id ORDER BY w) AS cum,

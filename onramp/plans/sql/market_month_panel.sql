@@ -14,21 +14,23 @@ sp AS (
          CAST(sum(amount) AS DOUBLE) AS spend
   FROM spend GROUP BY ALL
 ),
-months AS (
-  SELECT CAST(unnest(generate_series(CAST(min(month) AS TIMESTAMP), CAST(max(month) AS TIMESTAMP),
+grid AS (
+  SELECT market_id, age18plus,
+         CAST(unnest(generate_series(CAST((SELECT min(month) FROM apps) AS TIMESTAMP),
+                                     CAST((SELECT max(month) FROM apps) AS TIMESTAMP),
                                      INTERVAL 1 MONTH)) AS DATE) AS month
-  FROM apps
+  FROM markets
 ),
 p AS (
-  SELECT m.market_id, mo.month,
+  SELECT g.market_id, g.month,
          CAST(coalesce(a.applicants, 0) AS BIGINT) AS applicants,
          CAST(coalesce(d.deliveries, 0) AS BIGINT) AS deliveries,
          CAST(coalesce(d.active_workers, 0) AS BIGINT) AS active_workers,
-         coalesce(s.spend, 0.0) AS spend, m.age18plus AS population
-  FROM markets m CROSS JOIN months mo
-  LEFT JOIN apps a ON a.market_id = m.market_id AND a.month = mo.month
-  LEFT JOIN dl d ON d.market_id = m.market_id AND d.month = mo.month
-  LEFT JOIN sp s ON s.market_id = m.market_id AND s.month = mo.month
+         coalesce(s.spend, 0.0) AS spend, g.age18plus AS population
+  FROM grid g
+  LEFT JOIN apps a ON a.market_id = g.market_id AND a.month = g.month
+  LEFT JOIN dl d ON d.market_id = g.market_id AND d.month = g.month
+  LEFT JOIN sp s ON s.market_id = g.market_id AND s.month = g.month
 )
 SELECT market_id, month, applicants, deliveries, active_workers, spend, population,
        CASE WHEN lag(applicants, 12) OVER w <> 0
