@@ -109,9 +109,15 @@ def step_summary(step_events: DataFrame) -> DataFrame:
     return step_events.where(F.col("link").isNotNull()).groupBy("link").agg(*aggs)
 
 
+def substep_column(event_type: str) -> str:
+    """Column name of a verification event type ('inquiry.created' -> 'inquiry_created')."""
+    return event_type.replace(".", "_")
+
+
 def status_history_frame(verification_events: DataFrame, templates=None,
-                         excluded=EXCLUDED_TEMPLATES) -> DataFrame:
-    """First and last verification status per link, first approval and decline."""
+                         excluded=EXCLUDED_TEMPLATES, firsts=()) -> DataFrame:
+    """First and last verification status per link, first approval and decline,
+    and (for each event type in ``firsts``) its first time, all in one aggregate."""
     status = F.col("status")
     pair = F.struct(F.col("event_at").alias("t"), status.alias("v"))
     agg = (verification_events
@@ -119,13 +125,16 @@ def status_history_frame(verification_events: DataFrame, templates=None,
            .groupBy("link")
            .agg(F.min(pair).alias("f"), F.max(pair).alias("l"),
                 first_time("event_at", status == "approved").alias("first_approved_at"),
-                first_time("event_at", status == "declined").alias("first_declined_at")))
+                first_time("event_at", status == "declined").alias("first_declined_at"),
+                *[first_time("event_at", F.col("event_type") == e).alias(substep_column(e))
+                  for e in firsts]))
     return agg.select(
         "link",
         F.col("f.v").alias("first_status"), F.col("f.t").alias("first_at"),
         F.col("l.v").alias("last_status"), F.col("l.t").alias("last_at"),
         "first_approved_at", "first_declined_at",
-        F.when(F.col("l.v") == "approved", F.col("l.t")).alias("approved_at"))
+        F.when(F.col("l.v") == "approved", F.col("l.t")).alias("approved_at"),
+        *[substep_column(e) for e in firsts])
 
 
 def device_resolution_frame(step_events: DataFrame) -> DataFrame:
@@ -148,15 +157,18 @@ def first_check_ins(shifts: DataFrame) -> DataFrame:
 def raw_milestones_frame(applicants: DataFrame, step_events: DataFrame,
                          verification_events: DataFrame, shifts: DataFrame,
                          tz: str = LOCAL_TZ, templates=None,
-                         excluded=EXCLUDED_TEMPLATES) -> DataFrame:
+                         excluded=EXCLUDED_TEMPLATES, substeps: bool = False) -> DataFrame:
     """One row per applicant with raw (not backfilled) local milestone times.
 
     Also carries device_type, app_version and the waitlist flags, which come
-    out of the same single aggregate over ``step_events``.
+    out of the same single aggregate over ``step_events``; with ``substeps``
+    also the first local time of each verification sub-event, taken in the
+    same aggregate over ``verification_events`` as the approval.
     """
+    firsts = VERIFICATION_EVENT_TYPES if substeps else ()
     steps = step_summary(step_events)
-    status = status_history_frame(verification_events, templates, excluded).select(
-        "link", "approved_at")
+    status = status_history_frame(verification_events, templates, excluded, firsts).select(
+        "link", "approved_at", *[substep_column(e) for e in firsts])
     base = applicants.select("applicant_id", "worker_id", "link", "applied_date",
                              "first_job_date", "phone", "market_id")
     j = base.join(steps, "link", "left").join(status, "link", "left")
@@ -183,6 +195,7 @@ def raw_milestones_frame(applicants: DataFrame, step_events: DataFrame,
     cols.append(F.col("first_job_date").cast("timestamp_ntz").alias("first_job"))
     for flag in ("waitlist_after_vehicle", "waitlist_before_bgc", "waitlist_other"):
         cols.append(F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    cols += [to_local(F.col(substep_column(e)), tz).alias(substep_column(e)) for e in firsts]
     return j.select(*cols)
 
 
@@ -196,10 +209,11 @@ def backfill_next(df: DataFrame, order: list[str]) -> DataFrame:
 
 
 def milestones_frame(t: Tables, tz: str = LOCAL_TZ, templates=None,
-                     excluded=EXCLUDED_TEMPLATES) -> DataFrame:
-    """Backfilled milestones plus device, waitlist, phone and market columns."""
+                     excluded=EXCLUDED_TEMPLATES, substeps: bool = False) -> DataFrame:
+    """Backfilled milestones plus device, waitlist, phone and market columns
+    (and the verification sub-event times with ``substeps``)."""
     raw = raw_milestones_frame(t.applicants, t.step_events, t.verification_events, t.shifts,
-                               tz, templates, excluded)
+                               tz, templates, excluded, substeps)
     return backfill_next(raw, MILESTONES + ["first_job"])
 
 
@@ -617,8 +631,11 @@ def substep_timeline_frame(milestones: DataFrame, verification_events: DataFrame
 
 
 def verification_substep_frame(t: Tables, tz: str = LOCAL_TZ, templates=None) -> DataFrame:
-    return substep_timeline_frame(milestones_frame(t, tz, templates), t.verification_events,
-                                  tz, templates)
+    """The sub-step timeline from the tables: the verification log is aggregated
+    once, for the approval milestone and the sub-event times together."""
+    m = milestones_frame(t, tz, templates, substeps=True)
+    return m.where(F.col("idv_rendered").isNotNull()).select(
+        "applicant_id", "idv_rendered", *[substep_column(e) for e in VERIFICATION_EVENT_TYPES])
 
 
 def verification_substep_timeline(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
