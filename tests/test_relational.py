@@ -113,3 +113,17 @@ def test_registered_tables_answer_parameterised_sql(spark, small):
                   args={"since": dt.date(2024, 1, 1)}).first()[0]
     assert n == spark.table("applicants").where(F.col("applied_date") >= dt.date(2024, 1, 1)).count()
     assert dict(spark.table("applicants").dtypes)["applied_at"] == "timestamp_ntz"
+
+
+def test_with_scalars_attaches_one_row_and_refuses_more(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    from onramp.operators.scalars import with_scalars
+    df = spark.createDataFrame([(1,), (2,)], "id int")
+    one = df.agg(F.max("id").alias("top"), F.min("id").alias("low"))
+    assert [(r.id, r.top, r.low) for r in with_scalars(df, one).orderBy("id").collect()] == [
+        (1, 2, 1), (2, 2, 1)]
+    empty = one.where(F.lit(False))
+    assert {r.top for r in with_scalars(df, empty).collect()} == {None}
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        with_scalars(df, df.withColumnRenamed("id", "x")).collect()
