@@ -109,8 +109,15 @@ def standardized_panel(spark: SparkSession, root: str, *, log: bool = True) -> D
 
 def _gram(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray]:
     """(n, M) with M[i, j] = sum(cols[i] * cols[j]) in one aggregate."""
+    n, m, _ = _gram_row(df, cols)
+    return n, m
+
+
+def _gram_row(df: DataFrame, cols: list[str], extra=()) -> tuple[int, np.ndarray, object]:
+    """:func:`_gram` plus the aggregate row, which also holds the ``extra``
+    aggregates computed in the same pass."""
     k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"), *extra]
     for i in range(k):
         for j in range(i, k):
             aggs.append(F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"g_{i}_{j}"))
@@ -119,7 +126,7 @@ def _gram(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray]:
     for i in range(k):
         for j in range(i, k):
             m[i, j] = m[j, i] = row[f"g_{i}_{j}"] or 0.0
-    return int(row["n"]), m
+    return int(row["n"]), m, row
 
 
 def _dot(coefs, cols: list[str]) -> Column:
@@ -256,14 +263,15 @@ def fit_fixed_effects(z: DataFrame, time_effects=("month", "year"), terms=TERMS
     # below re-read a few thousand rows, not the facts behind them.
     demeaned = rows.withColumns({f"d_{c}": F.col(c) - F.avg(c).over(per_market) for c in cols})
     dcols = [f"d_{c}" for c in terms + dummies]
-    n, m = _gram(demeaned, [f"d_{RESPONSE}"] + dcols)
+    n, m, row = _gram_row(demeaned, [f"d_{RESPONSE}"] + dcols,
+                          [F.countDistinct("market_id").alias("markets")])
     xtx = m[1:, 1:]
     xty = m[1:, 0]
     # Dummies fully absorbed by the market effects have zero columns; a
     # pseudo-inverse gives them zero weight, as dropping them would.
     xtx_inv = np.linalg.pinv(xtx)
     beta = xtx_inv @ xty
-    markets = demeaned.select("market_id").distinct().count()
+    markets = int(row["markets"])
     return FixedEffectsFit(demeaned, terms, dummies, beta, xtx_inv, n, markets)
 
 
