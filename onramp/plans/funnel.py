@@ -317,18 +317,23 @@ DEACTIVATED = ["deactivated_email", "deactivated_phone", "deactivated_licence",
 SHARED = ["shared_email_count", "shared_phone_count", "shared_licence_count", "shared_id_count"]
 
 
-def risk_flags_frame(applicants: DataFrame, linkage: DataFrame, threshold: int = 3) -> DataFrame:
-    j = applicants.select("applicant_id").join(linkage, "applicant_id", "left")
+def risk_labels(threshold: int = 3) -> tuple[Column, Column]:
+    """(basic, strict) good/bad labels over linkage columns joined to a row;
+    no linkage row (all NULL) is good."""
     basic = F.lit(False)
     for c in DEACTIVATED:
         basic = basic | F.coalesce(F.col(c) == 1, F.lit(False))
     strict = basic
     for c in SHARED:
         strict = strict | F.coalesce(F.col(c) >= threshold, F.lit(False))
-    return j.select(
-        "applicant_id", "continent",
-        F.when(basic, "bad").otherwise("good").alias("basic_risk"),
-        F.when(strict, "bad").otherwise("good").alias("strict_risk"))
+    return (F.when(basic, "bad").otherwise("good"), F.when(strict, "bad").otherwise("good"))
+
+
+def risk_flags_frame(applicants: DataFrame, linkage: DataFrame, threshold: int = 3) -> DataFrame:
+    j = applicants.select("applicant_id").join(linkage, "applicant_id", "left")
+    basic, strict = risk_labels(threshold)
+    return j.select("applicant_id", "continent", basic.alias("basic_risk"),
+                    strict.alias("strict_risk"))
 
 
 def applicant_risk_flags(spark: SparkSession, root: str, *, threshold: int = 3) -> DataFrame:
@@ -457,9 +462,10 @@ def applicant_profile_frame(t: Tables, tz: str = LOCAL_TZ, templates=None,
     phones = (t.applicants.where(F.col("phone").isNotNull()).groupBy("phone")
               .agg(F.min("applied_date").alias("first_applied_date")))
     m = left_join_nullable(m, phones, "phone", "applicant_id")
-    risk = risk_flags_frame(t.applicants, t.linkage, risk_threshold).select(
-        "applicant_id", "basic_risk")
-    m = m.join(risk, "applicant_id", "left")
+    # Linkage joins the milestone rows directly (it holds at most one row per
+    # applicant), so the applicants are not read again for the risk label.
+    m = (m.join(t.linkage.select("applicant_id", *DEACTIVATED), "applicant_id", "left")
+         .withColumn("basic_risk", risk_labels(risk_threshold)[0]).drop(*DEACTIVATED))
     return m.withColumns({
         "is_duplicate": F.coalesce(F.col("applied_date") > F.col("first_applied_date"),
                                    F.lit(False)),
