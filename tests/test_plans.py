@@ -42,3 +42,14 @@ def test_milestones_scan_each_event_log_once(spark, small):
     plan = _plan(funnel.applicant_milestones_frame(Tables(spark, small)))
     for table in ("step_events", "verification_events"):
         assert len(re.findall(rf"/{table}\.parquet", plan)) == 1, table
+
+
+def test_date_windows_reach_the_parquet_scan(spark, small):
+    import datetime as dt
+
+    from onramp.plans import shifts as shift_plans
+    t = Tables(spark, small)
+    intake = _plan(funnel.daily_intake_frame(t.applicants, dt.date(2024, 3, 4), dt.date(2024, 3, 10)))
+    assert re.search(r"PushedFilters: \[[^\]]*applied_at", intake)
+    recent = _plan(shift_plans.segment_summary_frame(t.shifts, t.assignments, dt.date(2024, 6, 3)))
+    assert re.search(r"PushedFilters: \[[^\]]*check_in", recent)
