@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -115,6 +115,11 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * powers(_BASE_INVERSE, len(prefix))[starts])
 
 
+def gram_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """:func:`span_hashes` of the ``size`` bytes from every position on."""
+    return mix((prefix[size:] - prefix[:-size]) * powers(_BASE_INVERSE, len(prefix) - size))
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return span_hashes(prefix_hashes(data), starts, ends)
 

@@ -47,7 +47,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),) * 2
     prefix = text_np.prefix_hashes(data)
     at = np.arange(len(data) - GRAM + 1)
-    value = text_np.span_hashes(prefix, at, at + GRAM)
+    value = text_np.gram_hashes(prefix, GRAM)
     low, where, width = value, at.astype(np.int32), 1
     while width < span:
         step = min(width, span - width)
@@ -260,12 +260,15 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             .where("mark.mask <> 0").groupBy("key").agg(F.collect_list("mark").alias("marks")))
 
 
-def covered(size: int, marks: list[dict], length: int = LENGTH) -> np.ndarray:
-    """Which of a text's bytes the marked windows cover."""
-    change = np.zeros(size + 1, np.int64)
-    for mark in marks:
-        windows = mark["windows"]
-        at = np.array([mark["start"] + j for j in range(windows) if mark["mask"] >> (windows - 1 - j) & 1])
+def covered(offsets: np.ndarray, marks: pa.Array, length: int = LENGTH) -> np.ndarray:
+    """Which bytes of the texts that lie at ``offsets`` their marked windows cover."""
+    counts = np.nan_to_num(marks.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    mark = marks.flatten()
+    start, windows, mask = (mark.field(name).to_numpy().astype(np.int64) for name in ("start", "windows", "mask"))
+    start = start + np.repeat(offsets[:-1], counts)
+    change = np.zeros(offsets[-1] + 1, np.int32)
+    for back in range(int(windows.max()) if len(windows) else 0):  # from each run's last window to its first
+        at = start[(mask >> back) & 1 == 1] + windows[(mask >> back) & 1 == 1] - 1 - back
         np.add.at(change, at, 1)
         np.add.at(change, at + length, -1)
     return np.cumsum(change[:-1]) > 0
@@ -288,16 +291,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
 
     @F.arrow_udf("struct<text: string, n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, spots in zip(texts, found):
-            raw = (value.as_py() or "").encode()
-            gone = covered(len(raw), spots.as_py() or [], length)
-            left = raw if not gone.any() else np.frombuffer(raw, np.uint8)[~gone].tobytes()
-            out.append({"text": left.decode(errors="ignore") if value.is_valid else None, "n_bytes": len(raw),
-                        "n_removed": int(gone.sum()), "n_spans": int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
-                        "kept_sha256": hashlib.sha256(left).hexdigest()})
-        return pa.array(out, pa.struct([("text", pa.string()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
-                                        ("n_spans", pa.int64()), ("kept_sha256", pa.string())]))
+        data, offsets = text_np.text_buffer(texts)
+        kept, digest, removed, spans = [], [], [], []
+        for lo, hi, part, cuts in text_np.slices(data, offsets):
+            gone = covered(cuts, found.slice(lo, hi - lo), length)
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            inner = cuts[1:-1][cuts[1:-1] < len(part)]
+            begins[inner] = gone[inner]
+            for total, flags in ((removed, gone), (spans, begins)):
+                total.append(np.diff(np.concatenate([[0], np.cumsum(flags)])[cuts]))
+            left, ends = part[~gone].tobytes(), cuts - np.concatenate([[0], np.cumsum(gone)])[cuts]
+            for a, b in zip(ends[:-1], ends[1:]):
+                kept.append(left[a:b].decode(errors="ignore"))
+                digest.append(hashlib.sha256(left[a:b]).hexdigest())
+        join = lambda parts: pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
+        return pa.StructArray.from_arrays(
+            [pa.array(kept, pa.string(), mask=~texts.is_valid().to_numpy(zero_copy_only=False)),
+             pa.array(np.diff(offsets)), join(removed), join(spans), pa.array(digest, pa.string())],
+            ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     touched = possible_ids(marks, "key")
     names = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
