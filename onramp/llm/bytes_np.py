@@ -115,6 +115,11 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * powers(_BASE_INVERSE, len(prefix))[starts])
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """Factors that make differences of :func:`prefix_hashes` comparable between positions."""
+    return powers(_BASE_INVERSE, n)
+
+
 def gram_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
     """:func:`span_hashes` of the ``size`` bytes from every position on."""
     return mix((prefix[size:] - prefix[:-size]) * powers(_BASE_INVERSE, len(prefix) - size))

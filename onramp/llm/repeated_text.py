@@ -93,12 +93,13 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
             .agg(F.sum("texts").alias("texts")).where("texts > 1").select("anchor"))
 
 
-def _extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+def _extension(prefix: np.ndarray, inverse: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
     """Common bytes, up to ``length``, of the suffixes at ``a`` and ``b``."""
     low, step = np.zeros(len(a), np.int64), 1 << (length.bit_length() - 1)
+    before_a, before_b, scale_a, scale_b = prefix[a], prefix[b], inverse[a], inverse[b]
     while step:
         more = np.minimum(low + step, length)
-        same = text_np.span_hashes(prefix, a, a + more) == text_np.span_hashes(prefix, b, b + more)
+        same = (prefix[a + more] - before_a) * scale_a == (prefix[b + more] - before_b) * scale_b
         low = np.where(same, more, low)
         step >>= 1
     return low
@@ -110,7 +111,7 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, lengt
     A stable merge sort over all groups at once: in every round each suffix
     finds its place in the sibling run by binary search.
     """
-    prefix = text_np.prefix_hashes(data)
+    prefix, inverse = text_np.prefix_hashes(data), text_np.inverse_powers(len(data))
     n = len(starts)
     begin = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:n])
     sizes = np.diff(np.append(begin, n))
@@ -127,7 +128,7 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, lengt
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
             a, b = starts[order[open_]], starts[order[middle]]
-            same = _extension(prefix, a, b, length)
+            same = _extension(prefix, inverse, a, b, length)
             differ = same < length
             step = np.where(differ, same, 0)
             # Equal suffixes keep their order: those of the left run come first.
@@ -149,9 +150,8 @@ def earliest_windows(data: np.ndarray, starts: np.ndarray, group: np.ndarray, do
     new = np.ones(len(order), dtype=bool)
     new[1:] = of[1:] != of[:-1]
     for lo in range(1, len(order), 1 << 16):  # the bytes themselves decide, not their hashes
-        hi = min(lo + (1 << 16), len(order))
-        reach = np.arange(length)
-        new[lo:hi] |= (data[at[lo:hi, None] + reach] != data[at[lo - 1:hi - 1, None] + reach]).any(axis=1)
+        text = np.lib.stride_tricks.sliding_window_view(data, length)[at[lo - 1:lo + (1 << 16)]]
+        new[lo:lo + (1 << 16)] |= (text[1:] != text[:-1]).any(axis=1)
     out = np.empty(len(order), np.int64)
     if len(order):
         first = np.flatnonzero(new)
