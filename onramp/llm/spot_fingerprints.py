@@ -118,18 +118,22 @@ def edit_survival(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     document by the smallest text.  A row without an id has no next document.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Both joins read the same rows by id, so Spark moves the texts once.
+    named = rows.where("id is not null")
     third = lambda n: F.floor(n / 3).cast("int")
-    ids = rows.where("id is not null").groupBy("id").agg(F.max(F.length("text")).alias("chars"))
+    ids = named.groupBy("id").agg(F.max(F.length("text")).alias("chars"))
     wanted = materialize(following(ids), "next-documents").select(
         F.col("next_id").alias("id"), F.col("id").alias("for_id"), third(F.col("chars")).alias("chars"))
-    heads = (rows.join(wanted.hint("merge"), "id")
+    heads = (named.join(wanted.hint("merge"), "id")
              .select("for_id", F.struct(F.substring("text", F.lit(1), F.col("chars")).alias("head"),
                                         sketch(F.col("text")).alias("sketch")).alias("next"))
              .groupBy("for_id").agg(F.min("next").alias("next")))
     taken = third(F.length("text"))
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - taken),
                       F.coalesce(F.substring(F.col("next.head"), F.lit(1), taken), F.lit("")))
-    return (rows.join(heads.hint("merge"), F.col("id") == F.col("for_id"), "left")
+    nameless = rows.where("id is null").select("id", "text", F.lit(None).cast(heads.schema["next"].dataType).alias("next"))
+    paired = named.join(heads.hint("merge"), F.col("id") == F.col("for_id")).select("id", "text", "next")
+    return (paired.unionByName(nameless)
             .select("id", F.length("text").cast("long").alias("n_chars"), sketch(F.col("text")).alias("own"),
                     edited.alias("edited"), F.col("next.sketch").alias("next"))
             .select("id", "n_chars", F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"), "own",
