@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPREAD_BUCKETS = 64
 
-
-def left_join_nullable(left: DataFrame, right: DataFrame, key: str, spread_by: str,
-                       buckets: int = SPREAD_BUCKETS) -> DataFrame:
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` where many left keys may be NULL.
 
     A plain shuffle join hashes every NULL key to the same partition, so a
     column that is NULL for a third of the rows (applicants without a worker
     id, applicants without a phone) lands in one task.  Here the join key is
-    ``(key, salt)``: NULL-key rows get a salt derived from ``spread_by`` and
-    spread over ``buckets`` partitions, matched rows use salt 0 on both sides.
+    ``(key, salt)``: NULL-key rows get the hash of ``spread_by`` as salt and
+    spread over all partitions, other rows use salt 0 on both sides.
     NULL keys never match, so the result is exactly the plain left join.
     """
     salt = "__salt"
     l = left.withColumn(
         salt,
-        F.when(F.col(key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)) + 1)
-         .otherwise(F.lit(0)).cast("int"))
-    r = right.withColumn(salt, F.lit(0))
+        F.when(F.col(key).isNull(), F.xxhash64(F.col(spread_by))).otherwise(F.lit(0).cast("long")))
+    r = right.withColumn(salt, F.lit(0).cast("long"))
     return l.join(r, [key, salt], "left").drop(salt)

@@ -81,6 +81,27 @@ def acquisition_cost_weekly(spark: SparkSession, root: str, *,
     return acquisition_cost_frame(t.spend, t.applicants, factor)
 
 
+def channel_cpa_frame(spend: DataFrame, applicants: DataFrame) -> DataFrame:
+    channel = F.lower(F.regexp_replace("channel", r"^\s+|\s+$", "")).alias("channel")
+    keys = ["week", "market_id", "channel"]
+    s = (spend.groupBy(week_start("spend_date").alias("week"), "market_id", channel)
+         .agg(F.sum("amount").alias("spend")))
+    a = (applicants.groupBy(week_start("applied_date").alias("week"), "market_id", channel)
+         .agg(F.count_distinct("applicant_id").alias("applicants")))
+    return (s.join(a, keys, "full")
+            .select("week", F.col("market_id").cast("int"), "channel",
+                    F.coalesce("spend", F.lit(0)).cast("decimal(28,2)").alias("spend"),
+                    F.coalesce("applicants", F.lit(0)).alias("applicants"))
+            .withColumn("cpa", safe_div(F.col("spend").cast("double"), "applicants")))
+
+
+def channel_cpa(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly spend, applicants and cost per applicant of each acquisition channel
+    in each market; spend that belongs to no market stays under market 0."""
+    t = Tables(spark, root)
+    return channel_cpa_frame(t.spend, t.applicants)
+
+
 # ---------------------------------------------------------------------------
 # landing and retention curves
 
@@ -516,10 +537,11 @@ def market_blend(spark: SparkSession, root: str, *, cap: float = 120.0) -> DataF
 
 
 def blend_calibration_frame(rollup: DataFrame, actual_weekly_applicants: DataFrame,
-                            cap: float = 120.0, factors: DataFrame | None = None) -> DataFrame:
+                            cap: float | None = None, factors: DataFrame | None = None) -> DataFrame:
     """Blend markets, rescale spend to the pooled forecast, calibrate outcomes.
 
-    1. Spend-weighted means of spend and outcomes per scenario over kept markets.
+    1. Spend-weighted means of spend and outcomes per scenario over the markets
+       without a negative marginal cost per new worker or, given ``cap``, one above it.
     2. ``spend_scaled`` = spend x pooled (market 0) applicants / blended applicants.
     3. Outcomes are multiplied by factors: per scenario if ``factors`` is given
        (scenario, applicants_factor, new_workers_factor, wad_factor, hours_factor),
@@ -528,8 +550,10 @@ def blend_calibration_frame(rollup: DataFrame, actual_weekly_applicants: DataFra
     4. Marginal costs are recomputed between consecutive scenarios.
     """
     marginal = marginal_cost_frame(rollup)
-    bad = (marginal.where((F.col("m_new_workers") < 0) | (F.col("m_new_workers") > cap))
-           .select("market_id").distinct())
+    dropped = F.col("m_new_workers") < 0
+    if cap is not None:
+        dropped = dropped | (F.col("m_new_workers") > cap)
+    bad = marginal.where(dropped).select("market_id").distinct()
     kept = rollup.where(F.col("market_id") != ALL_MARKETS).join(bad, "market_id", "left_anti")
     w = F.col("spend")
     blend = (kept.groupBy("scenario")
@@ -575,7 +599,7 @@ def recent_weekly_applicants(applicants: DataFrame, weeks: int = 4) -> DataFrame
             .agg(F.avg("n").alias("actual")))
 
 
-def blend_calibration(spark: SparkSession, root: str, *, cap: float = 120.0,
+def blend_calibration(spark: SparkSession, root: str, *, cap: float | None = None,
                       factors: DataFrame | None = None) -> DataFrame:
     """Blended scenario curve rescaled to pooled forecast volumes and calibrated
     to actual applicant volumes, with marginal costs recomputed."""

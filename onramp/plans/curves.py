@@ -429,13 +429,13 @@ def binned_trim(spark: SparkSession, root: str, *, keep: float = 0.9) -> DataFra
 # the whole cost-curve job
 
 
-def global_cost_curve_frame(t: Tables, points: int = 50, factor: float = cohorts.INCREMENTALITY,
+def global_cost_curve_frame(t: Tables, points: int = 50,
                             horizon: int = cohorts.MAX_H) -> DataFrame:
     """Spend grid -> CPA -> applicants -> projected outcomes -> marginal costs.
 
     Per market: the best CPA curve is evaluated on ``points`` spend levels over
-    the observed range; applicants = spend / CPA, incremental applicants =
-    applicants x ``factor``; new workers, active worker-weeks and hours come
+    the observed range; spend / CPA gives incremental applicants, as the fitted CPA
+    is already per incremental applicant; new workers, active worker-weeks and hours come
     from the landing x retention convolution; marginal costs are differences
     between consecutive spend levels, converted to cost per worker-week and
     per hour at 26 and 52 weeks.
@@ -444,9 +444,8 @@ def global_cost_curve_frame(t: Tables, points: int = 50, factor: float = cohorts
     models = best_curve_frame(data)
     grid = prediction_grid(data, points)
     curve = predict_frame(models, grid).withColumnRenamed("x", "spend").withColumnRenamed("y", "cpa")
-    curve = curve.withColumn("applicants", F.when(F.col("cpa") > 0, safe_div("spend", "cpa")))
-    plans = curve.select("market_id", "spend",
-                         (F.col("applicants") * F.lit(factor)).alias("applicants"))
+    plans = curve.select("market_id", "spend", "cpa",
+                         F.when(F.col("cpa") > 0, safe_div("spend", "cpa")).alias("applicants"))
     # One retention pass to 259 weeks serves both the kernels (t <= horizon;
     # each tenure's value does not depend on the longest tenure kept) and the
     # lifetime unit ratios.
@@ -454,8 +453,7 @@ def global_cost_curve_frame(t: Tables, points: int = 50, factor: float = cohorts
     k = cohorts.projection_kernels(cohorts.landing_curve_frame(t.applicants),
                                    retention.where(F.col("t") <= horizon), horizon)
     ratios = cohorts.unit_ratios(retention)
-    j = (plans.join(k, "market_id", "left").join(ratios, "market_id", "left")
-         .join(curve.select("market_id", "spend", "cpa"), ["market_id", "spend"]))
+    j = plans.join(k, "market_id", "left").join(ratios, "market_id", "left")
     j = j.withColumns({
         "new_workers": F.col("applicants") * F.col("k_new"),
         "wad": F.col("applicants") * F.col("k_wad"),
@@ -485,15 +483,19 @@ def plan_evaluation_frame(t: Tables, plans: DataFrame | None = None,
                           factor: float = cohorts.INCREMENTALITY, horizons=range(0, 13)
                           ) -> DataFrame:
     """Spend plans -> predicted CPA -> applicants (raw and incremental) ->
-    outcomes averaged over projection horizons 0-12."""
+    outcomes averaged over projection horizons 0-12.
+
+    The fitted CPA is per incremental applicant, of whom there are ``factor``
+    for each applicant.
+    """
     data = fit_data(t.spark, t.root)
     models = best_curve_frame(data)
     if plans is None:
         plans = prediction_grid(data, 10).withColumnRenamed("x", "spend")
     p = predict_frame(models, plans.withColumnRenamed("spend", "x")).select(
         "market_id", F.col("x").alias("spend"), F.col("y").alias("cpa"))
-    p = p.withColumn("applicants", F.when(F.col("cpa") > 0, safe_div("spend", "cpa")))
-    p = p.withColumn("incremental_applicants", F.col("applicants") * F.lit(factor))
+    p = p.withColumn("incremental_applicants", F.when(F.col("cpa") > 0, safe_div("spend", "cpa")))
+    p = p.withColumn("applicants", F.col("incremental_applicants") / F.lit(factor))
     landing = cohorts.landing_curve_frame(t.applicants)
     retention = cohorts.retention_curve_frame(t.deliveries)
     ks = cohorts.projection_kernels_by_horizon(landing, retention, horizons)

@@ -14,6 +14,7 @@ written as a table.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from onramp.plans import funnel, variance
 from onramp.sources.sinks import read_current, replace_table, scratch_path
 from onramp.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 RETRIES = 5
 
 
@@ -96,6 +99,7 @@ def run_steps(spark: SparkSession, steps: list[Step], out: str, retries: int = R
                 written = replace_table(step.build(), f"{out}/{step.name}")
                 break
             except Exception:
+                LOG.exception("step %s (%s), attempt %s, failed", step.number, step.name, attempt + 1)
                 if attempt == retries:
                     break
                 time.sleep(wait_seconds)

@@ -157,7 +157,7 @@ def penetration_frame(t: Tables, snapshot: dt.date | None = None, cap: float = 1
            .agg(F.count(F.lit(1)).alias("cumulative"),
                 F.sum(F.col("age").between(18, 24).cast("long")).alias("young")))
     active = (with_scalars(t.deliveries.where(F.col("is_valid")), bound)
-              .where(month_start("active_date") == F.col("snap"))
+              .where((F.col("active_date") >= F.col("snap")) & (F.col("active_date") <= F.col("snap_end")))
               .groupBy("market_id").agg(F.countDistinct("worker_id").alias("active")))
     m = (t.markets.select("market_id", "age18plus", "age18_24")
          .join(cum, "market_id", "left").join(active, "market_id", "left")
@@ -285,7 +285,7 @@ def seasonality_frame(shifts: DataFrame, applicants: DataFrame,
         F.struct(F.lit("week").alias("slice"),
                  F.date_format(week_start("check_in"), "yyyy-MM-dd").alias("period")),
         F.struct(F.lit("hour").alias("slice"),
-                 F.lpad(F.hour("check_in").cast("string"), 2, "0").alias("period")))
+                 F.hour("check_in").cast("string").alias("period")))
     s = s.select("worker_id", "shift_seconds", "deliveries", "band", F.inline(slices))
     agg = (s.groupBy("slice", "period", "band")
            .agg(F.countDistinct("worker_id").alias("workers"),
@@ -353,22 +353,22 @@ def hourly_supply_frame(shifts: DataFrame, deliveries: DataFrame, tz: str = LOCA
                         ) -> DataFrame:
     """Online hours and deliveries per local week and hour of day.
 
-    Each completed shift is split over the local clock hours it spans (a shift
-    covers a handful of hours, so the explode is bounded per row) and each
-    hour gets the seconds of overlap; deliveries count in the local hour they
-    were created.
+    Each completed shift is split over the clock hours it spans (a shift covers
+    a handful of hours, so the explode is bounded per row) and each hour gets
+    the seconds of overlap; deliveries count in the local hour they were
+    created.  Hours are cut in UTC and named in local time afterwards, so a
+    shift keeps its length when clocks change; ``tz`` must differ from UTC by
+    whole hours.
     """
-    start = to_local(F.col("check_in"), tz)
-    end = to_local(F.col("check_out"), tz)
     s = (shifts.where(F.col("check_out").isNotNull() & (F.col("check_out") > F.col("check_in")))
-         .select(start.alias("s"), end.alias("e"))
+         .select(F.col("check_in").alias("s"), F.col("check_out").alias("e"))
          .withColumn("h", F.explode(F.sequence(F.date_trunc("hour", "s"),
                                                F.date_trunc("hour", "e"),
                                                F.expr("INTERVAL 1 HOUR"))))
          .withColumn("overlap", F.unix_micros(F.least(F.col("e"), F.col("h") + F.expr(
              "INTERVAL 1 HOUR")).cast("timestamp")) - F.unix_micros(
              F.greatest(F.col("s"), F.col("h")).cast("timestamp"))))
-    online = (s.where(F.col("overlap") > 0)
+    online = (s.where(F.col("overlap") > 0).withColumn("h", to_local(F.col("h"), tz))
               .groupBy(week_start("h").alias("week"), F.hour("h").alias("hour"))
               .agg((F.sum("overlap") / 3.6e9).alias("online_hours")))
     dl = (deliveries.where(F.col("is_valid"))

@@ -13,7 +13,7 @@ s AS (
 x AS (
   SELECT 'week' AS slice, strftime(date_trunc('week', check_in), '%Y-%m-%d') AS period, * FROM s
   UNION ALL
-  SELECT 'hour', lpad(CAST(hour(check_in) AS VARCHAR), 2, '0'), * FROM s
+  SELECT 'hour', CAST(hour(check_in) AS VARCHAR), * FROM s
 ),
 g AS (
   SELECT slice, period, band, count(DISTINCT worker_id) AS workers,

@@ -1,8 +1,7 @@
 -- Online hours (shift time split over local clock hours) and deliveries created
 -- per local week and hour of day.
 WITH s AS (
-  SELECT timezone('America/Los_Angeles', timezone('UTC', check_in)) AS s,
-         timezone('America/Los_Angeles', timezone('UTC', check_out)) AS e
+  SELECT check_in AS s, check_out AS e
   FROM shifts WHERE check_out IS NOT NULL AND check_out > check_in
 ),
 h AS (
@@ -11,7 +10,8 @@ h AS (
   FROM s
 ),
 o AS (
-  SELECT CAST(date_trunc('week', h) AS DATE) AS week, CAST(hour(h) AS INTEGER) AS hour,
+  SELECT CAST(date_trunc('week', timezone('America/Los_Angeles', timezone('UTC', h))) AS DATE) AS week,
+         CAST(hour(timezone('America/Los_Angeles', timezone('UTC', h))) AS INTEGER) AS hour,
          sum(epoch_us(least(e, h + INTERVAL 1 HOUR)) - epoch_us(greatest(s, h))) / 3.6e9 AS online_hours
   FROM h WHERE least(e, h + INTERVAL 1 HOUR) > greatest(s, h)
   GROUP BY ALL

@@ -15,7 +15,7 @@ from onramp.functions.columns import LOCAL_TZ, div0, safe_div, week_start
 from onramp.operators.relational import streak_columns
 from onramp.plans import funnel
 from onramp.plans.calendar import us_federal_holidays
-from onramp.sources.sinks import materialize
+from onramp.sources.sinks import materialize, read_current, replace_table, scratch_path
 from onramp.sources.tables import Tables
 
 # Final conversions one week's drop may cost before it is material, overall.
@@ -208,7 +208,11 @@ def report_frame(report: Report) -> DataFrame:
                      "step_streak_ok", "step_mom_ok", "streak_length_ok", "holiday", "alert")
 
 
-def funnel_variance_report(spark: SparkSession, root: str, *, as_of=None) -> DataFrame:
+def funnel_variance_report(spark: SparkSession, root: str, *, as_of=None,
+                           out: str | None = None) -> DataFrame:
     """The whole report table: rates, variances, streaks, impact and alerts per
-    (week, metric), stamped with the time it was built."""
-    return report_frame(Report.from_tables(Tables(spark, root), as_of))
+    (week, metric), stamped with the time it was built.  Replaces the table at
+    ``out`` (by default under the shared folder) and returns its rows."""
+    out = out or scratch_path(spark, "funnel_variance_report")
+    replace_table(report_frame(Report.from_tables(Tables(spark, root), as_of)), out)
+    return read_current(spark, out)

@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = tempfile.mkdtemp(prefix="onramp-checkpoints-")
     spark.sparkContext.setCheckpointDir(current)

@@ -72,3 +72,35 @@ def test_blend_calibration_rescales_and_applies_the_flat_factor(spark):
     # Flat factor: actual weekly applicants over the lowest-spend pooled forecast.
     assert low.applicants == pytest.approx(low.spend_scaled * blend_apps / blend_spend * 30.0 / 60.0)
     assert low.m_new_workers is None and out["high"].m_new_workers is not None
+
+
+def test_blend_calibration_keeps_markets_by_default(spark, small):
+    assert cohorts.blend_calibration(spark, small).count() > 0
+
+
+def test_plans_count_the_incrementality_factor_once(spark, small):
+    from onramp.plans import curves
+    for row in curves.plan_evaluation(spark, small).where("cpa > 0").collect():
+        assert row["incremental_applicants"] == pytest.approx(row["spend"] / row["cpa"])
+        assert row["applicants"] == pytest.approx(row["incremental_applicants"] / cohorts.INCREMENTALITY)
+    for row in curves.global_cost_curve(spark, small, points=5).where("cpa > 0").collect():
+        assert row["incremental_applicants"] == pytest.approx(row["spend"] / row["cpa"])
+
+
+def test_variance_report_replaces_its_table(spark, small, scratch):
+    from onramp.plans import variance
+    from onramp.sources.sinks import published
+    for runs in (1, 2):
+        assert variance.funnel_variance_report(spark, small, out=f"{scratch}/report").count() > 0
+        assert len(published(spark, f"{scratch}/report")) == runs
+
+
+def test_shifts_keep_their_length_when_clocks_change(spark):
+    from onramp.plans import regions
+    shifts = spark.createDataFrame(
+        [("2025-03-09 09:15:00", "2025-03-09 11:15:00"), ("2024-11-03 07:30:00", "2024-11-03 11:30:00"),
+         ("2024-11-03 08:10:00", "2024-11-03 08:55:00")], "check_in string, check_out string").selectExpr(
+        "cast(check_in as timestamp_ntz) check_in", "cast(check_out as timestamp_ntz) check_out")
+    none = spark.createDataFrame([], "is_valid boolean, created_at timestamp_ntz")
+    rows = regions.hourly_supply_frame(shifts, none).collect()
+    assert sum(r["online_hours"] for r in rows) == pytest.approx(2 + 4 + 0.75)
