@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from onramp.llm import bytes_np as text_np
 from onramp.llm.id_filter import possible_ids
-from onramp.sources.sinks import materialize
+from onramp.llm.phases import materialize
 
 LENGTH = 50
 GRAM = 20
@@ -46,15 +46,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),) * 2
     prefix = text_np.prefix_hashes(data)
-    at = np.arange(len(data) - GRAM + 1)
     value = text_np.gram_hashes(prefix, GRAM)
-    low, where, width = value, at.astype(np.int32), 1
+    # Half a hash above the position: the minimum is the leftmost smallest gram.
+    low, width = value & np.uint64(0xFFFFFFFF << 32) | np.arange(len(value), dtype=np.uint64), 1
     while width < span:
         step = min(width, span - width)
-        left = low[:-step] <= low[step:]
-        where = np.where(left, where[:-step], where[step:])
-        low = np.where(left, low[:-step], low[step:])
+        low = np.minimum(low[:-step], low[step:])
         width += step
+    where = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(where)]
     inside = np.flatnonzero(np.arange(len(where)) + length <= offsets[1:][owner])
     if not len(inside):

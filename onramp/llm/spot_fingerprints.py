@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onramp.sources.sinks import materialize
+from onramp.llm.phases import materialize
+
 
 HASHES = 64
 REACH = 4
