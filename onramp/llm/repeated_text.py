@@ -107,8 +107,8 @@ def _extension(prefix: np.ndarray, inverse: np.ndarray, a: np.ndarray, b: np.nda
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Order of the suffixes within each consecutive ``group`` by their first ``length`` bytes.
 
-    A stable merge sort over all groups at once: in every round each suffix
-    finds its place in the sibling run by binary search.
+    A stable merge sort over all groups at once: in every round the suffixes of
+    each left run find their places in the right one by binary search.
     """
     prefix, inverse = text_np.prefix_hashes(data), text_np.inverse_powers(len(data))
     n = len(starts)
@@ -117,26 +117,23 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, group: np.ndarray, lengt
     begin, end = np.repeat(begin, sizes), np.repeat(begin + sizes, sizes)
     order, width = np.arange(n), 1
     while n and width < sizes.max():
-        place = np.arange(n)
-        run = (place - begin) // width
-        is_left = run % 2 == 0
-        own = begin + run * width
-        low = np.minimum(np.where(is_left, own + width, own - width), end)
-        high = np.minimum(low + width, end)
-        sibling = low.copy()
+        left = ((np.arange(n) - begin) // width) % 2 == 0
+        place = np.flatnonzero(left)
+        low = np.minimum(begin[place] + ((place - begin[place]) // width + 1) * width, end[place])
+        high, sibling = np.minimum(low + width, end[place]), low.copy()
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
-            a, b = starts[order[open_]], starts[order[middle]]
+            a, b = starts[order[place[open_]]], starts[order[middle]]
             same = _extension(prefix, inverse, a, b, length)
-            differ = same < length
-            step = np.where(differ, same, 0)
-            # Equal suffixes keep their order: those of the left run come first.
-            after = np.where(differ, data[b + step] < data[a + step], ~is_left[open_])
+            step = np.where(same < length, same, 0)
+            after = (same < length) & (data[b + step] < data[a + step])
             low[open_] = np.where(after, middle + 1, low[open_])
             high[open_] = np.where(after, high[open_], middle)
-        target = np.where(is_left, own, own - width) + (place - own) + (low - sibling)
+        target = place + low - sibling
+        free = np.ones(n, dtype=bool)
+        free[target] = False
         merged = np.empty_like(order)
-        merged[target] = order
+        merged[target], merged[free] = order[place], order[~left]  # right runs fill the gaps in order
         order, width = merged, 2 * width
     return order
 
