@@ -39,12 +39,12 @@ LAST = (1 << 63) - 1
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of windows that share an anchor.
 
-    Gives per run its text, first window, number of windows, the anchor's hash
-    and the hash of all bytes that the run's windows cover.
+    Gives per run its text, first window, number of windows, bytes from there to
+    the anchor, the anchor's hash and the hash of all bytes that the run covers.
     """
     span = length - GRAM + 1
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),) * 2
+        return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),) * 2
     prefix = text_np.prefix_hashes(data)
     value = text_np.gram_hashes(prefix, GRAM)
     # Half a hash above the position: the minimum is the leftmost smallest gram.
@@ -57,14 +57,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(where)]
     inside = np.flatnonzero(np.arange(len(where)) + length <= offsets[1:][owner])
     if not len(inside):
-        return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),) * 2
+        return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),) * 2
     where, owner = where[inside], owner[inside]
     new = np.ones(len(inside), dtype=bool)
     new[1:] = (where[1:] != where[:-1]) | (owner[1:] != owner[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(inside)))
     start = inside[first]
-    return (owner[first], start, count, value[where[first]],
+    return (owner[first], start, count, where[first] - start, value[where[first]],
             text_np.span_hashes(prefix, start, start + count + length - 1))
 
 
@@ -78,7 +78,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             data, offsets = text_np.text_buffer(batch.column("text"))
             for _, _, part, cuts in text_np.slices(data, offsets):
-                owner, _, _, anchor, _ = anchors(part, cuts, length)
+                owner, _, _, _, anchor, _ = anchors(part, cuts, length)
                 order = np.lexsort((owner, anchor))
                 anchor, owner = anchor[order], owner[order]
                 first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
@@ -189,12 +189,18 @@ def earlier_holders(surroundings: DataFrame, length: int) -> DataFrame:
             item = np.repeat(np.arange(len(first)), windows)
             cuts = np.concatenate([[0], np.cumsum(windows)])
             holders = least[item]
+            step = np.arange(len(item)) - cuts[:-1][item]
             several = np.zeros(len(first), dtype=bool)
             several[1:] = anchor[1:] == anchor[:-1]
             several[:-1] |= several[1:]
+            # Equal windows have their anchor at the same place, so only those are compared.
+            lead = batch.column("lead").to_numpy()[first]
+            of = np.cumsum(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
+            group = of[item] * 2 * length + step - lead[item]
             mixed = np.flatnonzero(several[item])
-            starts = offsets[:-1][item] + np.arange(len(item)) - cuts[:-1][item]
-            holders[mixed] = earliest_windows(data, starts[mixed], anchor[item[mixed]], holders[mixed], length)
+            mixed = mixed[np.argsort(group[mixed], kind="stable")]
+            starts = offsets[:-1][item] + step
+            holders[mixed] = earliest_windows(data, starts[mixed], group[mixed], holders[mixed], length)
             useful = np.minimum.reduceat(holders, cuts[:-1]) < most
             kept = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(holders)).filter(pa.array(useful))
             yield pa.RecordBatch.from_arrays([pa.array(anchor[useful]), pa.array(around[useful]), kept],
@@ -216,9 +222,9 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             data, offsets = text_np.text_buffer(batch.column("text"))
             keys, docs = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
             for lo, _, part, cuts in text_np.slices(data, offsets):
-                owner, start, count, anchor, around = anchors(part, cuts, length)
+                owner, start, _, _, anchor, around = anchors(part, cuts, length)
                 seen = np.flatnonzero(repeated.holds(anchor.view(np.int64)))
-                owner, start, count = owner[seen], start[seen], count[seen]
+                owner, start = owner[seen], start[seen]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[lo + owner]), pa.array(docs[lo + owner]), pa.array(start - cuts[owner]),
                      _signed(anchor[seen]), _signed(around[seen])],
@@ -229,7 +235,7 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             data, offsets = text_np.text_buffer(batch.column("text"))
             docs = batch.column("doc").to_numpy()
             for lo, _, part, cuts in text_np.slices(data, offsets):
-                owner, start, count, anchor, around = anchors(part, cuts, length)
+                owner, start, count, lead, anchor, around = anchors(part, cuts, length)
                 seen = np.flatnonzero(repeated.holds(anchor.view(np.int64)))
                 seen = seen[np.lexsort((around[seen], anchor[seen]))]
                 if not len(seen):
@@ -240,13 +246,13 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 raw = part.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [_signed(anchor[one]), _signed(around[one]), pa.array(np.minimum.reduceat(doc, first)),
-                     pa.array(np.maximum.reduceat(doc, first)),
+                     pa.array(np.maximum.reduceat(doc, first)), pa.array(lead[one]),
                      pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)],
                               pa.binary())],
-                    ["anchor", "around", "least", "most", "bytes"])
+                    ["anchor", "around", "least", "most", "lead", "bytes"])
 
     holders = materialize(earlier_holders(texts.mapInArrow(
-        contexts, "anchor long, around long, least long, most long, bytes binary"), length), "holders")
+        contexts, "anchor long, around long, least long, most long, lead long, bytes binary"), length), "holders")
     mask = F.aggregate("holders", F.lit(0).cast("long"),
                        lambda bits, holder: bits * 2 + (holder < F.col("doc")).cast("long"))
     width = F.size("holders")
