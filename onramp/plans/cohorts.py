@@ -229,37 +229,53 @@ def retention_curve(spark: SparkSession, root: str, *, source: str = "deliveries
 
 
 def engagement_frame(shifts: DataFrame, weeks: int = MAX_H) -> DataFrame:
-    first = shifts.groupBy("worker_id").agg(F.min("check_in").alias("first_in"))
-    last = shifts.agg(F.max("check_in").alias("last_in"))
-    eligible = (with_scalars(first, last)
-                .where(F.col("first_in") <= F.col("last_in") - F.expr(f"INTERVAL {weeks * 7} DAYS"))
-                .select("worker_id", week_start("first_in").alias("start")))
-    hours = (shifts.join(eligible, "worker_id")
-             .withColumn("w", weeks_between(F.col("start"), week_start("check_in")))
-             .where(F.col("w").between(0, weeks))
-             .groupBy("worker_id", "w").agg((F.sum("shift_seconds") / 3600.0).alias("hours")))
-    # Zero-filled worker x week grid: a fixed 53 rows per eligible worker.
-    grid = eligible.select("worker_id", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("w"))
-    g = (grid.join(hours, ["worker_id", "w"], "left")
-         .withColumn("hours", F.coalesce(F.col("hours"), F.lit(0.0)))
-         .withColumn("cum", F.sum("hours").over(
-             Window.partitionBy("worker_id").orderBy("w").rowsBetween(
-                 Window.unboundedPreceding, 0))))
-    agg = (g.groupBy("w")
-           .agg(F.count(F.lit(1)).alias("workers"),
-                F.avg((F.col("hours") > 0).cast("double")).alias("retained"),
-                F.avg("cum").alias("cum_hours"),
-                F.sum("hours").alias("_total"),
-                F.sum((F.col("hours") > 0).cast("long")).alias("_active"),
-                F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY hours)").alias("p25"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("p50"),
-                F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY hours)").alias("p75")))
-    # 53 result rows: the whole-curve window below is over weeks, not workers.
-    final = F.max(F.when(F.col("w") == weeks, F.col("cum_hours"))).over(Window.partitionBy(F.lit(1)))
+    """Hours per week of tenure, from one read of the shifts.
+
+    Weeks without a shift enter as a count of idle workers, not as rows.
+    """
+    worked = materialize(shifts.groupBy("worker_id", week_start("check_in").alias("week"))
+                         .agg(F.sum("shift_seconds").alias("seconds"),
+                              F.min("check_in").alias("first_in"),
+                              F.max("check_in").alias("last_in")), "worker_weeks")
+    joined = F.min("first_in").over(Window.partitionBy("worker_id"))
+    tenure = (with_scalars(worked.withColumn("joined", joined),
+                           worked.agg(F.max("last_in").alias("data_end")))
+              .where(F.col("joined") <= F.col("data_end") - F.expr(f"INTERVAL {weeks * 7} DAYS"))
+              .withColumn("w", weeks_between(week_start("joined"), F.col("week")).cast("int"))
+              .where(F.col("w").between(0, weeks)))
+    # Shifts without a worker id count as one worker without hours.
+    known = F.when(F.col("worker_id").isNotNull(), F.col("seconds") / 3600.0)
+    spread = materialize(tenure.groupBy("w", F.coalesce(known, F.lit(0.0)).alias("hours"))
+                         .agg(F.count(F.lit(1)).alias("workers")), "weekly_hours")
+    # Every eligible worker has a shift in week 0.
+    everyone = spread.where(F.col("w") == 0).agg(F.sum("workers").alias("everyone"))
+    idle = (with_scalars(shifts.sparkSession.range(weeks + 1).select(F.col("id").cast("int").alias("w"))
+                         .join(spread.groupBy("w").agg(F.sum("workers").alias("seen")), "w", "left"),
+                         everyone)
+            .select("w", F.lit(0.0).alias("hours"),
+                    (F.col("everyone") - F.coalesce("seen", F.lit(0))).alias("workers"))
+            .where(F.col("workers") > 0))
+    per_week = Window.partitionBy("w")
+    ranked = spread.unionByName(idle).withColumns({
+        "upto": F.sum("workers").over(per_week.orderBy("hours")),
+        "all": F.sum("workers").over(per_week)})
+
+    def percentile(share: float):
+        return F.min(F.when(F.col("upto") >= share * F.col("all"), F.col("hours")))
+
+    agg = (ranked.groupBy("w")
+           .agg(F.sum("workers").alias("workers"),
+                F.sum(F.col("hours") * F.col("workers")).alias("_total"),
+                F.sum(F.when(F.col("hours") > 0, F.col("workers")).otherwise(0)).alias("_active"),
+                percentile(0.25).alias("p25"), percentile(0.5).alias("p50"),
+                percentile(0.75).alias("p75")))
+    # 53 result rows: the whole-curve windows below are over weeks, not workers.
+    curve = Window.partitionBy(F.lit(1))
+    agg = agg.withColumn("cum_hours", F.sum("_total").over(curve.orderBy("w")) / F.col("workers"))
+    final = F.max(F.when(F.col("w") == weeks, F.col("cum_hours"))).over(curve)
     return agg.select(
-        F.col("w").cast("int"), "workers", "retained", "cum_hours",
-        safe_div(F.col("cum_hours"), final).alias("share_of_total"),
-        F.col("p25").cast("double"), F.col("p50").cast("double"), F.col("p75").cast("double"),
+        "w", "workers", (F.col("_active") / F.col("workers")).alias("retained"), "cum_hours",
+        safe_div(F.col("cum_hours"), final).alias("share_of_total"), "p25", "p50", "p75",
         safe_div("_total", "_active").alias("hours_per_active"))
 
 

@@ -355,8 +355,8 @@ def interpolate_frame(curve: DataFrame, targets: DataFrame) -> DataFrame:
     """Piecewise-linear lookup, clamped at both ends.
 
     Curve points and targets are unioned and ordered by x per market; each
-    target takes the nearest point at or below and at or above it through
-    ``last``/``first`` ignoring NULLs over the ordered window.
+    target takes the nearest point at or below and at or above it as the running
+    last point in ascending and in descending order.
     """
     pts = curve.where(F.col("y").isNotNull()).select(
         "market_id", "x", F.col("y").alias("py"), F.lit(0).alias("is_target"))
@@ -365,13 +365,13 @@ def interpolate_frame(curve: DataFrame, targets: DataFrame) -> DataFrame:
     u = pts.unionByName(tg).withColumn("px", F.when(F.col("is_target") == 0, F.col("x")))
     order = Window.partitionBy("market_id").orderBy("x", "is_target")
     below = order.rowsBetween(Window.unboundedPreceding, 0)
-    above = Window.partitionBy("market_id").orderBy("x", F.col("is_target").desc()).rowsBetween(
-        0, Window.unboundedFollowing)
+    above = Window.partitionBy("market_id").orderBy(F.desc("x"), "is_target").rowsBetween(
+        Window.unboundedPreceding, 0)
     u = u.withColumns({
         "x0": F.last("px", ignorenulls=True).over(below),
         "y0": F.last("py", ignorenulls=True).over(below),
-        "x1": F.first("px", ignorenulls=True).over(above),
-        "y1": F.first("py", ignorenulls=True).over(above),
+        "x1": F.last("px", ignorenulls=True).over(above),
+        "y1": F.last("py", ignorenulls=True).over(above),
     })
     t = u.where(F.col("is_target") == 1)
     frac = safe_div(F.col("x") - F.col("x0"), F.col("x1") - F.col("x0"))

@@ -167,30 +167,25 @@ class FixedEffectsFit:
         return F.col(f"d_{RESPONSE}") - _dot(self.beta, self.dcols)
 
     def leverage(self) -> Column:
-        quad = F.lit(0.0)
-        k = len(self.dcols)
-        for i in range(k):
-            for j in range(k):
-                v = float(self.xtx_inv[i, j])
-                if v != 0.0:
-                    quad = quad + F.lit(v) * F.col(self.dcols[i]) * F.col(self.dcols[j])
-        return F.lit(1.0) / F.col("_rows") + quad
+        """Needs the demeaned columns as one array ``_d``."""
+        def dot(a: Column, b: Column) -> Column:
+            return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
+
+        inverse = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in self.xtx_inv])
+        return F.lit(1.0) / F.col("_rows") + dot(F.transform(inverse, lambda row: dot(row, F.col("_d"))),
+                                                 F.col("_d"))
 
     def hc3_cov(self) -> np.ndarray:
-        e = self.residual()
-        w = (e * e) / F.pow(F.lit(1.0) - self.leverage(), 2)
-        weighted = self.data.withColumn("_w", w)
-        k = len(self.dcols)
-        aggs = []
-        for i in range(k):
-            for j in range(i, k):
-                aggs.append(F.sum(F.col("_w") * F.col(self.dcols[i]) * F.col(self.dcols[j]))
-                            .alias(f"m_{i}_{j}"))
-        row = weighted.agg(*aggs).first()
-        meat = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                meat[i, j] = meat[j, i] = row[f"m_{i}_{j}"] or 0.0
+        weight = F.pow(F.col("_e") / (F.lit(1.0) - self.leverage()), 2)
+        rows = (self.data.select("_rows", self.residual().alias("_e"), F.array(*self.dcols).alias("_d"))
+                .select(weight.alias("w"), "_d"))
+        # One row per pair of columns instead of one aggregate each: far less code to compile.
+        cells = (rows.select("w", "_d", F.posexplode("_d").alias("i", "x"))
+                 .select("i", (F.col("w") * F.col("x")).alias("wx"), F.posexplode("_d").alias("j", "y"))
+                 .groupBy("i", "j").agg(F.sum(F.col("wx") * F.col("y")).alias("total")).collect())
+        meat = np.zeros((len(self.dcols),) * 2)
+        for cell in cells:
+            meat[cell["i"], cell["j"]] = cell["total"] or 0.0
         return self.xtx_inv @ meat @ self.xtx_inv
 
     def cluster_cov(self) -> np.ndarray:

@@ -181,7 +181,8 @@ def trailing_weeks(c: str, as_of: dt.date, n: int) -> F.Column:
 def segment_summary_frame(shifts: DataFrame, assignments: DataFrame, as_of: dt.date,
                           weeks: int = 4) -> DataFrame:
     recent = shifts.where(trailing_weeks("check_in", as_of, weeks))
-    waits = shift_waits(recent, assignments)
+    offers = assignments.join(recent.select("shift_id"), "shift_id", "left_semi")
+    waits = shift_waits(recent, offers)
     agg = (waits.groupBy("segment")
            .agg(F.count(F.lit(1)).alias("shifts"),
                 F.countDistinct("worker_id").alias("workers"),

@@ -7,28 +7,31 @@ aggregates the batch job computes (earliest time per step, first/last device,
 latest verification status).  These are order-insensitive and idempotent, so
 late, out-of-order and repeated events give the same state as one batch run.
 
-Every micro-batch emits the links whose aggregates changed (``update`` mode).
-``foreachBatch`` turns them into milestone rows for their applicants - joined
-to the ``applicants`` and ``shifts`` tables - and upserts them into the
-milestone table: rows of changed applicants are replaced, others kept.  Each
-batch publishes one table version named by its batch id; a batch that is
-re-run after a restart finds its version already published and skips it, so
-recovery neither loses nor double counts anything.
+Every micro-batch emits the links whose aggregates changed (``update`` mode)
+and appends only those to a table of link states, as one version named by its
+batch id; a batch that is re-run after a restart finds its version already
+published and skips it, so recovery neither loses nor double counts anything.
+Each run then joins the latest state of every link to the current
+``applicants`` and ``shifts`` and replaces the milestone table, so applicants,
+shifts and first jobs that were added between runs appear too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from onramp.functions.columns import LOCAL_TZ, to_local
 from onramp.operators.joins import left_join_nullable
 from onramp.plans import funnel
-from onramp.sources.sinks import hadoop_fs, published, read_current, scratch_path, write_version
+from onramp.sources.sinks import hadoop_fs, publish_table, published, scratch_path, write_version
 from onramp.sources.tables import SCHEMAS, Tables, table_path
 
 STREAM_COLUMNS = ["applicant_id", "link", "device_type", "vehicle_rendered", "idv_approved",
                   "bgc_submitted", "account_activated", "first_shift_check_in"]
+COMPACT_AFTER = 50
+SNAPSHOT = "_all"  # sorts after the batch of the same number
 
 
 def event_stream(spark: SparkSession, step_path: str, verification_path: str,
@@ -82,7 +85,7 @@ def link_state(events: DataFrame, templates=None) -> DataFrame:
 
 def milestone_rows(state: DataFrame, applicants: DataFrame, shifts: DataFrame,
                    tz: str = LOCAL_TZ) -> DataFrame:
-    """Backfilled milestone rows for the applicants of the given link states."""
+    """One backfilled milestone row per applicant, also for those without a link state."""
     s = state.select(
         "link", *funnel.STEP_MILESTONES, funnel.INTL_BGC_STEP,
         F.col("os_min.v").alias("os_first"), F.col("os_max.v").alias("os_last"),
@@ -90,7 +93,7 @@ def milestone_rows(state: DataFrame, applicants: DataFrame, shifts: DataFrame,
         "has_device",
         F.when(F.col("last_status.v") == "approved", F.col("last_status.t")).alias("approved_at"))
     a = applicants.select("applicant_id", "worker_id", "link", "applied_date", "first_job_date")
-    j = a.join(s, "link")
+    j = a.join(s, "link", "left")
     j = left_join_nullable(j, funnel.first_check_ins(shifts), "worker_id", "applicant_id")
     return funnel.backfill_next(_milestone_columns(j, tz), funnel.MILESTONES + ["first_job"])
 
@@ -114,57 +117,61 @@ def _milestone_columns(j: DataFrame, tz: str) -> DataFrame:
     return j.select(*cols)
 
 
-def seed_rows(applicants: DataFrame, shifts: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Milestone rows before any event arrived: shift and first-job columns only."""
-    state_cols = {s: F.lit(None).cast("timestamp_ntz")
-                  for s in funnel.STEP_MILESTONES + [funnel.INTL_BGC_STEP]}
-    none_pair = F.lit(None).cast("struct<t:timestamp_ntz,v:string>")
-    state = applicants.select("link").distinct().withColumns(state_cols).withColumns({
-        "os_min": none_pair, "os_max": none_pair, "ver_min": none_pair, "ver_max": none_pair,
-        "has_device": F.lit(None).cast("boolean"), "last_status": none_pair})
-    return milestone_rows(state, applicants, shifts, tz)
-
-
 def _version(batch_id: int) -> str:
     return f"v={batch_id + 1:012d}"
 
 
-def upsert_batch(state: DataFrame, batch_id: int, table: str, applicants: DataFrame,
-                 shifts: DataFrame, tz: str = LOCAL_TZ) -> None:
-    """Replace the rows of applicants whose links changed; publish as one version."""
-    spark = state.sparkSession
+def append_states(state: DataFrame, batch_id: int, states: str) -> None:
+    """Publish the changed link states of one batch, once."""
     version = _version(batch_id)
-    if any(p.startswith(version + ".") for p in published(spark, table)):
-        return
-    changed = milestone_rows(state, applicants, shifts, tz)
-    current = read_current(spark, table)
-    kept = current.join(changed.select("applicant_id"), "applicant_id", "left_anti")
-    write_version(kept.unionByName(changed.select(current.columns)), table, version)
+    if not any(p.startswith(version + ".") for p in published(state.sparkSession, states)):
+        write_version(state.withColumn("batch", F.lit(batch_id).cast("long")), states, version)
+
+
+def latest_states(spark: SparkSession, states: str, schema: StructType,
+                  compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """The latest state of every link: the last snapshot and the batches since.
+
+    More than ``compact_after`` versions are merged into a new snapshot.
+    """
+    names = published(spark, states)
+    if not names:
+        return spark.createDataFrame([], schema)
+    snapshots = [i for i, name in enumerate(names) if SNAPSHOT in name]
+    names = names[snapshots[-1] if snapshots else 0:]
+    rows = spark.read.parquet(*[f"{states}/{name}" for name in names])
+    if len(names) > 1:
+        rows = (rows.groupBy("link").agg(F.max_by(F.struct(*rows.columns), "batch").alias("last"))
+                .select("last.*"))
+    if len(names) > compact_after:
+        folder = write_version(rows, states, names[-1].split(".")[0] + SNAPSHOT)
+        rows = spark.read.parquet(f"{states}/{folder}")
+    return rows.drop("batch")
 
 
 def run_milestones_stream(spark: SparkSession, root: str, table: str, checkpoint: str, *,
                           step_path: str | None = None, verification_path: str | None = None,
-                          max_files: int | None = None, tz: str = LOCAL_TZ, templates=None
-                          ) -> DataFrame:
-    """Consume all available events (``availableNow``) into the milestone table.
+                          max_files: int | None = None, tz: str = LOCAL_TZ, templates=None,
+                          compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Consume all available events (``availableNow``) and refresh the milestone table.
 
-    Restartable: state and progress live under ``checkpoint``; the table under
-    ``table``.  Returns the current milestone table.
+    Restartable: progress lives under ``checkpoint``, the link states in
+    ``<table>_links``, the result under ``table``.  Returns the current milestone
+    table.
     """
-    t = Tables(spark, root)
-    cols = ["applicant_id", "link", "device_type"] + funnel.MILESTONES + ["first_job"]
-    if not published(spark, table):
-        write_version(seed_rows(t.applicants, t.shifts, tz).select(*cols), table, _version(-1))
+    states = f"{table}_links"
     events = event_stream(spark, step_path or table_path(root, "step_events"),
                           verification_path or table_path(root, "verification_events"),
                           max_files)
-    query = (link_state(events, templates).writeStream.outputMode("update")
+    changes = link_state(events, templates)
+    query = (changes.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: upsert_batch(df, bid, table, t.applicants, t.shifts,
-                                                        tz))
+             .foreachBatch(lambda df, batch_id: append_states(df, batch_id, states))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_current(spark, table)
+    t = Tables(spark, root)
+    latest = latest_states(spark, states, changes.schema, compact_after)
+    return publish_table(milestone_rows(latest, t.applicants, t.shifts, tz), table)
 
 
 def milestones_stream(spark: SparkSession, root: str, *, out: str | None = None) -> DataFrame:
