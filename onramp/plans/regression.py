@@ -298,8 +298,8 @@ def fe_regression_clustered(spark: SparkSession, root: str, *, time_effects=("mo
 
 
 def _term_stats(fit: FixedEffectsFit) -> DataFrame:
-    """Mean and sample std of each term's unstandardized (log) value over rows used."""
-    rows = [F.struct(F.lit(t).alias("term"), F.col(f"x_{t[2:]}").alias("v")) for t in fit.terms]
+    """Mean and sample std of each term's panel value, neither logged nor standardized, over rows used."""
+    rows = [F.struct(F.lit(t).alias("term"), F.col(t[2:]).cast("double").alias("v")) for t in fit.terms]
     long = fit.data.select(F.inline(F.array(*rows)))
     return long.groupBy("term").agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
 

@@ -142,3 +142,21 @@ def test_effect_sizes_translate_slopes(spark, data_dir):
         scale = ly.std(ddof=1) / lx.std(ddof=1)
         want = ly.mean() + (coef - 1.96 * se) * (np.percentile(lx, 5) - lx.mean()) * scale
         assert r.y_low_p5 == pytest.approx(want, rel=1e-6)
+
+
+def test_coefficient_table_describes_the_panel_rows_used(spark, design):
+    root = design[0]
+    panel = regression.market_month_panel(spark, root).toPandas()
+    used = panel[(panel.applicants > 0) & (panel.spend > 0) & (panel.active_workers > 0)]
+    used = used[used.groupby("market_id").market_id.transform("size") > 1]
+    assert len(used) == len(design[2])
+    table = {(r.model, r.term): r for r in regression.coefficient_table(spark, root).collect()}
+    assert len(table) == 2 * len(regression.TERMS)
+    hc3 = {r.term: r for r in regression.fe_regression_hc3(spark, root).collect()}
+    for term in regression.TERMS:
+        for model in ("hc3", "cluster"):
+            row = table[model, term]
+            assert row.coef == pytest.approx(hc3[term].coef)
+            assert row["mean"] == pytest.approx(used[term[2:]].mean())
+            assert row["std"] == pytest.approx(used[term[2:]].std())
+        assert table["hc3", term].se == pytest.approx(hc3[term].se)

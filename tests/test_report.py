@@ -104,3 +104,13 @@ def test_shifts_keep_their_length_when_clocks_change(spark):
     none = spark.createDataFrame([], "is_valid boolean, created_at timestamp_ntz")
     rows = regions.hourly_supply_frame(shifts, none).collect()
     assert sum(r["online_hours"] for r in rows) == pytest.approx(2 + 4 + 0.75)
+
+
+def test_market_blend_weighs_kept_markets_by_spend(spark):
+    marginal = spark.createDataFrame(
+        [("low", 1, 100.0, 10.0, 1.0, None), ("low", 2, 300.0, 20.0, 2.0, 4.0),
+         ("low", 3, 50.0, 130.0, 1.0, 1.0), ("low", 4, 50.0, -1.0, 1.0, 1.0),
+         ("low", 0, 500.0, 15.0, 1.0, 1.0)],
+        "scenario string, market_id int, spend double, m_new_workers double, m_wad double, m_hours double")
+    row, = cohorts.market_blend_frame(marginal, cap=120.0).collect()
+    assert (row.markets, row.m_new_workers, row.m_wad, row.m_hours) == (2, 17.5, 1.75, 3.0)
