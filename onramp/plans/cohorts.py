@@ -122,7 +122,12 @@ def cohort_landings(applicants: DataFrame, max_h: int = MAX_H) -> DataFrame:
 
 def landing_rates(applicants: DataFrame, max_h: int = MAX_H) -> DataFrame:
     """Per (market_id, cohort, h): landed applicants over cohort size, market 0 included."""
-    g = _with_pooled(cohort_landings(applicants, max_h), ["cohort", "h"], ["n"])
+    return rates_of_landings(cohort_landings(applicants, max_h))
+
+
+def rates_of_landings(landings: DataFrame) -> DataFrame:
+    """:func:`landing_rates` from the counts of :func:`cohort_landings`."""
+    g = _with_pooled(landings, ["cohort", "h"], ["n"])
     size = F.sum("n").over(Window.partitionBy("market_id", "cohort"))
     return (g.withColumn("size", size).where(F.col("h").isNotNull())
             .select("market_id", "cohort", "h", F.col("n").alias("landed"), "size",
@@ -197,7 +202,12 @@ def active_weeks(deliveries: DataFrame) -> DataFrame:
 
 
 def retention_rates(deliveries: DataFrame, max_t: int = MAX_H) -> DataFrame:
-    act = (worker_weeks(deliveries)
+    return rates_of_weeks(worker_weeks(deliveries), max_t)
+
+
+def rates_of_weeks(weeks: DataFrame, max_t: int = MAX_H) -> DataFrame:
+    """:func:`retention_rates` from the active weeks of :func:`worker_weeks`."""
+    act = (weeks
            .withColumn("t", weeks_between(F.col("cohort"), F.col("week")))
            .where(F.col("t").between(0, max_t))
            .groupBy("market_id", "cohort", "t").agg(F.count(F.lit(1)).alias("active")))

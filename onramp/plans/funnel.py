@@ -295,17 +295,20 @@ def milestone_mean_gap_backfill(spark: SparkSession, root: str, *, since="2024-0
 # quality flags
 
 
-def duplicate_flags_frame(applicants: DataFrame) -> DataFrame:
-    """Per applicant: earliest date its phone applied, applicants on it, duplicate flag."""
+def with_duplicate_flags(applicants: DataFrame) -> DataFrame:
+    """Add the earliest date each phone applied, applicants on it, and the duplicate flag."""
     phones = (applicants.where(F.col("phone").isNotNull()).groupBy("phone")
               .agg(F.min("applied_date").alias("first_applied_date"),
                    F.count(F.lit(1)).alias("phone_applicants")))
-    j = left_join_nullable(applicants.select("applicant_id", "phone", "applied_date"),
-                           phones, "phone", "applicant_id")
-    return j.select(
-        "applicant_id", "phone", "first_applied_date", "phone_applicants",
-        F.coalesce(F.col("applied_date") > F.col("first_applied_date"), F.lit(False))
-         .alias("is_duplicate"))
+    return left_join_nullable(applicants, phones, "phone", "applicant_id").withColumn(
+        "is_duplicate",
+        F.coalesce(F.col("applied_date") > F.col("first_applied_date"), F.lit(False)))
+
+
+def duplicate_flags_frame(applicants: DataFrame) -> DataFrame:
+    """Per applicant: earliest date its phone applied, applicants on it, duplicate flag."""
+    return with_duplicate_flags(applicants).select(
+        "applicant_id", "phone", "first_applied_date", "phone_applicants", "is_duplicate")
 
 
 def duplicate_applications(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("horizon_ret", T.IntegerType()), ("spending", T.DoubleType()), ("applicants", T.DoubleType()),
         ("new_workers", T.DoubleType()), ("wad", T.DoubleType()), ("hours", T.DoubleType()),
         ("created_at", _TS)),
+    "zip_crosswalk": _schema(
+        ("zip", T.StringType()), ("state", T.StringType()), ("market_id", T.LongType()),
+        ("override_id", T.LongType())),
+    "regional_indicators": _schema(
+        ("area", T.StringType()), ("month", T.DateType()), ("indicator", T.StringType()),
+        ("value", T.DoubleType())),
 }
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["applicants", "step_events", "verification_events", "linkage", "impressions",
           "shifts", "assignments", "deliveries", "stores", "spend", "markets",
-          "forecast_cube"]
+          "forecast_cube", "zip_crosswalk", "regional_indicators"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
