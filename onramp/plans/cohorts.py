@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import safe_div, week_start, weeks_between
-from onramp.operators.relational import with_total
+from onramp.operators.relational import weighted_mean, with_total
 from onramp.operators.scalars import with_scalars
 from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
@@ -31,6 +31,7 @@ PAID_CHANNELS = ["paid search", "paid social", "display", "affiliate", "job boar
 INCREMENTALITY = 0.7
 MAX_H = 52
 HOURS_PER_WAD = 13.0
+HOURS_UNDERSTATED = 1.2
 LIFETIME_HOURS = 170.0
 FLAT_CONVERSION = 0.28
 ALL_MARKETS = 0
@@ -544,20 +545,26 @@ def instant_projection(spark: SparkSession, root: str, *, plans: DataFrame | Non
 # market blend, calibration and unit conversion
 
 
+def unsound_markets(marginal: DataFrame, cap: float | None) -> DataFrame:
+    """Markets where more spend brought fewer applicants or new workers, or, given
+    ``cap``, where an hour cost more than it (the forecast understates hours)."""
+    unsound = (F.col("m_applicants") < 0) | (F.col("m_new_workers") < 0)
+    if cap is not None:
+        unsound = unsound | (F.col("m_hours") / HOURS_UNDERSTATED > cap)
+    return marginal.where(unsound).select("market_id").distinct()
+
+
 def market_blend_frame(marginal: DataFrame, cap: float = 120.0) -> DataFrame:
-    bad = (marginal.where((F.col("m_new_workers") < 0) | (F.col("m_new_workers") > cap))
-           .select("market_id").distinct())
-    kept = marginal.where(F.col("market_id") != ALL_MARKETS).join(bad, "market_id", "left_anti")
-    w = F.col("spend")
+    kept = (marginal.where(F.col("market_id") != ALL_MARKETS)
+            .join(unsound_markets(marginal, cap), "market_id", "left_anti"))
     return (kept.groupBy("scenario")
             .agg(F.countDistinct("market_id").alias("markets"),
-                 *[safe_div(F.sum(F.coalesce(F.col(m) * w, F.lit(0.0))), F.sum(w)).alias(m)
-                   for m in ("m_new_workers", "m_wad", "m_hours")]))
+                 *[weighted_mean(m, "spend").alias(m) for m in ("m_new_workers", "m_wad", "m_hours")]))
 
 
 def market_blend(spark: SparkSession, root: str, *, cap: float = 120.0) -> DataFrame:
-    """Spend-weighted mean marginal costs per scenario over markets that never
-    show a negative or above-cap marginal cost per new worker."""
+    """Spend-weighted mean marginal costs per scenario over the markets that never
+    show a negative marginal cost or one per hour above the cap."""
     rollup = scenario_rollup_frame(Tables(spark, root).forecast_cube)
     return market_blend_frame(marginal_cost_frame(rollup), cap)
 
@@ -567,7 +574,7 @@ def blend_calibration_frame(rollup: DataFrame, actual_weekly_applicants: DataFra
     """Blend markets, rescale spend to the pooled forecast, calibrate outcomes.
 
     1. Spend-weighted means of spend and outcomes per scenario over the markets
-       without a negative marginal cost per new worker or, given ``cap``, one above it.
+       that :func:`unsound_markets` leaves.
     2. ``spend_scaled`` = spend x pooled (market 0) applicants / blended applicants.
     3. Outcomes are multiplied by factors: per scenario if ``factors`` is given
        (scenario, applicants_factor, new_workers_factor, wad_factor, hours_factor),
@@ -575,12 +582,8 @@ def blend_calibration_frame(rollup: DataFrame, actual_weekly_applicants: DataFra
        applicants over the pooled forecast of the lowest-spend scenario.
     4. Marginal costs are recomputed between consecutive scenarios.
     """
-    marginal = marginal_cost_frame(rollup)
-    dropped = F.col("m_new_workers") < 0
-    if cap is not None:
-        dropped = dropped | (F.col("m_new_workers") > cap)
-    bad = marginal.where(dropped).select("market_id").distinct()
-    kept = rollup.where(F.col("market_id") != ALL_MARKETS).join(bad, "market_id", "left_anti")
+    kept = (rollup.where(F.col("market_id") != ALL_MARKETS)
+            .join(unsound_markets(marginal_cost_frame(rollup), cap), "market_id", "left_anti"))
     w = F.col("spend")
     blend = (kept.groupBy("scenario")
              .agg(*[safe_div(F.sum(F.col(c) * w), F.sum(w)).alias(c) for c in ["spend"] + OUTCOMES]))

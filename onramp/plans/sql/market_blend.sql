@@ -1,9 +1,7 @@
--- Spend-weighted marginal costs per scenario over markets never negative or above 120.
+-- Spend-weighted marginal costs per scenario over markets never negative nor above 120 an hour.
 WITH m AS @include(marginal_cost),
-bad AS (SELECT DISTINCT market_id FROM m WHERE m_new_workers < 0 OR m_new_workers > 120)
-SELECT scenario, count(DISTINCT market_id) AS markets,
-       sum(coalesce(m_new_workers * spend, 0.0)) / nullif(sum(spend), 0) AS m_new_workers,
-       sum(coalesce(m_wad * spend, 0.0)) / nullif(sum(spend), 0) AS m_wad,
-       sum(coalesce(m_hours * spend, 0.0)) / nullif(sum(spend), 0) AS m_hours
+bad AS (SELECT market_id FROM m WHERE m_applicants < 0 OR m_new_workers < 0 OR m_hours / 1.2 > 120)
+SELECT scenario, count(DISTINCT market_id) AS markets, sum(m_new_workers * spend) / nullif(sum(spend), 0) AS m_new_workers,
+       sum(m_wad * spend) / nullif(sum(spend), 0) AS m_wad, sum(m_hours * spend) / nullif(sum(spend), 0) AS m_hours
 FROM m WHERE market_id <> 0 AND market_id NOT IN (SELECT market_id FROM bad)
 GROUP BY scenario

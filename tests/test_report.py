@@ -107,10 +107,13 @@ def test_shifts_keep_their_length_when_clocks_change(spark):
 
 
 def test_market_blend_weighs_kept_markets_by_spend(spark):
+    # Dropped: market 3 pays 121 per true hour, 4 and 5 have a negative increment.
     marginal = spark.createDataFrame(
-        [("low", 1, 100.0, 10.0, 1.0, None), ("low", 2, 300.0, 20.0, 2.0, 4.0),
-         ("low", 3, 50.0, 130.0, 1.0, 1.0), ("low", 4, 50.0, -1.0, 1.0, 1.0),
-         ("low", 0, 500.0, 15.0, 1.0, 1.0)],
-        "scenario string, market_id int, spend double, m_new_workers double, m_wad double, m_hours double")
-    row, = cohorts.market_blend_frame(marginal, cap=120.0).collect()
-    assert (row.markets, row.m_new_workers, row.m_wad, row.m_hours) == (2, 17.5, 1.75, 3.0)
+        [("low", 1, 100.0, 5.0, 500.0, 1.0, None), ("low", 2, 300.0, None, 20.0, 2.0, 144.0),
+         ("low", 3, 50.0, 5.0, 13.0, 1.0, 145.2), ("low", 4, 50.0, 5.0, -1.0, 1.0, 1.0),
+         ("low", 5, 50.0, -5.0, 1.0, 1.0, 1.0), ("low", 0, 500.0, 5.0, 15.0, 1.0, 1.0),
+         ("first", 1, 50.0, None, None, None, None)],
+        "scenario string, market_id int, spend double, m_applicants double, m_new_workers double, "
+        "m_wad double, m_hours double")
+    rows = {r.scenario: tuple(r)[1:] for r in cohorts.market_blend_frame(marginal, cap=120.0).collect()}
+    assert rows == {"low": (2, 140.0, 1.75, 108.0), "first": (1, None, None, None)}
