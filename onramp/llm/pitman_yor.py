@@ -1,16 +1,18 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Every frequent word has a restaurant for the words that follow it.  A customer
-is one occurrence, a table serves one word, and opening a table sends a customer
-to the parent restaurant that all contexts share, whose own parent is uniform.
-The number of tables is resampled by Gibbs sweeps, and the predictive
-probabilities of the sweeps after the first ones are averaged.
-
-Restaurants know the most frequent words and one symbol for all others, so their
-size is bounded whatever the corpus.  Which other word it is, or that it is
-unknown, comes from one more Pitman-Yor distribution over all words of the
-training texts.  Its counts, exact for every word, stay distributed: frequent
-words are looked up in place, the rest by a join.
+Every word has a restaurant for the words that follow it.  A customer is one
+occurrence, a table serves one word, and opening a table sends a customer to the
+parent restaurant that all contexts share, whose own parent is uniform over the
+training words and one symbol for unknown ones.  The number of tables is
+resampled by Gibbs sweeps, and the seatings after the first ones are averaged.
+
+All counts stay distributed.  A word that follows another once has one table
+there, so only repeated pairs are seated anew.  They lie in blocks, ordered by
+context; before a sweep each block is told the state of the words in it, and
+after it the tables are summed per word.  Random numbers follow from the pair
+and the sweep, so the result does not depend on how the blocks are dealt.
+
+Texts look up frequent words and pairs in place, the rest by joins.
 """
 
 from __future__ import annotations
@@ -20,14 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.llm import bytes_np as text_np
-from onramp.sources.sinks import materialize
+from onramp.llm.id_filter import possible_ids
+from onramp.llm.phases import materialize
 
-SYMBOLS = 2048
 LOCAL_WORDS = 1 << 18
+LOCAL_PAIRS = 1 << 20
+BLOCK_PAIRS = 1 << 17
+FILTER_BITS = 1 << 27
+COUNT_BYTES = 1 << 22
 SWEEPS = 12
 BURN_IN = 4
 STRENGTH = 1.0
@@ -42,104 +49,106 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``n`` over the rows of ``text``."""
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key per pair of word hashes; :func:`pair_key` gives the same for columns."""
+    return context ^ (word << np.uint64(1) | word >> np.uint64(63))
+
+
+def pair_key() -> Column:
+    return F.col("context").bitwiseXOR(F.shiftleft("word", 1).bitwiseOR(F.shiftrightunsigned("word", 63)))
+
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``context``, ``word`` and ``n``: how often each word follows each; a first word follows an end."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_np.text_buffer(batch.column("text"))
-            found = [np.unique(tokens(part, cuts)[0], return_counts=True)
-                     for _, _, part, cuts in text_np.slices(data, offsets)]
-            for word, n in found:
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            for _, _, part, cuts in text_np.slices(data, offsets, COUNT_BYTES):
+                word = tokens(part, cuts)[0]
+                context = np.append(END, word[:-1])
+                _, one, n = np.unique(pair_keys(context, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([_signed(context[one]), _signed(word[one]), pa.array(n)],
+                                                 ["context", "word", "n"])
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.select("text").mapInArrow(count, "context long, word long, n long")
+            .groupBy("context", "word").agg(F.sum("n").alias("n")))
 
 
-def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words above the least count that at most ``most`` words reach, by descending count."""
-    levels = sorted(counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().to_pylist(),
-                    key=lambda r: -r["n"])
+def most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The rows above the least ``n`` that at most ``most`` rows reach."""
+    levels = sorted(counts.groupBy("n").agg(F.count("*").alias("rows")).toArrow().to_pylist(), key=lambda r: -r["n"])
     total, least = 0, None
     for level in levels:
-        total += level["words"]
+        total += level["rows"]
         if total > most:
             break
         least = level["n"]
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found = counts.where(F.col("n") >= least).toArrow()
-    word, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.lexsort((word, -n))
-    return word[order], n[order]
+    return counts.where(F.lit(False) if least is None else F.col("n") >= least).toArrow()
 
 
 @dataclasses.dataclass(frozen=True)
-class Vocabulary:
-    """Frequent words in hash order, with their counts and symbols; totals of all words."""
-
-    word: np.ndarray
-    count: np.ndarray
-    symbol: np.ndarray
-    symbols: int
-    all_tokens: int
-    all_words: int
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each hash, or -1."""
-        if not len(self.word):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.word, hashes), len(self.word) - 1)
-        return np.where(self.word[at] == hashes, at, -1)
-
-    def symbol_at(self, places: np.ndarray) -> np.ndarray:
-        return np.where(places >= 0, self.symbol[places], self.symbols - 1) if len(self.symbol) \
-            else np.full(len(places), self.symbols - 1)
-
-
-def build_vocabulary(counts: DataFrame, symbols: int = SYMBOLS, local_words: int = LOCAL_WORDS) -> Vocabulary:
-    word, n = most_frequent(counts, local_words)
-    symbol = np.minimum(np.arange(len(word)), symbols - 1)
-    order = np.argsort(word)
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return Vocabulary(word[order], n[order], symbol[order], symbols, totals[0], totals[1])
-
-
-def follower_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each symbol follows each symbol; a text's first word follows an end."""
-    size = vocabulary.symbols
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            data, offsets = text_np.text_buffer(batch.column("text"))
-            for _, _, part, cuts in text_np.slices(data, offsets):
-                found = vocabulary.symbol_at(vocabulary.find(np.append(END, tokens(part, cuts)[0])))
-                cell, n = np.unique(found[:-1] * size + found[1:], return_counts=True)
-                total[cell] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["cell", "n"])
-
-    found = (texts.select("text").mapInArrow(count, "cell long, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())  # at most symbols ** 2 rows
-    out = np.zeros(size * size, np.int64)
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(size, size)
-
-
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+class Lookup:
+    """Values of 64-bit keys, in the order of the keys."""
+
+    key: np.ndarray
+    values: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, table: pa.Table, key: str) -> Lookup:
+        keys = table[key].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], {c: table[c].to_numpy()[order] for c in table.column_names if c != key})
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1."""
+        if not len(self.key):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.key, keys), len(self.key) - 1)
+        return np.where(self.key[at] == keys, at, -1)
+
+    def get(self, name: str, places: np.ndarray) -> np.ndarray:
+        """The value at each place, NaN at -1."""
+        out = np.full(len(places), np.nan)
+        out[places >= 0] = self.values[name][places[places >= 0]]
+        return out
+
+
+def binomial(n: np.ndarray, chance: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Binomial draws by inversion of ``uniform``; ``n * chance`` is small."""
+    out = np.zeros(len(n), np.int64)
+    mass = (1 - chance) ** n
+    left = uniform - mass
+    more = np.flatnonzero((left >= 0) & (n > 0))
+    while len(more):
+        out[more] += 1
+        k = out[more]
+        mass[more] *= (n[more] - k + 1) / k * chance[more] / (1 - chance[more])
+        left[more] -= mass[more]
+        more = more[(left[more] >= 0) & (k < n[more])]
+    return out
+
+
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, key: np.ndarray, sweep: int) -> np.ndarray:
     """Tables after seating ``customers`` one after another.
 
-    ``opening`` is the weight of a new table for the dish.  Later customers come
-    in groups of an eighth of those seated, so the work grows with the logarithm
-    of the count.
+    ``opening`` is the weight of a new table for the dish, ``key`` names the
+    dish in its restaurant.  Later customers come in groups of an eighth of those
+    seated, so the work grows with the logarithm of the count.
     """
     tables = np.ones(len(customers), np.int64)
     seated = np.ones(len(customers), np.int64)
     active = np.flatnonzero(customers > 1)
+    state = text_np.mix(key.view(np.uint64) + np.uint64(sweep + 1))
     while len(active):
-        group = np.minimum(np.maximum(seated[active] // 8, 1), customers[active] - seated[active])
         new = opening[active] / (opening[active] + seated[active] - discount * tables[active])
-        tables[active] += rng.binomial(group, new)
+        group = np.minimum(np.maximum(seated[active] // 8, 1), customers[active] - seated[active])
+        group = np.minimum(group, np.ceil(32 / new).astype(np.int64))
+        state[active] = text_np.mix(state[active] + END)
+        tables[active] += binomial(group, new, (state[active] >> np.uint64(11)) * 2.0 ** -53)
         seated[active] += group
         active = active[seated[active] < customers[active]]
     return tables
@@ -150,104 +159,249 @@ def discount_from(once: int, twice: int) -> float:
     return min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.05
 
 
-def discount_of(counts: np.ndarray) -> float:
-    return discount_from(int((counts == 1).sum()), int((counts == 2).sum()))
+def blocks_of(pairs: DataFrame) -> DataFrame:
+    """Pairs in rows of up to ``BLOCK_PAIRS``: ``block`` and the bytes of ``context``, ``word`` and ``n``."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, block = [], 0, TaskContext.get().partitionId() << 32
 
+        def packed() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), *[pa.array([table[c].to_numpy().tobytes()], pa.binary()) for c in names]],
+                ["block", *names])
 
-def predictive(counts: np.ndarray, sweeps: int = SWEEPS, burn_in: int = BURN_IN, seed: int = 0) -> np.ndarray:
-    """Averaged probability of each symbol (column) after each symbol (row)."""
-    rng = np.random.default_rng(seed)
-    size = len(counts)
-    context, dish = np.nonzero(counts)
-    customers = counts[context, dish]
-    served = counts.sum(axis=1)
-    discount = discount_of(customers)
-    tables = np.ones(len(customers), np.int64)
-    parent = np.full(size, 1.0 / size)
-    average = np.zeros((size, size), np.float32)
+        names = ["context", "word", "n"]
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= BLOCK_PAIRS:
+                yield packed()
+                held, rows, block = [], 0, block + 1
+        if rows:
+            yield packed()
+
+    return pairs.repartitionByRange("context", "word").sortWithinPartitions("context", "word").mapInArrow(
+        pack, "block long, context binary, word binary, n binary")
+
+
+def _longs(table: pa.Table | pa.RecordBatch, name: str, row: int = 0) -> np.ndarray:
+    return np.frombuffer(table.column(name)[row].as_py(), np.int64)
+
+
+@dataclasses.dataclass(frozen=True)
+class Model:
+    """``words`` (``word``, ``n``, ``back``, ``share``) and ``pairs`` (``pair``, ``n``, ``mass``).
+
+    A word follows a context seen ``n`` times with probability
+    ``mass / (STRENGTH + n) + back * share``: the pair's mass, the context's
+    weight of the parent restaurant and the word's share of that.  ``once`` is
+    the mass of every pair seen once, ``unknown`` the share of unknown words.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
+    once: float
+    unknown: float
+    all_tokens: int
+    all_words: int
+
+
+def learn(texts: DataFrame, sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> Model:
+    """The model of the rows of ``text``."""
+    pairs = materialize(pair_counts(texts), "pair-counts")
+    single = F.count_if(F.col("n") == 1)
+    words = materialize(
+        pairs.groupBy("word").agg(F.sum("n").alias("n"), single.alias("single_in"), F.count("*").alias("arrived"))
+        .join(pairs.groupBy(F.col("context").alias("word")).agg(single.alias("single_out"), F.count("*").alias("occupied")),
+              "word"), "words")
+    # A word seen once has one table in every restaurant; its state never changes.
+    rare = words.where("n = 1").select("word", "n")
+    state = words.where("n > 1").withColumn("above", F.lit(1).cast("long")).withColumns(
+        {"occupied_sum": F.lit(0).cast("long"), "share_sum": F.lit(0.0)})
+    all_tokens, all_words, lone = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), single).first()
+    size = all_words + 1
+    twice = F.count_if(F.col("n") == 2)
+    discount = discount_from(*pairs.agg(single, twice).first())
+
+    def totals(now: DataFrame) -> tuple[float, int, int]:
+        one, two, arrived, above = now.agg(
+            F.count_if(F.col("arrived") == 1), F.count_if(F.col("arrived") == 2),
+            F.coalesce(F.sum("arrived"), F.lit(0)), F.coalesce(F.sum("above"), F.lit(0))).first()
+        return discount_from(one + lone, two), arrived + lone, above + lone
+
+    blocks = materialize(blocks_of(pairs.where("n > 1")), "pair-blocks")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = np.unique(np.concatenate([_longs(batch, "context", row), _longs(batch, "word", row)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), batch.column("block")[row].as_py())), pa.array(found)], ["block", "word"])
+
+    readers = materialize(blocks.select("block", "context", "word").mapInArrow(read, "block long, word long"), "readers")
+
+    def seat_blocks(sweep: int):
+        def draw(block: pa.Table, news: pa.Table) -> pa.Table:
+            names = news["word"].to_numpy()
+            order = np.argsort(names)
+            names, occupied, share = (news[c].to_numpy()[order] for c in ("word", "occupied", "share"))
+            context, word, n = (_longs(block, c) for c in ("context", "word", "n"))
+            u, w = np.searchsorted(names, context), np.searchsorted(names, word)
+            tables = seat(n, (STRENGTH + discount * occupied[u]) * share[w], discount,
+                          pair_keys(context.view(np.uint64), word.view(np.uint64)), sweep)
+            sums = [np.bincount(at, tables, minlength=len(names)).astype(np.int64) for at in (u, w)]
+            return pa.table({"block": block["block"], **{name: pa.array([a.tobytes()], pa.binary()) for name, a in zip(
+                ("tables", "names", "out", "in"), (tables, names, *sums))}})
+        return draw
+
+    def seat_above(sweep: int, upper: float):
+        weight = (STRENGTH + upper * all_words) / size
+
+        @F.arrow_udf("bigint")
+        def draw(word: pa.Array, customers: pa.Array) -> pa.Array:
+            n = customers.to_numpy()
+            return pa.array(seat(n, np.full(len(n), weight), upper, word.to_numpy(), sweep))
+
+        return draw
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield pa.RecordBatch.from_arrays([pa.array(_longs(batch, c, row)) for c in ("names", "out", "in")],
+                                                 ["word", "out", "in"])
+
+    upper, arrived, above = totals(state)
+    share, rare_share, unknown, drawn = F.lit(1.0 / size), 0.0, 0.0, []
     for sweep in range(sweeps):
-        occupied = np.bincount(context, tables, minlength=size)
-        tables = seat(customers, (STRENGTH + discount * occupied[context]) * parent[dish], discount, rng)
-        arrived = np.bincount(dish, tables, minlength=size).astype(np.int64)
-        there = np.flatnonzero(arrived)
-        above = np.zeros(size)
-        if len(there):
-            upper = discount_of(arrived)
-            above[there] = seat(arrived[there], np.full(len(there), (STRENGTH + upper * len(there)) / size), upper, rng)
-            parent = ((arrived - upper * above + (STRENGTH + upper * above.sum()) / size)
-                      / (STRENGTH + arrived.sum()))
+        news = readers.join(state.select("word", "occupied", share.alias("share")), "word")
+        seated = blocks.groupBy("block").cogroup(news.groupBy("block")).applyInArrow(
+            seat_blocks(sweep), "block long, tables binary, names binary, out binary, in binary")
+        if sweep >= burn_in:
+            seated = materialize(seated, "seated")
+            drawn.append(seated.select("block", "tables"))
+        opened = (seated.select("names", "out", "in").mapInArrow(unpack, "word long, out long, in long")
+                  .groupBy("word").agg(F.sum("out").alias("out"), F.sum("in").alias("in")))
+        total = lambda single_, more: F.col(single_) + F.coalesce(F.col(more), F.lit(0))
+        state = materialize(
+            state.join(opened, "word", "left")
+            .select("word", "n", "single_in", "single_out", total("single_out", "out").alias("occupied"),
+                    total("single_in", "in").alias("arrived"), "occupied_sum", "share_sum")
+            .withColumn("above", seat_above(sweep, upper)("word", "arrived")), "restaurants")
+        seated_with = upper
+        upper, arrived, above = totals(state)
+        base = (STRENGTH + seated_with * above) / size
+        share = (F.col("arrived") - seated_with * F.col("above") + base) / (STRENGTH + arrived)
         if sweep >= burn_in:
-            occupied = np.bincount(context, tables, minlength=size)
-            back_off = (STRENGTH + discount * occupied) / (STRENGTH + served)
-            average += np.outer(back_off, parent).astype(np.float32)
-            average[context, dish] += (customers - discount * tables) / (STRENGTH + served[context])
-    return average / max(sweeps - burn_in, 1)
+            state = state.withColumns({"occupied_sum": F.col("occupied_sum") + F.col("occupied"),
+                                       "share_sum": F.col("share_sum") + share})
+            rare_share += (1 - seated_with + base) / (STRENGTH + arrived) / (sweeps - burn_in)
+            unknown += base / (STRENGTH + arrived) / (sweeps - burn_in)
+
+    def weigh(block: pa.Table, seatings: pa.Table) -> pa.Table:
+        context, word, n = (_longs(block, c) for c in ("context", "word", "n"))
+        tables = sum(_longs(seatings, "tables", row) for row in range(seatings.num_rows)) / seatings.num_rows
+        return pa.table({"pair": _signed(pair_keys(context.view(np.uint64), word.view(np.uint64))), "n": n,
+                         "mass": n - discount * tables})
+
+    every = drawn[0]
+    for more in drawn[1:]:
+        every = every.unionByName(more)
+    masses = materialize(blocks.groupBy("block").cogroup(every.groupBy("block")).applyInArrow(
+        weigh, "pair long, n long, mass double"), "pair-masses")
+    kept = sweeps - burn_in
+    back = lambda occupied: (STRENGTH + discount * occupied) / (STRENGTH + F.col("n"))
+    known = materialize(
+        state.select("word", "n", back(F.col("occupied_sum") / kept).alias("back"), (F.col("share_sum") / kept).alias("share"))
+        .unionByName(rare.select("word", "n", back(F.lit(1)).alias("back"), F.lit(rare_share).alias("share"))), "known-words")
+    once = pairs.where("n = 1").select(pair_key().alias("pair"), "n", F.lit(1 - discount).alias("mass"))
+    return Model(known, masses.unionByName(once), 1 - discount, unknown if all_words else 1.0, all_tokens, all_words)
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text",
-                symbols: int = SYMBOLS, local_words: int = LOCAL_WORDS) -> DataFrame:
+                local_words: int = LOCAL_WORDS, local_pairs: int = LOCAL_PAIRS) -> DataFrame:
     """Learn from the rows where ``training`` holds and score every row of ``docs``.
 
     Gives ``n_tokens`` (with one end each), ``n_known``, ``train_tokens``,
     ``base_score`` (smoothed single words) and ``score``: log10 probabilities of
     the whole text, over the training words and one symbol for unknown ones.  A
     null text is empty and consists of its end.  Repeated rows count as often as
-    they occur.
+    they occur.  The most frequent words and pairs are looked up in place.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                         F.coalesce(training, F.lit(False)).alias("training"))
-    learned = texts.where("training")
-    counts = materialize(word_counts(learned), "word-counts")
-    known = build_vocabulary(counts, symbols, local_words)
-    follow = np.log10(predictive(follower_counts(learned, known)))
-
-    named = known.count[known.symbol < symbols - 1]
-    other_tokens, other_words = known.all_tokens - int(named.sum()), known.all_words - len(named)
-    rare = {r["n"]: r["words"] for r in counts.where("n <= 2").groupBy("n").agg(F.count("*").alias("words")).collect()}
-    discount = discount_from(rare.get(1, 0), rare.get(2, 0))
-    unseen = np.log10((STRENGTH + discount * other_words) / (STRENGTH + other_tokens))
-    base_total = known.all_tokens + 0.5 * (known.all_words + 1)
-
-    def other_word(n):  # works for arrays and columns alike
-        return (n - discount) / (STRENGTH + other_tokens)
+    model = learn(texts.where("training"))
+    words = Lookup.of(most_frequent(model.words, local_words), "word")
+    several = model.pairs.where("n > 1")
+    pairs = Lookup.of(most_frequent(several, local_pairs).drop(["n"]), "pair")
+    repeated = possible_ids(several, "pair", FILTER_BITS)
+    base_total = model.all_tokens + 0.5 * (model.all_words + 1)
+    once = model.once
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_np.text_buffer(batch.column("text"))
+            learned = batch.column("training").to_numpy(zero_copy_only=False)
             for lo, hi, part, cuts in text_np.slices(data, offsets):
-                found, first = tokens(part, cuts)
-                place = known.find(found)
-                here = place >= 0
-                n = np.where(here, known.count[place], 0) if len(known.count) else np.zeros(len(place))
-                symbol = known.symbol_at(place)
-                before = np.append(known.symbol_at(known.find(np.array([END]))), symbol[:-1])
-                score = follow[before, symbol].astype(float)
-                named_here = here & (symbol == symbols - 1)
-                score[named_here] += np.log10(other_word(n[named_here]))
-                base = np.where(here, np.log10((n + 0.5) / base_total), 0.0)
-                away = np.flatnonzero(~here)
+                word, first = tokens(part, cuts)
+                context = np.append(END, word[:-1])
+                key, here = pair_keys(context, word), words.find(word)
+                before = np.append(words.find(context[:1]), here[:-1])
+                mass = pairs.get("mass", pairs.find(key))
+                # What a training text holds and no filter knows occurs once.
+                mass[np.isnan(mass) & np.repeat(learned[lo:hi], np.diff(first)) & ~repeated.holds(key.view(np.int64))] = once
+                n, served = words.get("n", here), words.get("n", before)
+                back, share = words.get("back", before), words.get("share", here)
+                score = np.log10(mass / (STRENGTH + served) + back * share)
+                base = np.log10((n + 0.5) / base_total)
+                near = (here >= 0) & (before >= 0)
+                open_, far = np.flatnonzero(near & np.isnan(mass)), np.flatnonzero(~near)
                 at = first[:-1]
+
+                def lists(rows: np.ndarray, **columns: np.ndarray) -> pa.Array:
+                    arrays = [pa.array(c[rows], from_pandas=True) for c in columns.values()]
+                    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, first), pa.int32()),
+                                                    pa.StructArray.from_arrays(arrays, list(columns)))
+
+                # A word found here gets the pair's key, which spreads its rows over the tasks of a join.
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(lo, hi - lo), pa.array(np.diff(first)),
-                     pa.array(np.add.reduceat(here.astype(np.int64), at)), pa.array(np.add.reduceat(base, at)),
-                     pa.array(np.add.reduceat(score, at)),
-                     pa.ListArray.from_arrays(pa.array(np.searchsorted(away, first), pa.int32()),
-                                              pa.array(found[away].view(np.int64)))],
-                    ["id", "n_tokens", "known_here", "base_here", "score_here", "away"])
+                     pa.array(np.add.reduceat((here >= 0).astype(np.int64), at)),
+                     pa.array(np.add.reduceat(np.nan_to_num(base), at)), pa.array(np.add.reduceat(np.nan_to_num(score), at)),
+                     lists(open_, pair=key.view(np.int64), served=served.astype(np.float32), rest=back * share),
+                     lists(far, pair=key.view(np.int64), context=np.where(before >= 0, key, context).view(np.int64),
+                           word=np.where(here >= 0, key, word).view(np.int64), served=served.astype(np.float32),
+                           back=back.astype(np.float32), share=share, mass=mass.astype(np.float32))],
+                    ["id", "n_tokens", "known_here", "base_here", "score_here", "open", "far"])
 
     key = docs.schema[id_column].dataType.simpleString()
-    rated = materialize(texts.select("id", "text").mapInArrow(
-        rate, f"id {key}, n_tokens long, known_here long, base_here double, score_here double, away array<bigint>")
-        .withColumn("row", F.monotonically_increasing_id()), "scores")
-    n = F.coalesce("n", F.lit(0))
-    away = (rated.select("row", F.explode("away").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(
-                F.count("n").alias("known_away"), F.sum(F.log10((n + 0.5) / base_total)).alias("base_away"),
-                F.sum(F.when(n > 0, F.log10(other_word(n))).otherwise(float(unseen))).alias("score_away")))
+    rated = materialize(texts.mapInArrow(
+        rate, f"id {key}, n_tokens long, known_here long, base_here double, score_here double, "
+              "open array<struct<pair: bigint, served: float, rest: double>>, "
+              "far array<struct<pair: bigint, context: bigint, word: bigint, served: float, back: float, share: double, "
+              "mass: float>>").withColumn("row", F.monotonically_increasing_id()), "scores")
+
+    contexts = model.words.select(F.col("word").alias("context"), F.col("n").alias("context_n"),
+                                  F.col("back").alias("context_back"))
+    followers = model.words.select("word", F.col("n").alias("word_n"), F.col("share").alias("word_share"))
+    away = F.col("share").isNull()
+    far = (rated.select("row", F.inline("far")).join(contexts, "context", "left").join(followers, "word", "left")
+           .select("row", "pair", F.coalesce("served", "context_n", F.lit(0.0)).alias("served"),
+                   (F.coalesce("back", "context_back", F.lit(1.0))
+                    * F.coalesce("share", "word_share", F.lit(float(model.unknown)))).alias("rest"), "mass",
+                   (away & F.col("word_n").isNotNull()).cast("long").alias("known"),
+                   F.when(away, F.log10((F.coalesce("word_n", F.lit(0)) + 0.5) / base_total)).otherwise(0.0).alias("base")))
+    near = rated.select("row", F.inline("open")).withColumns(
+        {"mass": F.lit(None).cast("double"), "known": F.lit(0).cast("long"), "base": F.lit(0.0)})
+    asked = rated.select(F.explode("open.pair").alias("pair")).unionByName(rated.select(F.explode("far.pair").alias("pair")))
+    found = model.pairs.where(possible_ids(asked, "pair")("pair")).select("pair", F.col("mass").alias("pair_mass"))
+    rest = (near.unionByName(far).join(found, "pair", "left").groupBy("row").agg(
+        F.sum("known").alias("known_away"), F.sum("base").alias("base_away"),
+        F.sum(F.log10(F.coalesce("mass", "pair_mass", F.lit(0.0)) / (STRENGTH + F.col("served")) + F.col("rest")))
+        .alias("score_away")))
     zero = lambda c: F.coalesce(c, F.lit(0))
-    return (rated.drop("away").join(away, "row", "left").select(
+    return (rated.drop("open", "far").join(rest, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("known_here") + zero("known_away")).alias("n_known"),
-        F.lit(known.all_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.all_tokens).cast("long").alias("train_tokens"),
         (F.col("base_here") + zero("base_away")).alias("base_score"),
         (F.col("score_here") + zero("score_away")).alias("score")))
 

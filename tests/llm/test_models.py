@@ -45,7 +45,7 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark, texts):
 
 def test_scores_follow_exact_counts(documents, texts):
     training = F.col("doc_id") % 2 == 0
-    rows = {r["doc_id"]: r for r in pitman_yor.score_texts(documents, training, symbols=16, local_words=40).collect()}
+    rows = {r["doc_id"]: r for r in pitman_yor.score_texts(documents, training, local_words=40, local_pairs=40).collect()}
     split = lambda t: (t or "").translate(str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})).split() + [None]
     counts = Counter(w for i, t in texts if i is not None and i % 2 == 0 for w in split(t))
     total, kinds = sum(counts.values()), len(counts)
@@ -59,10 +59,30 @@ def test_scores_follow_exact_counts(documents, texts):
     assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
 
 
-def test_predictions_are_distributions():
-    counts = np.random.default_rng(1).poisson(0.6, (30, 30))
-    counts[4] = 0
-    assert np.allclose(pitman_yor.predictive(counts).sum(axis=1), 1, atol=1e-4)
+def test_predictions_are_distributions(documents):
+    model = pitman_yor.learn(documents.select(F.coalesce("text", F.lit("")).alias("text")))
+    words = model.words.collect()
+    assert math.isclose(sum(r["share"] for r in words) + model.unknown, 1, abs_tol=1e-9)
+    pairs = {r["pair"]: r["mass"] for r in model.pairs.collect()}
+    counted = pitman_yor.pair_counts(documents).withColumn("pair", pitman_yor.pair_key()).collect()
+    mass = Counter()
+    for r in counted:
+        mass[r["context"]] += pairs[r["pair"]]
+    assert len(pairs) == len(counted) and len(words) == len(mass)
+    for r in words:
+        assert math.isclose(mass[r["word"]] / (pitman_yor.STRENGTH + r["n"]) + r["back"], 1, abs_tol=1e-9)
+
+
+def test_followers_of_rare_words_are_learned(spark):
+    common = " ".join(f"common{i}" for i in range(2500))
+    rows = [(i, common, True) for i in range(4)]
+    rows += [(10 + i, f"left{i % 50} right{i % 50}", True) for i in range(100)]
+    rows += [(200 + i, f"left{i} right{i}", False) for i in range(50)]
+    rows += [(300 + i, f"left{i} right{(i + 1) % 50}", False) for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    for local in ({}, {"local_words": 100, "local_pairs": 100}):
+        score = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(table, F.col("training"), **local).collect()}
+        assert all(score[200 + i] > score[300 + i] + 1 for i in range(50))
 
 
 def test_no_documents(spark, no_documents):
