@@ -6,21 +6,25 @@ everywhere, so the set of a text's spots tells what it says and survives edits
 around it.  Where a text goes without common words for a while, every content
 word starts a chain.
 
-A fingerprint holds the number of distinct spots and the smallest of their
-hashes.  Two fingerprints are compared by the Jaccard similarity of their sets;
-sets whose lengths alone keep them below a wanted similarity are not compared.
+A fingerprint holds the number of distinct spots and all their hashes.  Two
+fingerprints are compared by the exact Jaccard similarity of their sets; sets
+whose lengths alone keep them below a wanted similarity are not compared.  The
+search for similar documents deals them by set length, so that a document only
+meets those of its own and the next shorter range of lengths.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.llm.phases import materialize
 
 
-HASHES = 64
 REACH = 4
+ALIKE = 0.44
 
 # Frequent function words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -67,28 +71,62 @@ def spots(text: Column) -> Column:
     return F.sort_array(F.array_distinct(_let(words, chains)))
 
 
-def sketch(text: Column) -> Column:
-    """``length`` (distinct spots) and the ``HASHES`` smallest spot ``hashes``."""
-    return _let(spots(text), lambda s: F.struct(F.size(s).alias("length"), F.slice(s, 1, HASHES).alias("hashes")))
-
-
-def fingerprint(sketched: Column) -> Column:
-    """A sketch as text: the length, then each hash as eight hexadecimal digits."""
-    digits = F.transform(sketched["hashes"], lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
-    return F.concat(sketched["length"].cast("string"), F.lit(":"), F.array_join(digits, ""))
+def fingerprint(found: Column) -> Column:
+    """Spots as text: their number, then each hash as eight hexadecimal digits."""
+    digits = F.transform(found, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+    return F.concat(F.array_size(found).cast("string"), F.lit(":"), F.array_join(digits, ""))
 
 
 def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
-    """Jaccard similarity of two sketched sets, exact for sets of up to ``HASHES`` spots.
+    """Jaccard similarity of two sets of spots.
 
     The shorter length over the longer bounds it; a pair bounded below ``least``
     is 0 without a comparison.  Two empty sets are alike, an empty one is unlike
     any other.
     """
-    shorter, longer = F.least(a["length"], b["length"]), F.greatest(a["length"], b["length"])
-    seen = F.slice(F.sort_array(F.array_union(a["hashes"], b["hashes"])), 1, HASHES)
-    both = _let(seen, lambda u: F.size(F.array_intersect(u, F.array_intersect(a["hashes"], b["hashes"]))) / F.size(u))
-    return (F.when(longer == 0, 1.0).when((shorter == 0) | (shorter < least * longer), 0.0).otherwise(both))
+    n, m = F.array_size(a), F.array_size(b)
+    shorter, longer = F.least(n, m), F.greatest(n, m)
+    both = _let(F.array_size(F.array_intersect(a, b)), lambda common: common / (n + m - common))
+    return (F.when(longer == 0, 1.0).when((shorter == 0) | (shorter < least * longer - 1e-9), 0.0).otherwise(both))
+
+
+def similar_documents(docs: DataFrame, least: float = ALIKE, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Pairs ``a``, ``b`` of documents whose ``likeness`` is at least ``least`` (above 0, below 1).
+
+    Documents with equal sets of spots are compared with others once, under
+    their smallest id ``a``, to which each of them is linked.  Documents without
+    spots or without an id are not compared.
+
+    Two sets that are alike enough share one of their rarest spots: all but
+    ``least`` of a set, and one more.  Only those are looked up, among sets whose
+    length can reach ``least``.
+    """
+    rows = (docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), spots(F.coalesce(F.col(text), F.lit("")))
+            .alias("spots")).where(F.array_size("spots") > 0))
+    rows = materialize(rows, "spots")
+    sets = materialize(rows.groupBy("spots").agg(F.min("id").alias("id")), "spot-sets")
+    each = sets.select("id", F.array_size("spots").alias("length"), F.explode("spots").alias("spot"))
+    common = each.groupBy("spot").agg(F.count("*").alias("n"))
+    # Slightly wider than needed, so that rounding never puts a range between two sets.
+    ranges = F.floor(F.log("length") / math.log(1.001 / least)).cast("int")
+    kept = F.col("length") - F.ceil(least * F.col("length") - 1e-9) + 1
+    rare = (each.join(common, "spot").groupBy("id", "length").agg(F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("by_count"))
+            .select("id", "length", ranges.alias("range"), F.explode(F.slice("by_count", F.lit(1), kept.cast("int"))["spot"]).alias("spot")))
+    rare = materialize(rare, "rare-spots")
+    probes = rare.select(F.col("id").alias("b"), F.col("length").alias("longer"), "spot",
+                         F.explode(F.array(F.col("range"), F.col("range") - 1)).alias("range"))
+    met = (rare.withColumnRenamed("id", "a").join(probes, ["spot", "range"])
+           .where((F.col("length") >= least * F.col("longer") - 1e-9)
+                  & ((F.col("length") < F.col("longer")) | (F.col("length") == F.col("longer")) & (F.col("a") < F.col("b"))))
+           .select("a", "b").distinct())
+    pairs = (met.join(sets.select(F.col("id").alias("a"), F.col("spots").alias("spots_a")), "a")
+             .join(sets.select(F.col("id").alias("b"), F.col("spots").alias("spots_b")), "b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                     likeness(F.col("spots_a"), F.col("spots_b"), least).alias("likeness"))
+             .where(F.col("likeness") >= least))
+    copies = (rows.join(sets.withColumnRenamed("id", "a"), "spots").where("id <> a")
+              .select("a", F.col("id").alias("b"), F.lit(1.0).alias("likeness")).distinct())
+    return pairs.unionByName(copies)
 
 
 def following(ids: DataFrame) -> DataFrame:
@@ -127,7 +165,7 @@ def edit_survival(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
         F.col("next_id").alias("id"), F.col("id").alias("for_id"), third(F.col("chars")).alias("chars"))
     heads = (named.join(wanted.hint("merge"), "id")
              .select("for_id", F.struct(F.substring("text", F.lit(1), F.col("chars")).alias("head"),
-                                        sketch(F.col("text")).alias("sketch")).alias("next"))
+                                        spots(F.col("text")).alias("spots")).alias("next"))
              .groupBy("for_id").agg(F.min("next").alias("next")))
     taken = third(F.length("text"))
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - taken),
@@ -135,10 +173,10 @@ def edit_survival(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     nameless = rows.where("id is null").select("id", "text", F.lit(None).cast(heads.schema["next"].dataType).alias("next"))
     paired = named.join(heads.hint("merge"), F.col("id") == F.col("for_id")).select("id", "text", "next")
     return (paired.unionByName(nameless)
-            .select("id", F.length("text").cast("long").alias("n_chars"), sketch(F.col("text")).alias("own"),
-                    edited.alias("edited"), F.col("next.sketch").alias("next"))
+            .select("id", F.length("text").cast("long").alias("n_chars"), spots(F.col("text")).alias("own"),
+                    edited.alias("edited"), F.col("next.spots").alias("next"))
             .select("id", "n_chars", F.sha2(F.encode("edited", "utf-8"), 256).alias("edited_sha256"), "own",
-                    sketch(F.col("edited")).alias("changed"), "next")
+                    spots(F.col("edited")).alias("changed"), "next")
             .select(F.col("id").alias(id_column), "n_chars", "edited_sha256",
                     fingerprint(F.col("own")).alias("fingerprint"),
                     fingerprint(F.col("changed")).alias("edited_fingerprint"),

@@ -58,6 +58,28 @@ def test_items_inside_documents(spark, documents, texts):
     assert clean == {i for i, _ in texts} - {i for i, _, _ in want}
 
 
+def spot_set(fingerprint):
+    length, digits = fingerprint.split(":")
+    found = {digits[i:i + 8] for i in range(0, len(digits), 8)}
+    assert len(found) == int(length)
+    return found
+
+
+def test_search_finds_all_similar_documents(documents, texts):
+    rows = spot_fingerprints.edit_survival(documents).select("doc_id", "fingerprint").collect()
+    known = {r["doc_id"]: spot_set(r["fingerprint"]) for r in rows if r["doc_id"] is not None}
+    for least in (0.44, 0.8):
+        first = {}
+        for i in sorted(known):
+            first.setdefault(frozenset(known[i]), i)
+        want = {(first[frozenset(s)], i): 1.0 for i, s in known.items() if s and first[frozenset(s)] != i}
+        alone = sorted(i for s, i in first.items() if s)
+        want |= {(i, j): len(known[i] & known[j]) / len(known[i] | known[j]) for i in alone for j in alone
+                 if i < j and len(known[i] & known[j]) >= least * len(known[i] | known[j])}
+        found = spot_fingerprints.similar_documents(documents, least).collect()
+        assert {(r["a"], r["b"]): r["likeness"] for r in found} == want and len(found) == len(want) > 5
+
+
 def test_fingerprints_and_the_edited_text(documents, texts):
     rows = {r["doc_id"]: r for r in spot_fingerprints.edit_survival(documents).collect()}
     order = [(i, t or "") for i, t in reversed(texts) if i is not None]
@@ -69,6 +91,9 @@ def test_fingerprints_and_the_edited_text(documents, texts):
         assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert by_text.setdefault(text, rows[i]["fingerprint"]) == rows[i]["fingerprint"]
         assert 0 <= rows[i]["near_edited"] <= 1 and 0 <= rows[i]["near_next"] <= 1
+        own, changed = (spot_set(rows[i][c]) for c in ("fingerprint", "edited_fingerprint"))
+        assert rows[i]["near_edited"] == (len(own & changed) / len(own | changed) if own | changed else 1)
+    assert max(len(spot_set(r["fingerprint"])) for r in rows.values()) > 1000
     long = [rows[i] for i, t in texts[:40]]
     assert sum(r["near_edited"] > r["near_next"] + 0.2 for r in long) > 35
     assert rows[None]["near_next"] is None
@@ -81,3 +106,4 @@ def test_no_documents(spark, no_documents):
     assert decontamination.find_items(no_documents, items).count() == 0
     assert decontamination.find_items(no_documents, items.limit(0)).count() == 0
     assert spot_fingerprints.edit_survival(no_documents).count() == 0
+    assert spot_fingerprints.similar_documents(no_documents).count() == 0
