@@ -12,7 +12,8 @@ mostly share one, and only anchors that occur in several documents matter.
    several, sort the suffixes that start in them: a merge sort that finds the
    common extension of two suffixes by binary search over prefix polynomial
    hashes.  Equal neighbours are verified byte by byte, and every window learns
-   the smallest document that has it.
+   the smallest document that has it.  An anchor with very many surroundings does
+   not fit one task; its windows are dealt by their own bytes instead.
 3. Tell each document which of its windows an earlier one has, and cut.
 """
 
@@ -33,6 +34,7 @@ from onramp.llm.phases import materialize
 LENGTH = 50
 GRAM = 20
 FILTER_BITS = 1 << 27
+FREQUENT = 2048
 LAST = (1 << 63) - 1
 
 
@@ -72,8 +74,11 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor`` hashes that occur in more than one row of ``key``, ``doc``, ``text``."""
+def repeated_anchors(texts: DataFrame, length: int, frequent: int = FREQUENT) -> DataFrame:
+    """``anchor`` hashes that occur in more than one row of ``key``, ``doc``, ``text``.
+
+    One that occurs more than ``frequent`` times is followed by its complement.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_np.text_buffer(batch.column("text"))
@@ -85,11 +90,13 @@ def repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
                 last = np.append(first[1:], len(anchor)) - 1
                 if len(first):
                     yield pa.RecordBatch.from_arrays(
-                        [_signed(anchor[first]), pa.array((owner[first] != owner[last]).astype(np.int32) + 1)],
-                        ["anchor", "texts"])
+                        [_signed(anchor[first]), pa.array((owner[first] != owner[last]).astype(np.int32) + 1),
+                         pa.array((last - first + 1).astype(np.int32))], ["anchor", "texts", "places"])
 
-    return (texts.mapInArrow(count, "anchor long, texts int").groupBy("anchor")
-            .agg(F.sum("texts").alias("texts")).where("texts > 1").select("anchor"))
+    return (texts.mapInArrow(count, "anchor long, texts int, places int").groupBy("anchor")
+            .agg(F.sum("texts").alias("texts"), F.sum("places").alias("places")).where("texts > 1")
+            .select(F.explode(F.when(F.col("places") > frequent, F.array("anchor", F.bitwise_not("anchor")))
+                              .otherwise(F.array("anchor"))).alias("anchor")))
 
 
 def _extension(prefix: np.ndarray, inverse: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -210,12 +217,31 @@ def earlier_holders(surroundings: DataFrame, length: int) -> DataFrame:
             .mapInArrow(compare, "anchor long, around long, holders array<bigint>"))
 
 
-def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame:
+    """:func:`earlier_holders` for anchors with any number of surroundings.
+
+    Every window is a row, and rows with the same bytes find their smallest
+    document, so no task needs all surroundings of an anchor.
+    """
+    starts = F.sequence(F.lit(1), F.octet_length("bytes") - length + 1)
+    windows = (surroundings.groupBy("anchor", "around")
+               .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.min("bytes").alias("bytes"))
+               .select("anchor", "around", "least", "most",
+                       F.posexplode(F.transform(starts, lambda at: F.substring("bytes", at, F.lit(length))))
+                       .alias("step", "window")))
+    holders = windows.groupBy("window").agg(F.min("least").alias("holder"))
+    found = (windows.join(holders, "window").groupBy("anchor", "around")
+             .agg(F.max("most").alias("most"), F.sort_array(F.collect_list(F.struct("step", "holder"))).alias("found")))
+    return (found.select("anchor", "around", "most", F.col("found.holder").alias("holders"))
+            .where(F.array_min("holders") < F.col("most")).drop("most"))
+
+
+def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FREQUENT) -> DataFrame:
     """``key`` and ``marks``: runs of windows (``start``, bits of ``mask``) that an earlier row has.
 
     ``texts`` has ``key``, ``doc`` and ``text``; bit 0 of a mask is the last window of its run.
     """
-    repeated = possible_ids(repeated_anchors(texts, length), "anchor", FILTER_BITS)
+    repeated = possible_ids(repeated_anchors(texts, length, frequent), "anchor", FILTER_BITS)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,29 +256,34 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                      _signed(anchor[seen]), _signed(around[seen])],
                     ["key", "doc", "start", "anchor", "around"])
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_np.text_buffer(batch.column("text"))
-            docs = batch.column("doc").to_numpy()
-            for lo, _, part, cuts in text_np.slices(data, offsets):
-                owner, start, count, lead, anchor, around = anchors(part, cuts, length)
-                seen = np.flatnonzero(repeated.holds(anchor.view(np.int64)))
-                seen = seen[np.lexsort((around[seen], anchor[seen]))]
-                if not len(seen):
-                    continue
-                first = np.flatnonzero(np.append(True, (anchor[seen][1:] != anchor[seen][:-1])
-                                                 | (around[seen][1:] != around[seen][:-1])))
-                doc, one = docs[lo + owner[seen]], seen[first]
-                raw = part.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(anchor[one]), _signed(around[one]), pa.array(np.minimum.reduceat(doc, first)),
-                     pa.array(np.maximum.reduceat(doc, first)), pa.array(lead[one]),
-                     pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)],
-                              pa.binary())],
-                    ["anchor", "around", "least", "most", "lead", "bytes"])
-
-    holders = materialize(earlier_holders(texts.mapInArrow(
-        contexts, "anchor long, around long, least long, most long, lead long, bytes binary"), length), "holders")
+    def contexts(many: bool) -> DataFrame:
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data, offsets = text_np.text_buffer(batch.column("text"))
+                docs = batch.column("doc").to_numpy()
+                for lo, _, part, cuts in text_np.slices(data, offsets):
+                    owner, start, count, lead, anchor, around = anchors(part, cuts, length)
+                    known = anchor.view(np.int64)
+                    seen = np.flatnonzero(repeated.holds(known) & (repeated.holds(~known) == many))
+                    seen = seen[np.lexsort((around[seen], anchor[seen]))]
+                    if not len(seen):
+                        continue
+                    first = np.flatnonzero(np.append(True, (anchor[seen][1:] != anchor[seen][:-1])
+                                                     | (around[seen][1:] != around[seen][:-1])))
+                    doc, one = docs[lo + owner[seen]], seen[first]
+                    raw = part.tobytes()
+                    yield pa.RecordBatch.from_arrays(
+                        [_signed(anchor[one]), _signed(around[one]), pa.array(np.minimum.reduceat(doc, first)),
+                         pa.array(np.maximum.reduceat(doc, first)), pa.array(lead[one]),
+                         pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)],
+                                  pa.binary())],
+                        ["anchor", "around", "least", "most", "lead", "bytes"])
+
+        return texts.mapInArrow(
+            gather, "anchor long, around long, least long, most long, lead long, bytes binary")
+
+    holders = materialize(earlier_holders_by_window(contexts(True), length), "frequent-holders").unionByName(
+        materialize(earlier_holders(contexts(False), length), "holders"))
     mask = F.aggregate("holders", F.lit(0).cast("long"),
                        lambda bits, holder: bits * 2 + (holder < F.col("doc")).cast("long"))
     width = F.size("holders")
@@ -277,7 +308,7 @@ def covered(offsets: np.ndarray, marks: pa.Array, length: int = LENGTH) -> np.nd
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """``docs`` with repeated text cut out, and what was cut.
 
     Replaces ``text`` by what is left, without the characters that a cut parts,
@@ -289,7 +320,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
     doc = F.coalesce(F.col(id_column).cast("long"), F.lit(LAST))
     key = F.xxhash64(F.col(id_column), F.col(text))
     marks = materialize(repeated_windows(
-        docs.select(key.alias("key"), doc.alias("doc"), F.col(text).alias("text")), length), "repeats")
+        docs.select(key.alias("key"), doc.alias("doc"), F.col(text).alias("text")), length, frequent), "repeats")
 
     @F.arrow_udf("struct<text: string, n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept_sha256: string>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

@@ -46,6 +46,23 @@ def test_repeats_are_cut_to_the_byte(documents, texts):
     assert cut > 1000
 
 
+def test_surroundings_of_a_frequent_anchor_are_parted(spark, monkeypatch):
+    passage = "the same passage of text stands in every one of these documents, and then "
+    table = spark.createDataFrame([(i, f"{i * 7919} {passage}{i * 104729} goes on in its own way {i}") for i in range(60)],
+                                  "doc_id long, text string")
+    want = {tuple(r) for r in repeated_text.remove_repeats(table).collect()}
+    gather, most = repeated_text.earlier_holders, []
+
+    def watched(surroundings, length):
+        most.append(max([r["count"] for r in surroundings.groupBy("anchor").count().collect()], default=0))
+        return gather(surroundings, length)
+
+    monkeypatch.setattr(repeated_text, "earlier_holders", watched)
+    parted = {tuple(r) for r in repeated_text.remove_repeats(table, frequent=10).collect()}
+    assert parted == want and most[0] <= 10
+    assert sum(r[3] >= len(passage) for r in parted) == 59
+
+
 def test_items_inside_documents(spark, documents, texts):
     items = [(0, texts[10][1]), (1, " ".join(texts[46][1].split()[5:30])), (2, "nothing like it " * 5), (3, None),
              (4, "one two"), (5, "")]
