@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import safe_div, week_start, weeks_between
+from onramp.operators.distinct import count_ids, id_bitmaps, merge_bitmaps
 from onramp.operators.relational import weighted_mean, with_total
 from onramp.operators.scalars import with_scalars
 from onramp.plans.calendar import date_spine
@@ -339,18 +340,20 @@ def quarterly_history_frame(t: Tables) -> DataFrame:
                                                    F.array(F.lit(ALL_MARKETS))).otherwise(both)))
           .groupBy("m", week_start("spend_date").alias("week"))
           .agg(F.sum("amount").cast("double").alias("spend")))
-    apps = (t.applicants.withColumn("m", F.explode(both))
-            .groupBy("m", week_start("applied_date").alias("week"))
-            .agg(F.count(F.lit(1)).cast("double").alias("applicants")))
-    new = (t.applicants.where(F.col("first_job_date").isNotNull())
-           .withColumn("m", F.explode(both))
-           .groupBy("m", week_start("first_job_date").alias("week"))
-           .agg(F.count(F.lit(1)).cast("double").alias("new_workers")))
-    # Workers may shift in several markets: market 0 recounts them distinctly.
-    sup = (t.shifts.withColumn("m", F.explode(both))
-           .groupBy("m", week_start("check_in").alias("week"))
-           .agg(F.countDistinct("worker_id").cast("double").alias("wad"),
-                (F.sum("shift_seconds") / 3600.0).alias("hours")))
+    def people(day: str, name: str) -> DataFrame:
+        weekly = (t.applicants.where(F.col(day).isNotNull())
+                  .groupBy(F.col("market_id").alias("m"), week_start(day).alias("week"))
+                  .agg(F.count(F.lit(1)).cast("double").alias(name)))
+        return with_total(weekly, "m", ALL_MARKETS, [name])
+
+    apps, new = people("applied_date", "applicants"), people("first_job_date", "new_workers")
+    # Workers may shift in several markets: market 0 unites the markets' sets of workers.
+    workers = id_bitmaps(t.shifts, [F.col("market_id").alias("m"), week_start("check_in").alias("week")],
+                         "worker_id", ["shift_seconds"])
+    own_and_all = workers.withColumn("m", F.explode(F.array("m", F.lit(ALL_MARKETS))))
+    united = merge_bitmaps(own_and_all, ["m", "week"], ["shift_seconds"])
+    sup = count_ids(united, ["m", "week"], ["shift_seconds"]).select(
+        "m", "week", F.col("ids").cast("double").alias("wad"), (F.col("shift_seconds") / 3600.0).alias("hours"))
     # Market x week rows, written once: the week range below and the grid join
     # both read them, so the four fact aggregates run a single time.
     facts = materialize(sp.join(apps, ["m", "week"], "full").join(new, ["m", "week"], "full")

@@ -16,7 +16,7 @@ from onramp.functions.columns import clip_upper, round_half_away, safe_div, week
 from onramp.operators.scalars import with_scalars
 from onramp.plans.calendar import date_spine
 from onramp.plans.funnel import to_date
-from onramp.sources.sinks import materialize
+from onramp.sources.sinks import materialize, publish_table, scratch_path
 from onramp.sources.tables import Tables
 
 PRE_WEEKS = 13
@@ -211,3 +211,55 @@ def peer_markets(spark: SparkSession, root: str, *, as_of=None, target: int | No
         latest = t.deliveries.agg(F.max("active_date")).first()[0]
         as_of = latest + dt.timedelta(days=1)
     return peer_markets_frame(t, to_date(as_of), target)
+
+
+# ---------------------------------------------------------------------------
+# effects of the arms
+
+EFFECT_METRICS = ["hours", "wad", "deliveries", "mean_minutes", "late_share", "spend", "applicants",
+                  "converted_7d", "cpa", "cpd"]
+EXPERIMENT_START = dt.date(2024, 12, 30)
+EXPERIMENT_END = dt.date(2025, 3, 31)
+# Two-sided 95 % bounds, and the effect found with 80 % power, in standard errors.
+BOUND_ERRORS = 1.959964
+DETECTABLE_ERRORS = 2.801585
+
+
+def arm_effects_frame(panel: DataFrame, control: str = "control", ignored=("holdout",)) -> DataFrame:
+    """Difference in differences of each metric between an arm's markets and control markets.
+
+    A market's change is its mean after the start less its mean before; markets without a
+    value in both periods are left out, and all others weigh the same.
+    """
+    long = panel.select("market_id", "arm", "period", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in EFFECT_METRICS])))
+    per_market = (long.groupBy("arm", "market_id", "metric")
+                  .agg(F.avg(F.when(F.col("period") == "pre", F.col("value"))).alias("before"),
+                       F.avg(F.when(F.col("period") == "post", F.col("value"))).alias("after"))
+                  .withColumn("change", F.col("after") - F.col("before")))
+    arms = per_market.groupBy("arm", "metric").agg(
+        F.count("change").alias("markets"), F.avg("change").alias("mean"), F.var_samp("change").alias("var"),
+        F.avg(F.when(F.col("change").isNotNull(), F.col("before"))).alias("before"))
+    base = arms.where(F.col("arm") == control).select(
+        "metric", F.col("markets").alias("control_markets"), F.col("mean").alias("control_mean"),
+        F.col("var").alias("control_var"))
+    effect, se = F.col("effect"), F.col("se")
+    return (arms.where(~F.col("arm").isin(control, *ignored)).join(base, "metric", "left")
+            .withColumn("control_markets", F.coalesce("control_markets", F.lit(0).cast("long")))
+            .withColumns({"effect": F.col("mean") - F.col("control_mean"),
+                          "se": F.sqrt(safe_div("var", "markets") + safe_div("control_var", "control_markets"))})
+            .select("arm", "metric", "markets", "control_markets", "effect", "se",
+                    (effect - BOUND_ERRORS * se).alias("ci_low"), (effect + BOUND_ERRORS * se).alias("ci_high"),
+                    (DETECTABLE_ERRORS * se).alias("detectable"), safe_div("effect", "before").alias("relative")))
+
+
+def experiment_effects(spark: SparkSession, root: str, *, start=EXPERIMENT_START, end=EXPERIMENT_END,
+                       out: str | None = None) -> DataFrame:
+    """How far each treatment arm moved supply, delivery quality and acquisition cost against
+    control, with errors and the smallest effect the experiment could have found.
+
+    The market and week panel behind it, up to the week of ``end``, replaces the table at
+    ``out`` (default: a new folder under the shared checkpoint folder).
+    """
+    panel = experiment_panel_frame(Tables(spark, root), to_date(start)).where(F.col("week") <= F.lit(to_date(end)))
+    return arm_effects_frame(publish_table(panel, out or scratch_path(spark, "experiment_panel")))

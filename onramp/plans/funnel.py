@@ -26,6 +26,7 @@ from onramp.functions.columns import (LOCAL_TZ, div0, minutes_crossed, safe_div,
 from onramp.operators.events import any_true, first_by_time, first_time, last_by_time
 from onramp.operators.joins import left_join_nullable
 from onramp.operators.scalars import with_scalars
+from onramp.plans.calendar import date_spine
 from onramp.sources.sinks import publish_table, scratch_path
 from onramp.sources.tables import Tables
 
@@ -726,6 +727,55 @@ def daily_step_funnel(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
     return daily_step_funnel_frame(milestones_frame(Tables(spark, root), tz, templates))
 
 
+# Steps of the daily rates in order, and those that must fall on the day itself.
+DAILY_CHAIN = ["applied"] + MILESTONES[:-1] + ["first_job"]
+ON_THE_DAY = ["idv_rendered", "first_job"]
+
+
+def daily_rate_metrics() -> list[tuple[str, str]]:
+    """(earlier step, later step) of each daily rate."""
+    steps = DAILY_CHAIN[:DAILY_CHAIN.index("account_activated")]
+    return list(zip(steps[:-1], steps[1:])) + [("applied", "account_activated"), ("applied", "first_job")]
+
+
+def daily_conversion_frame(milestones: DataFrame) -> DataFrame:
+    """Daily rates over backfilled milestones with their waitlist flags.
+
+    A step counts on a day if it and the step before it fall on that day or the next.
+    Each applicant therefore counts on the step's own day and the day before, at most.
+    """
+    open_door = ~(F.col("waitlist_after_vehicle") | F.col("waitlist_before_bgc") | F.col("waitlist_other"))
+    dates = {step: F.col("applied_date" if step == "applied" else step).cast("date") for step in DAILY_CHAIN}
+    counted = []
+    for before, step in zip([None] + DAILY_CHAIN[:-1], DAILY_CHAIN):
+        for ahead in (0,) if step in ON_THE_DAY else (0, 1):
+            day = F.date_sub(dates[step], ahead)
+            counts = day.isNotNull() if before is None else dates[before].between(day, F.date_add(day, 1))
+            counted.append(F.when(counts, F.struct(day.alias("day"), F.lit(step).alias("step"))))
+    steps = milestones.where(open_door).select(F.inline(F.array_compact(F.array(*counted))))
+    counts = steps.groupBy("day").agg(*[F.count_if(F.col("step") == s).alias(s) for s in DAILY_CHAIN])
+    return counts.select("day", F.inline(F.array(*[
+        F.struct(F.lit(f"{a}_to_{b}").alias("metric"), F.col(b).alias("numerator"), F.col(a).alias("denominator"))
+        for a, b in daily_rate_metrics()])))
+
+
+def daily_conversion_rates(spark: SparkSession, root: str, *, tz: str = LOCAL_TZ,
+                           templates=None) -> DataFrame:
+    """Pooled step-to-step and end-to-end conversion per day for applicants without a
+    waitlist, for every day from the first to the last application."""
+    t = Tables(spark, root)
+    rates = daily_conversion_frame(milestones_frame(t, tz, templates))
+    span = t.applicants.agg(F.min("applied_date").alias("first"), F.max("applied_date").alias("last"))
+    metrics = F.array(*[F.lit(f"{a}_to_{b}") for a, b in daily_rate_metrics()])
+    grid = (date_spine(span.where("first is not null"), "first", "last", "day")
+            .select(F.col("period").alias("day"), F.explode(metrics).alias("metric")))
+    zero = F.lit(0).cast("long")
+    return (grid.join(rates, ["day", "metric"], "left")
+            .select("day", "metric", F.coalesce("numerator", zero).alias("numerator"),
+                    F.coalesce("denominator", zero).alias("denominator"))
+            .withColumn("value", div0("numerator", "denominator")))
+
+
 def daily_intake_frame(applicants: DataFrame, start: dt.date, end: dt.date,
                        tz: str = LOCAL_TZ) -> DataFrame:
     # Coarse UTC bounds (a day of slack each side) let the scan skip row groups;

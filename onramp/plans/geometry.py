@@ -108,6 +108,43 @@ def strictly_inside(rings: Column, px: Column, py: Column) -> Column:
     return _inside_ring(outer, px, py) & ~on_boundary & ~in_hole
 
 
+def label_points_frame(markets: DataFrame) -> DataFrame:
+    """A point strictly inside each market: the middle of its roomiest inner stretch.
+
+    Level lines halfway between neighbouring corner heights meet no corner.  The edges cut
+    each line into stretches, and a stretch is as roomy as the smaller of its width and the
+    height between the two corners.  ``x`` and ``y`` are NULL for a market without an inside.
+    """
+    corners = F.flatten("rings")
+    heights = F.array_sort(F.array_distinct(F.transform(corners, lambda p: p.y)))
+    gaps = F.zip_with(F.slice(heights, 1, F.greatest(F.size(heights) - 1, F.lit(0))),
+                      F.slice(heights, 2, F.greatest(F.size(heights) - 1, F.lit(0))),
+                      lambda low, high: F.struct(((low + high) / 2).alias("y"), (high - low).alias("height")))
+    lines = markets.select("market_id", "name", "rings", F.explode_outer(gaps).alias("line"))
+    y = F.col("line.y")
+
+    def crossing(edge: Column) -> Column:
+        straddles = (edge.p.y > y) != (edge.q.y > y)
+        return F.when(straddles, edge.p.x + (y - edge.p.y) * (edge.q.x - edge.p.x)
+                      / F.when(straddles, edge.q.y - edge.p.y))
+
+    cuts = F.array_sort(F.array_compact(F.flatten(F.transform(
+        "rings", lambda ring: F.transform(_edges(ring), crossing)))))
+    lines = lines.withColumn("cuts", cuts)
+    stretches = F.zip_with(F.slice("cuts", 1, F.greatest(F.size("cuts") - 1, F.lit(0))),
+                           F.slice("cuts", 2, F.greatest(F.size("cuts") - 1, F.lit(0))),
+                           lambda left, right: F.struct(F.least(right - left, F.col("line.height")).alias("room"),
+                                                        ((left + right) / 2).alias("x"), y.alias("y")))
+    inner = F.filter(stretches, lambda s: strictly_inside(F.col("rings"), s.x, s.y))
+    best = lines.groupBy("market_id", "name").agg(F.max(F.array_max(inner)).alias("best"))
+    return best.select("market_id", "name", "best.x", "best.y")
+
+
+def market_label_points(spark: SparkSession, root: str) -> DataFrame:
+    """A point surely inside each market's area, where a map can put its label."""
+    return label_points_frame(Tables(spark, root).markets)
+
+
 def _bbox(rings: Column) -> list[Column]:
     outer = F.element_at(rings, 1)
     xs = F.transform(outer, lambda p: p.x)

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onramp.functions.columns import minutes_crossed, safe_div, week_start
+from onramp.functions.columns import minutes_crossed, month_start, quarter_start, safe_div, week_start
+from onramp.operators.distinct import count_ids, id_bitmaps, merge_bitmaps
 from onramp.operators.joins import left_join_nullable
 from onramp.plans.funnel import to_date
 from onramp.sources.tables import Tables
@@ -233,3 +234,40 @@ def segment_comparison(spark: SparkSession, root: str, *, as_of=None, base: str
     terms, points and percent, with a materiality flag (no significance test)."""
     return segment_comparison_frame(segment_shift_summary(spark, root, as_of=as_of), base,
                                     tolerance)
+
+
+# ---------------------------------------------------------------------------
+# distinct workers per period and area
+
+
+def worker_rollup_frame(shifts: DataFrame, markets: DataFrame) -> DataFrame:
+    """Distinct workers and shifts per week, month and quarter in each market, state,
+    country and overall, from one aggregate of the shifts.
+
+    A stretch of days with the same week and month is the finest period, so each shift
+    enters one set of workers; all other counts are unions of those sets.
+    """
+    finest = id_bitmaps(shifts, ["market_id", week_start("check_in").alias("week"),
+                                 month_start("check_in").alias("month")], "worker_id")
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), start.alias("period")) for grain, start in [
+        ("week", F.col("week")), ("month", F.col("month")), ("quarter", quarter_start("month"))]])
+    per_market = merge_bitmaps(finest.select("market_id", "id_range", "ids", "rows", F.inline(periods)),
+                               ["market_id", "grain", "period"])
+    areas = markets.select("market_id", F.substring_index("name", ", ", -1).alias("state"),
+                           F.col("country_id").cast("string").alias("country"))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), area.alias("area")) for level, area in [
+        ("market", F.col("market_id").cast("string")), ("state", F.col("state")),
+        ("country", F.col("country")), ("all", F.lit("all"))]])
+    placed = (per_market.join(areas, "market_id", "left")
+              .select("grain", "period", "id_range", "ids", "rows", F.inline(levels))
+              .where("area is not null"))
+    group = ["grain", "period", "level", "area"]
+    return count_ids(merge_bitmaps(placed, group), group).select(
+        *group, F.col("ids").alias("workers"), F.col("rows").alias("shifts"))
+
+
+def active_worker_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """How many different people worked, and how many shifts, per week, month and quarter
+    in each market, state, country and overall."""
+    t = Tables(spark, root)
+    return worker_rollup_frame(t.shifts, t.markets)
