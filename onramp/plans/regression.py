@@ -4,11 +4,10 @@ with HC3 or market-clustered errors, diagnostics and effect sizes.
 Scale design: all row-level work is Spark aggregation.  Market effects are
 absorbed by demeaning within market (Frisch-Waugh-Lovell), month-of-year and
 year effects stay as dummy columns, and the regression needs only the k x k
-Gram matrix ``X'X`` and ``X'y`` (k = regressors + dummies, about 15) - one
-aggregate whose single row is all that reaches the driver.  The HC3 leverage
-of the full dummy model is ``1/n_market + x'(X'X)^-1 x`` on demeaned x, so the
-sandwich is a second aggregate of the same size; clustered errors sum scores
-per market first.  The panel itself is a few rows per market and month; it is
+Gram matrix ``X'X`` and ``X'y`` (k = regressors + dummies, about 15), which each
+task sums over its rows.  The HC3 leverage of the full dummy model is
+``1/n_market + x'(X'X)^-1 x`` on demeaned x, so the sandwich is a second sum of
+the same size; clustered errors sum scores per market first.  The panel itself is a few rows per market and month; it is
 checkpointed once to the session's checkpoint folder so the several passes do
 not rebuild it from the fact tables.
 """
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.columns import month_start, safe_div
+from onramp.operators.matrices import gram, sum_over_rows, triangular_factor
 from onramp.operators.relational import pct_change
 from onramp.operators.scalars import with_scalars
 from onramp.plans.calendar import date_spine
@@ -107,28 +107,6 @@ def standardized_panel(spark: SparkSession, root: str, *, log: bool = True) -> D
 # fixed-effects OLS
 
 
-def _gram(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray]:
-    """(n, M) with M[i, j] = sum(cols[i] * cols[j]) in one aggregate."""
-    n, m, _ = _gram_row(df, cols)
-    return n, m
-
-
-def _gram_row(df: DataFrame, cols: list[str], extra=()) -> tuple[int, np.ndarray, object]:
-    """:func:`_gram` plus the aggregate row, which also holds the ``extra``
-    aggregates computed in the same pass."""
-    k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n"), *extra]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"g_{i}_{j}"))
-    row = df.agg(*aggs).first()
-    m = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            m[i, j] = m[j, i] = row[f"g_{i}_{j}"] or 0.0
-    return int(row["n"]), m, row
-
-
 def _dot(coefs, cols: list[str]) -> Column:
     expr = F.lit(0.0)
     for b, c in zip(coefs, cols):
@@ -153,7 +131,6 @@ class FixedEffectsFit:
     beta: np.ndarray          # coefficients of terms + dummies
     xtx_inv: np.ndarray
     n: int
-    markets: int
 
     @property
     def columns(self) -> list[str]:
@@ -176,37 +153,31 @@ class FixedEffectsFit:
                                                  F.col("_d"))
 
     def hc3_cov(self) -> np.ndarray:
-        weight = F.pow(F.col("_e") / (F.lit(1.0) - self.leverage()), 2)
-        rows = (self.data.select("_rows", self.residual().alias("_e"), F.array(*self.dcols).alias("_d"))
-                .select(weight.alias("w"), "_d"))
-        # One row per pair of columns instead of one aggregate each: far less code to compile.
-        cells = (rows.select("w", "_d", F.posexplode("_d").alias("i", "x"))
-                 .select("i", (F.col("w") * F.col("x")).alias("wx"), F.posexplode("_d").alias("j", "y"))
-                 .groupBy("i", "j").agg(F.sum(F.col("wx") * F.col("y")).alias("total")).collect())
-        meat = np.zeros((len(self.dcols),) * 2)
-        for cell in cells:
-            meat[cell["i"], cell["j"]] = cell["total"] or 0.0
-        return self.xtx_inv @ meat @ self.xtx_inv
+        inverse, beta = self.xtx_inv, self.beta
+
+        def meat(rows: np.ndarray) -> np.ndarray:
+            size, y, x = rows[:, 0], rows[:, 1], rows[:, 2:]
+            # The market's own effect takes one share of each of its rows.
+            leverage = 1.0 / size + np.einsum("ij,jk,ik->i", x, inverse, x)
+            weight = ((y - x @ beta) / (1.0 - leverage)) ** 2
+            return (x * weight[:, None]).T @ x
+
+        columns = ["_rows", f"d_{RESPONSE}", *self.dcols]
+        return inverse @ sum_over_rows(self.data, columns, meat) @ inverse
 
     def cluster_cov(self) -> np.ndarray:
-        e = self.residual()
-        k = len(self.dcols)
-        scores = (self.data.withColumn("_e", e).groupBy("market_id")
-                  .agg(*[F.sum(F.col("_e") * F.col(c)).alias(f"s_{i}")
-                         for i, c in enumerate(self.dcols)]))
-        aggs = []
-        for i in range(k):
-            for j in range(i, k):
-                aggs.append(F.sum(F.col(f"s_{i}") * F.col(f"s_{j}")).alias(f"m_{i}_{j}"))
-        row = scores.agg(*aggs).first()
-        meat = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                meat[i, j] = meat[j, i] = row[f"m_{i}_{j}"] or 0.0
-        g, n = self.markets, self.n
-        n_params = k + g
-        scale = (g / (g - 1.0)) * ((n - 1.0) / (n - n_params)) if g > 1 and n > n_params else 1.0
-        return scale * (self.xtx_inv @ meat @ self.xtx_inv)
+        score = F.transform(F.array(*self.dcols), lambda x: x * self.residual())
+        sums = (self.data.select("market_id", F.posexplode(score).alias("i", "score"))
+                .groupBy("market_id", "i").agg(F.sum("score").alias("score")).collect())
+        markets = {m: place for place, m in enumerate({r["market_id"] for r in sums})}
+        scores = np.zeros((len(markets), len(self.dcols)))
+        for r in sums:
+            scores[markets[r["market_id"]], r["i"]] = r["score"]
+        g, n = len(markets), self.n
+        # Time effects that the markets' effects already explain are no parameters.
+        parameters = int(np.linalg.matrix_rank(self.xtx_inv, hermitian=True)) + g
+        scale = (g / (g - 1.0)) * ((n - 1.0) / (n - parameters)) if g > 1 and n > parameters else 1.0
+        return scale * (self.xtx_inv @ scores.T @ scores @ self.xtx_inv)
 
     def table(self, cov: np.ndarray, spark: SparkSession) -> DataFrame:
         rows = []
@@ -258,16 +229,14 @@ def fit_fixed_effects(z: DataFrame, time_effects=("month", "year"), terms=TERMS
     # below re-read a few thousand rows, not the facts behind them.
     demeaned = rows.withColumns({f"d_{c}": F.col(c) - F.avg(c).over(per_market) for c in cols})
     dcols = [f"d_{c}" for c in terms + dummies]
-    n, m, row = _gram_row(demeaned, [f"d_{RESPONSE}"] + dcols,
-                          [F.countDistinct("market_id").alias("markets")])
+    n, m = gram(demeaned, [f"d_{RESPONSE}"] + dcols)
     xtx = m[1:, 1:]
     xty = m[1:, 0]
     # Dummies fully absorbed by the market effects have zero columns; a
     # pseudo-inverse gives them zero weight, as dropping them would.
-    xtx_inv = np.linalg.pinv(xtx)
+    xtx_inv = np.linalg.pinv(xtx, rcond=1e-12, hermitian=True)
     beta = xtx_inv @ xty
-    markets = int(row["markets"])
-    return FixedEffectsFit(demeaned, terms, dummies, beta, xtx_inv, n, markets)
+    return FixedEffectsFit(demeaned, terms, dummies, beta, xtx_inv, n)
 
 
 def _panel_fit(spark: SparkSession, root: str, time_effects=("month", "year"), log: bool = True,
@@ -318,18 +287,14 @@ def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collinearity_frame(spark: SparkSession, fit: FixedEffectsFit) -> DataFrame:
-    n, g = _gram(fit.data, list(fit.terms))
-    rows = []
-    eig = np.linalg.eigvalsh(g)
-    cond = float(math.sqrt(eig.max() / eig.min())) if eig.min() > 0 else None
-    for j, term in enumerate(fit.terms):
-        others = [i for i in range(len(fit.terms)) if i != j]
-        sub = g[np.ix_(others, others)]
-        cross = g[j, others]
-        explained = float(cross @ np.linalg.pinv(sub) @ cross) if others else 0.0
-        r2 = float(explained / g[j, j]) if g[j, j] > 0 else None
-        vif = 1.0 / (1.0 - r2) if r2 is not None and r2 < 1 else None
-        rows.append((term, vif, cond))
+    factor = triangular_factor(fit.data, fit.terms)
+    values = np.linalg.svd(factor, compute_uv=False)
+    rows = [(term, None, None) for term in fit.terms]
+    if values[-1] > values[0] * np.finfo(float).eps:
+        # (X'X)^-1 = R^-1 R^-T, whose diagonal is what the other columns leave unexplained.
+        left = 1.0 / (np.linalg.inv(factor) ** 2).sum(axis=1)
+        vifs = (factor ** 2).sum(axis=0) / left
+        rows = [(term, float(vif), float(values[0] / values[-1])) for term, vif in zip(fit.terms, vifs)]
     return spark.createDataFrame(rows, "term string, vif double, condition double")
 
 
@@ -343,7 +308,7 @@ def collinearity_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 def partial_regression_frame(fit: FixedEffectsFit) -> DataFrame:
     """Fitted values, residuals and added-variable pairs per regressor."""
     cols = [f"d_{RESPONSE}"] + fit.dcols
-    _, m = _gram(fit.data, cols)
+    _, m = gram(fit.data, cols)
     idx = {c: i for i, c in enumerate(cols)}
     parts = []
     resid = fit.residual()

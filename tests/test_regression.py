@@ -160,3 +160,16 @@ def test_coefficient_table_describes_the_panel_rows_used(spark, design):
             assert row["mean"] == pytest.approx(used[term[2:]].mean())
             assert row["std"] == pytest.approx(used[term[2:]].std())
         assert table["hc3", term].se == pytest.approx(hc3[term].se)
+
+
+def test_triangular_factor_keeps_the_condition_number_that_moments_lose(spark):
+    from onramp.operators.matrices import gram, triangular_factor
+    rng = np.random.default_rng(8)
+    left, right = np.linalg.qr(rng.normal(size=(400, 3)))[0], np.linalg.qr(rng.normal(size=(3, 3)))[0]
+    x = left @ np.diag([1.0, 1e-5, 1e-10]) @ right
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double").repartition(7)
+    values = np.linalg.svd(triangular_factor(df, "abc", merge_tasks=3), compute_uv=False)
+    assert values[0] / values[-1] == pytest.approx(1e10, rel=1e-4)
+    n, moments = gram(df, "abc")
+    assert n == 400 and np.allclose(moments, x.T @ x)
+    assert not triangular_factor(df.limit(0), "abc").any()
