@@ -49,6 +49,13 @@ def _with_pooled(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
 
 def acquisition_cost_frame(spend: DataFrame, applicants: DataFrame,
                            factor: float = INCREMENTALITY) -> DataFrame:
+    weekly = (applicants.groupBy("market_id", week_start("applied_date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("applicants")))
+    return cost_of_weeks_frame(spend, weekly, factor)
+
+
+def cost_of_weeks_frame(spend: DataFrame, weekly: DataFrame, factor: float = INCREMENTALITY) -> DataFrame:
+    """Acquisition cost from applicants already counted per market and week."""
     channel = F.lower(F.trim(F.col("channel")))
     paid = channel.isin(PAID_CHANNELS)
     s = (spend.groupBy("market_id", week_start("spend_date").alias("week"))
@@ -56,9 +63,7 @@ def acquisition_cost_frame(spend: DataFrame, applicants: DataFrame,
               .alias("paid_spend"),
               F.sum(F.when(~paid, F.col("amount")).otherwise(F.lit(0).cast("decimal(18,2)")))
               .alias("other_spend")))
-    a = (applicants.groupBy("market_id", week_start("applied_date").alias("week"))
-         .agg(F.count(F.lit(1)).alias("applicants")))
-    per_market = s.join(a, ["market_id", "week"], "full")
+    per_market = s.join(weekly, ["market_id", "week"], "full")
     # Unattributed spend (market 0) only enters the pooled row.
     pooled = (per_market.groupBy("week")
               .agg(F.sum("paid_spend").alias("paid_spend"), F.sum("other_spend").alias("other_spend"),
@@ -142,8 +147,18 @@ def curve_from_rates(rates: DataFrame, h: str, value: str) -> DataFrame:
             .agg(F.avg("rate").alias(value), F.count(F.lit(1)).alias("cohorts")))
 
 
+def weekly_of_landings(landings: DataFrame) -> DataFrame:
+    """Applicants per market and week, added up from the counts of :func:`cohort_landings`."""
+    return (landings.groupBy("market_id", F.col("cohort").alias("week")).agg(F.sum("n").alias("applicants")))
+
+
 def landing_curve_frame(applicants: DataFrame, max_h: int = MAX_H) -> DataFrame:
-    return curve_from_rates(landing_rates(applicants, max_h), "h", "landing").select(
+    return curve_of_landings(cohort_landings(applicants, max_h))
+
+
+def curve_of_landings(landings: DataFrame) -> DataFrame:
+    """The landing curve from the counts of :func:`cohort_landings`."""
+    return curve_from_rates(rates_of_landings(landings), "h", "landing").select(
         F.col("market_id").cast("int"), F.col("h").cast("int"), "landing", "cohorts")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from onramp.functions.columns import finite, round_half_even, safe_div
 from onramp.operators.relational import average_rank_share, quantile_bins
 from onramp.plans import cohorts
+from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
 KINDS = ["linear", "log", "power", "quadratic", "exp"]
@@ -40,8 +41,11 @@ def fit_data(spark: SparkSession, root: str) -> DataFrame:
     """(market_id, week, x = paid spend, y = CPA, applicants) with finite x and y;
     ``applicants`` can serve as a fit weight."""
     t = Tables(spark, root)
-    acq = cohorts.acquisition_cost_frame(t.spend, t.applicants)
-    return (acq.select("market_id", "week", F.col("paid_spend").cast("double").alias("x"),
+    return fit_points(cohorts.acquisition_cost_frame(t.spend, t.applicants))
+
+
+def fit_points(costs: DataFrame) -> DataFrame:
+    return (costs.select("market_id", "week", F.col("paid_spend").cast("double").alias("x"),
                        F.col("cpa").alias("y"), F.col("applicants").cast("double"))
             .where(finite(F.col("x")) & finite(F.col("y"))))
 
@@ -429,6 +433,26 @@ def binned_trim(spark: SparkSession, root: str, *, keep: float = 0.9) -> DataFra
 # the whole cost-curve job
 
 
+def written_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Fit data and landing counts, each a few rows per market and week.
+
+    Written once, because the fits and projections read them many times; ``applicants`` and
+    ``spend`` themselves are read once.
+    """
+    landings = materialize(cohorts.cohort_landings(t.applicants), "landings")
+    costs = cohorts.cost_of_weeks_frame(t.spend, cohorts.weekly_of_landings(landings))
+    return materialize(fit_points(costs), "fit_points"), landings
+
+
+def forecast_at(forecast: Column, spend: Column) -> Column:
+    """New workers that a market's forecast scenarios expect at ``spend``: on a straight line
+    between the next cheaper and the next dearer one, NULL beyond them."""
+    below = F.try_element_at(F.filter(forecast, lambda s: s.spend <= spend), F.lit(-1))
+    above = F.try_element_at(F.filter(forecast, lambda s: s.spend >= spend), F.lit(1))
+    share = F.coalesce(safe_div(spend - below.spend, above.spend - below.spend), F.lit(0.0))
+    return below.new_workers + (above.new_workers - below.new_workers) * share
+
+
 def global_cost_curve_frame(t: Tables, points: int = 50,
                             horizon: int = cohorts.MAX_H) -> DataFrame:
     """Spend grid -> CPA -> applicants -> projected outcomes -> marginal costs.
@@ -438,9 +462,10 @@ def global_cost_curve_frame(t: Tables, points: int = 50,
     is already per incremental applicant; new workers, active worker-weeks and hours come
     from the landing x retention convolution; marginal costs are differences
     between consecutive spend levels, converted to cost per worker-week and
-    per hour at 26 and 52 weeks.
+    per hour at 26 and 52 weeks.  ``forecast_new_workers`` is what the forecast
+    scenarios expect at the same spend, to hold the curve against.
     """
-    data = fit_data(t.spark, t.root)
+    data, landings = written_inputs(t)
     models = best_curve_frame(data)
     grid = prediction_grid(data, points)
     curve = predict_frame(models, grid).withColumnRenamed("x", "spend").withColumnRenamed("y", "cpa")
@@ -449,11 +474,14 @@ def global_cost_curve_frame(t: Tables, points: int = 50,
     # One retention pass to 259 weeks serves both the kernels (t <= horizon;
     # each tenure's value does not depend on the longest tenure kept) and the
     # lifetime unit ratios.
-    retention = cohorts.retention_curve_frame(t.deliveries, max_t=259)
-    k = cohorts.projection_kernels(cohorts.landing_curve_frame(t.applicants),
+    retention = materialize(cohorts.retention_curve_frame(t.deliveries, max_t=259), "retention")
+    k = cohorts.projection_kernels(cohorts.curve_of_landings(landings),
                                    retention.where(F.col("t") <= horizon), horizon)
     ratios = cohorts.unit_ratios(retention)
-    j = plans.join(k, "market_id", "left").join(ratios, "market_id", "left")
+    scenarios = (cohorts.scenario_rollup_frame(t.forecast_cube).groupBy("market_id")
+                 .agg(F.array_sort(F.collect_list(F.struct("spend", "new_workers"))).alias("forecast")))
+    j = (plans.join(k, "market_id", "left").join(ratios, "market_id", "left")
+         .join(scenarios, "market_id", "left"))
     j = j.withColumns({
         "new_workers": F.col("applicants") * F.col("k_new"),
         "wad": F.col("applicants") * F.col("k_wad"),
@@ -466,7 +494,8 @@ def global_cost_curve_frame(t: Tables, points: int = 50,
     j = j.withColumns(margins)
     return j.select(
         "market_id", "spend", "cpa", F.col("applicants").alias("incremental_applicants"),
-        "new_workers", "wad", "hours", "m_new_workers", "m_wad", "m_hours",
+        "new_workers", "wad", "hours", forecast_at(F.col("forecast"), F.col("spend")).alias("forecast_new_workers"),
+        "m_new_workers", "m_wad", "m_hours",
         safe_div("m_new_workers", "wpw_26").alias("cpwad_26"),
         safe_div("m_new_workers", "wpw_52").alias("cpwad_52"),
         (safe_div("m_new_workers", "wpw_26") / cohorts.HOURS_PER_WAD).alias("cph_26"),
@@ -488,7 +517,7 @@ def plan_evaluation_frame(t: Tables, plans: DataFrame | None = None,
     The fitted CPA is per incremental applicant, of whom there are ``factor``
     for each applicant.
     """
-    data = fit_data(t.spark, t.root)
+    data, landings = written_inputs(t)
     models = best_curve_frame(data)
     if plans is None:
         plans = prediction_grid(data, 10).withColumnRenamed("x", "spend")
@@ -496,8 +525,8 @@ def plan_evaluation_frame(t: Tables, plans: DataFrame | None = None,
         "market_id", F.col("x").alias("spend"), F.col("y").alias("cpa"))
     p = p.withColumn("incremental_applicants", F.when(F.col("cpa") > 0, safe_div("spend", "cpa")))
     p = p.withColumn("applicants", F.col("incremental_applicants") / F.lit(factor))
-    landing = cohorts.landing_curve_frame(t.applicants)
-    retention = cohorts.retention_curve_frame(t.deliveries)
+    landing = cohorts.curve_of_landings(landings)
+    retention = materialize(cohorts.retention_curve_frame(t.deliveries), "retention")
     ks = cohorts.projection_kernels_by_horizon(landing, retention, horizons)
     mean_k = ks.groupBy("market_id").agg(F.avg("k_new").alias("k_new"),
                                          F.avg("k_wad").alias("k_wad"))

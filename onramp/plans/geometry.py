@@ -1,25 +1,37 @@
 """Planar market geometry: polygon centroids, stores inside markets, markets in a box.
 
 Polygons are ``rings: array<array<struct<x, y>>>`` (outer ring first, holes
-after).  All arithmetic runs as Spark higher-order functions (``zip_with``,
+after).  Centroids and point tests run as Spark higher-order functions (``zip_with``,
 ``aggregate``, ``exists``) inside the JVM, one polygon per row.
 
-Point-in-polygon uses a grid-cell equi-join instead of testing every store
-against every market: each market is exploded to the grid cells its bounding
-box covers and each store to its one cell, so a store meets only the markets
-whose box shares its cell.  The exact even-odd ray test then runs on those
-candidate pairs only.
+Point-in-polygon uses an equi-join on the cells of a quadtree instead of testing
+every store against every market.  Each market starts from cells as large as itself;
+those that its boundary crosses are quartered a few times, those outside are dropped.
+Cells are therefore fine along boundaries and coarse inside, whatever the sizes of the
+markets.  A store in an inner cell is inside; only those in boundary cells take the
+exact even-odd ray test.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from onramp.operators.scalars import with_scalars
+from onramp.sources.sinks import materialize
 from onramp.sources.tables import Tables
 
+# How often boundary cells are quartered: their width ends at 1/16 of the market's or less.
+SPLITS = 4
+CELL_COLUMNS = ["market_id", "level", "cx", "cy", "inner"]
+CELL_SCHEMA = pa.schema([("market_id", pa.int32()), ("level", pa.int32()), ("cx", pa.int64()), ("cy", pa.int64()),
+                         ("inner", pa.bool_())])
+
 
 def _closed(ring: Column) -> Column:
     """The ring with its first point repeated at the end if it is not already."""
@@ -145,58 +157,106 @@ def market_label_points(spark: SparkSession, root: str) -> DataFrame:
     return label_points_frame(Tables(spark, root).markets)
 
 
-def _bbox(rings: Column) -> list[Column]:
-    outer = F.element_at(rings, 1)
-    xs = F.transform(outer, lambda p: p.x)
-    ys = F.transform(outer, lambda p: p.y)
-    return [F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
-            F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax")]
-
-
-def default_cell_size(markets: DataFrame) -> float:
-    """Grid cell about the size of an average market's bounding box."""
-    b = markets.select(*_bbox(F.col("rings"))).agg(
-        F.avg(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")))).first()[0]
-    return float(b) if b and b > 0 and math.isfinite(b) else 1.0
-
+def quadtree_cells(rings: list[np.ndarray], splits: int) -> Iterator[tuple[int, int, int, bool]]:
+    """(level, x, y, inner) of the cells that cover a polygon; a cell is 2 ** level wide.
 
-def stores_within_long(stores: DataFrame, markets: DataFrame, cell: float) -> DataFrame:
+    The first cells are as wide as the polygon.  Those that an edge may cross are quartered
+    ``splits`` times; any other cell lies inside or outside as a whole.
+    """
+    closed = [np.vstack([ring, ring[:1]]) for ring in rings if len(ring)]
+    if not closed or not (np.ptp(closed[0], axis=0) > 0).all():
+        return
+    start, end = np.vstack([r[:-1] for r in closed]), np.vstack([r[1:] for r in closed])
+    step = end - start
+    level = math.ceil(math.log2(np.ptp(closed[0], axis=0).max()))
+    low, high = (np.floor(edge / 2.0 ** level).astype(np.int64) for edge in (closed[0].min(axis=0), closed[0].max(axis=0)))
+    cells = np.array([(x, y) for x in range(low[0], high[0] + 1) for y in range(low[1], high[1] + 1)])
+    for split in range(splits + 1):
+        width = 2.0 ** level
+        crossed = np.zeros(len(cells), bool)
+        for at, cell in enumerate(cells * width):
+            near = np.flatnonzero((np.minimum(start, end) <= cell + width).all(axis=1)
+                                  & (np.maximum(start, end) >= cell).all(axis=1))
+            corners = np.array([cell + (i * width, j * width) for i in (0, 1) for j in (0, 1)])[:, None] - start[near]
+            side = step[near, 0] * corners[..., 1] - step[near, 1] * corners[..., 0]
+            # Rounding may only ever add edges: a cell taken for inner is never tested again.
+            slack = 1e-9 * np.abs(step[near]).sum(axis=1) * (width + np.abs(cell).sum())
+            crossed[at] = ((side.min(axis=0) <= slack) & (side.max(axis=0) >= -slack)).any()
+        for (x, y), edge in zip(cells, crossed):
+            if edge and split == splits or not edge and _holds(closed, (np.array([x, y]) + 0.5) * width):
+                yield level, int(x), int(y), not edge
+        cells = np.concatenate([2 * cells[crossed] + (i, j) for i in (0, 1) for j in (0, 1)])
+        level -= 1
+
+
+def _holds(closed: list[np.ndarray], point: np.ndarray) -> bool:
+    """Even-odd test of a point on no edge: inside the first ring and in none of the others."""
+    inside = []
+    for ring in closed:
+        (px, py), (qx, qy) = ring[:-1].T, ring[1:].T
+        straddles = np.flatnonzero((py > point[1]) != (qy > point[1]))
+        at = px[straddles] + (point[1] - py[straddles]) * (qx - px)[straddles] / (qy - py)[straddles]
+        inside.append(np.count_nonzero(at > point[0]) % 2 == 1)
+    return inside[0] and not any(inside[1:])
+
+
+def market_cells(markets: DataFrame, splits: int = SPLITS) -> DataFrame:
+    """Quadtree cells (``level``, ``cx``, ``cy``) that cover each market, with ``inner`` true where
+    the whole cell lies inside it and the market's ``rings`` where it does not."""
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(market, *cell) for market, rings in zip(*(c.to_pylist() for c in batch.columns))
+                    for cell in quadtree_cells([np.array([(p["x"], p["y"]) for p in ring]) for ring in rings or []],
+                                               splits)]
+            yield pa.RecordBatch.from_pylist([dict(zip(CELL_COLUMNS, row)) for row in rows], CELL_SCHEMA)
+
+    cells = markets.select("market_id", "rings").mapInArrow(
+        cover, "market_id int, level int, cx long, cy long, inner boolean")
+    return (cells.join(markets.select("market_id", "rings"), "market_id")
+            .withColumn("rings", F.when(~F.col("inner"), F.col("rings"))))
+
+
+def _cell_number(at: Column, level: Column) -> Column:
+    """Number of the cell of width 2 ** ``level`` that holds the coordinate (exact: powers of two)."""
+    return F.floor(at / F.pow(F.lit(2.0), level))
+
+
+def store_candidates(stores: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each store beside the market cells that hold it, on every level of the quadtree."""
+    levels = cells.agg(F.collect_set("level").alias("levels"))
+    points = stores.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    points = (with_scalars(points.select("store_id", "x", "y"), levels)
+              .select("store_id", "x", "y", F.explode("levels").alias("level"))
+              .withColumns({"cx": _cell_number(F.col("x"), F.col("level")),
+                            "cy": _cell_number(F.col("y"), F.col("level"))}))
+    return points.join(cells, ["level", "cx", "cy"])
+
+
+def stores_within_long(stores: DataFrame, markets: DataFrame, splits: int = SPLITS) -> DataFrame:
     """One row per (market_id, store_id) with the store strictly inside the market."""
-    cells = (markets.select("market_id", "rings", *_bbox(F.col("rings")))
-             .withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / cell),
-                                                    F.floor(F.col("xmax") / cell))))
-             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / cell),
-                                                    F.floor(F.col("ymax") / cell)))))
-    pts = (stores.where(F.col("x").isNotNull() & F.col("y").isNotNull()
-                        & ~F.isnan("x") & ~F.isnan("y"))
-           .select("store_id", "x", "y", F.floor(F.col("x") / cell).alias("cx"),
-                   F.floor(F.col("y") / cell).alias("cy")))
-    j = pts.join(cells, ["cx", "cy"])
-    j = j.where(F.col("x").between(F.col("xmin"), F.col("xmax"))
-                & F.col("y").between(F.col("ymin"), F.col("ymax")))
-    return (j.where(strictly_inside(F.col("rings"), F.col("x"), F.col("y")))
+    # Some hundred rows per market, read for their levels and for the join.
+    found = store_candidates(stores, materialize(market_cells(markets, splits), "market-cells"))
+    return (found.where(F.col("inner") | strictly_inside(F.col("rings"), F.col("x"), F.col("y")))
             .select("market_id", "store_id").distinct())
 
 
-def stores_within_frame(stores: DataFrame, markets: DataFrame, cell: float) -> DataFrame:
-    long = stores_within_long(stores, markets, cell)
+def stores_within_frame(stores: DataFrame, markets: DataFrame, splits: int = SPLITS) -> DataFrame:
+    long = stores_within_long(stores, markets, splits)
     return (long.groupBy("market_id")
             .agg(F.count(F.lit(1)).alias("stores"),
                  F.array_sort(F.collect_list("store_id")).alias("store_ids")))
 
 
-def stores_within_markets(spark: SparkSession, root: str, *, cell: float | None = None
-                          ) -> DataFrame:
+def stores_within_markets(spark: SparkSession, root: str, *, splits: int = SPLITS) -> DataFrame:
     """Per market: the sorted ids of stores strictly inside its polygon."""
     t = Tables(spark, root)
-    return stores_within_frame(t.stores, t.markets, cell or default_cell_size(t.markets))
+    return stores_within_frame(t.stores, t.markets, splits)
 
 
-def stores_within_markets_long(spark: SparkSession, root: str, *, cell: float | None = None
-                               ) -> DataFrame:
+def stores_within_markets_long(spark: SparkSession, root: str, *, splits: int = SPLITS) -> DataFrame:
     """Long form: one row per (market_id, store_id) inside."""
     t = Tables(spark, root)
-    return stores_within_long(t.stores, t.markets, cell or default_cell_size(t.markets))
+    return stores_within_long(t.stores, t.markets, splits)
 
 
 def markets_in_bounds_frame(markets: DataFrame, applicants: DataFrame,

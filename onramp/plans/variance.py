@@ -32,6 +32,15 @@ STEP_LIMITS = {
     "account_activated_to_first_shift_check_in": 650.0,
     "applied_to_first_shift": 1500.0,
 }
+# Losses that several steps may cause together: both halves of the way from the vehicle to the
+# identity check and from there to the background check, and all steps up to activation.
+JOINT_LIMITS = [
+    (("vehicle_submitted_to_idv_rendered", "idv_rendered_to_idv_submitted"), 350.0),
+    (("idv_approved_to_bgc_rendered", "bgc_rendered_to_bgc_submitted"), 400.0),
+    (("applied_to_vehicle_submitted", "vehicle_submitted_to_idv_rendered", "idv_rendered_to_idv_submitted",
+      "idv_submitted_to_idv_approved", "idv_approved_to_bgc_rendered", "bgc_rendered_to_bgc_submitted",
+      "bgc_submitted_to_account_activated"), 1200.0),
+]
 MAX_STREAK = 4
 
 
@@ -108,22 +117,31 @@ def _passes(impact: Column, limit: Column) -> Column:
     return F.coalesce(~(impact < -limit), F.lit(True))
 
 
+def _steps_pass(impact: str, joint_limits) -> Column:
+    """A step passes within its own limit, and if the steps that share a limit keep it together."""
+    passes = _passes(F.col(impact), F.col("step_limit"))
+    for steps, limit in joint_limits:
+        concerned = F.col("metric").isin(*steps)
+        total = F.sum(F.when(concerned, F.col(impact))).over(Window.partitionBy("week"))
+        passes = passes & (~concerned | _passes(total, F.lit(limit)))
+    return passes
+
+
 def variance_alerts_frame(impact: DataFrame, holidays: DataFrame,
                           overall_limit: float = OVERALL_LIMIT,
-                          max_streak: int = MAX_STREAK) -> DataFrame:
+                          max_streak: int = MAX_STREAK, joint_limits=JOINT_LIMITS) -> DataFrame:
     names = (holidays.withColumn("week", week_start("holiday_date"))
              .groupBy("week")
              .agg(F.array_join(F.array_sort(F.collect_set("holiday_name")), ", ")
                   .alias("holiday")))
     overall = F.lit(float(overall_limit))
-    step = F.col("step_limit")
     df = impact.join(F.broadcast(names), "week", "left").withColumns({
         "wow_ok": _passes(F.col("impact_wow"), overall),
         "streak_ok": _passes(F.col("streak_impact"), overall),
         "mom_ok": _passes(F.col("impact_mom"), overall),
-        "step_wow_ok": _passes(F.col("impact_wow"), step),
-        "step_streak_ok": _passes(F.col("streak_impact"), step),
-        "step_mom_ok": _passes(F.col("impact_mom"), step),
+        "step_wow_ok": _steps_pass("impact_wow", joint_limits),
+        "step_streak_ok": _steps_pass("streak_impact", joint_limits),
+        "step_mom_ok": _steps_pass("impact_mom", joint_limits),
         "streak_length_ok": F.col("streak") <= max_streak,
         "holiday": F.coalesce(F.col("holiday"), F.lit("Not a Holiday")),
     })
@@ -208,11 +226,20 @@ def report_frame(report: Report) -> DataFrame:
                      "step_streak_ok", "step_mom_ok", "streak_length_ok", "holiday", "alert")
 
 
-def funnel_variance_report(spark: SparkSession, root: str, *, as_of=None,
+def funnel_variance_report(spark: SparkSession, root: str, *, as_of=None, funnel_table: str | None = None,
                            out: str | None = None) -> DataFrame:
     """The whole report table: rates, variances, streaks, impact and alerts per
     (week, metric), stamped with the time it was built.  Replaces the table at
-    ``out`` (by default under the shared folder) and returns its rows."""
+    ``out`` (by default under the shared folder) and returns its rows.
+
+    With ``funnel_table`` it starts from the weekly funnel published there instead of
+    building the funnel from the event logs.
+    """
+    t = Tables(spark, root)
+    if funnel_table is None:
+        report = Report.from_tables(t, as_of)
+    else:
+        report = Report(read_current(spark, funnel_table), funnel.resolve_as_of(t.applicants, as_of))
     out = out or scratch_path(spark, "funnel_variance_report")
-    replace_table(report_frame(Report.from_tables(Tables(spark, root), as_of)), out)
+    replace_table(report_frame(report), out)
     return read_current(spark, out)

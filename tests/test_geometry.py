@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from onramp.plans import geometry
@@ -29,7 +31,7 @@ def test_points_inside_outside_hole_and_boundary(spark):
     stores = spark.createDataFrame(
         [(1, 3.0, 3.0), (2, 1.5, 1.5), (3, 0.0, 2.0), (4, 2.0, 1.5), (5, None, 1.0),
          (6, 5.0, 5.0)], "store_id bigint, x double, y double")
-    got = geometry.stores_within_long(stores, _markets(spark, [SQUARE_WITH_HOLE]), 1.0)
+    got = geometry.stores_within_long(stores, _markets(spark, [SQUARE_WITH_HOLE]))
     assert [(r.market_id, r.store_id) for r in got.collect()] == [(1, 1)]
 
 
@@ -71,3 +73,25 @@ def test_stores_within_markets_equals_all_pairs(spark, data_dir):
     lists = {r.market_id: list(r.store_ids) for r in geometry.stores_within_markets(spark, root)
              .collect()}
     assert lists == {m: sorted(s for mm, s in want if mm == m) for m in {m for m, _ in want}}
+
+
+def test_one_huge_and_many_tiny_markets_meet_few_stores(spark):
+    rng = random.Random(6)
+    tiny = [[[(x, y), (x + 0.9, y), (x + 0.5, y + 0.9)]] for x in range(20) for y in range(20)]
+    huge = [[(-5000.0, -5000.0), (5000.0, -4000.0), (4500.0, 5000.0), (-4000.0, 4800.0)], [(-1.0, -1.0), (21.0, -1.0),
+                                                                                       (21.0, 21.0), (-1.0, 21.0)]]
+    markets = _markets(spark, [huge, *[[[(float(x), float(y)) for x, y in ring] for ring in m] for m in tiny]])
+    near = [(rng.uniform(0, 20), rng.uniform(0, 20)) for _ in range(1500)]
+    far = [(rng.uniform(-6000, 6000), rng.uniform(-6000, 6000)) for _ in range(1500)]
+    stores = [(i, *p) for i, p in enumerate(near + far + [(5000.0, -4000.0), (3.0, 3.0)])]
+    points = spark.createDataFrame(stores, "store_id bigint, x double, y double")
+    want = set()
+    for market, rings in enumerate([huge, *tiny], start=1):
+        rings = [ring + ring[:1] for ring in rings]
+        want |= {(market, i) for i, x, y in stores if not any(_on_edge(r, x, y) for r in rings)
+                 and _inside(rings[0], x, y) and not any(_inside(h, x, y) for h in rings[1:])}
+    assert {tuple(r) for r in geometry.stores_within_long(points, markets).collect()} == want
+    candidates = geometry.store_candidates(points, geometry.market_cells(markets))
+    # All pairs would be 1.2 million; inner cells need no test of the polygon at all.
+    assert candidates.count() < 2.5 * len(stores)
+    assert candidates.where("not inner").count() < 1.5 * len(stores)

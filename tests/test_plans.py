@@ -23,7 +23,7 @@ def _plan(df) -> str:
     lambda t: funnel.cohort_age_steps_frame(funnel.milestones_frame(t)),
     lambda t: funnel.verification_substep_frame(t),
     lambda t: funnel.busy_exposure_frame(t.applicants, t.step_events, t.impressions),
-    lambda t: geometry.stores_within_long(t.stores, t.markets, 1.0),
+    lambda t: geometry.store_candidates(t.stores, geometry.market_cells(t.markets)),
     lambda t: cohorts.engagement_frame(t.shifts),
     lambda t: cohorts.quarterly_history_frame(t),
     lambda t: regions.cumulative_growth_frame(t.applicants),
@@ -44,6 +44,14 @@ def test_milestones_scan_each_event_log_once(spark, small):
         assert len(re.findall(rf"/{table}\.parquet", plan)) == 1, table
 
 
+def test_cost_curve_job_reads_no_large_table_again(spark, small):
+    from onramp.plans import curves
+    for build in (curves.global_cost_curve_frame, curves.plan_evaluation_frame):
+        plan = _plan(build(Tables(spark, small)))
+        # Each was reduced to a few rows per market and week, and written, before.
+        assert not re.search(r"/(applicants|spend|deliveries)\.parquet", plan)
+
+
 def test_date_windows_reach_the_parquet_scan(spark, small):
     import datetime as dt
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from onramp.plans import cohorts, variance
 
@@ -117,3 +118,33 @@ def test_market_blend_weighs_kept_markets_by_spend(spark):
         "m_wad double, m_hours double")
     rows = {r.scenario: tuple(r)[1:] for r in cohorts.market_blend_frame(marginal, cap=120.0).collect()}
     assert rows == {"low": (2, 140.0, 1.75, 108.0), "first": (1, None, None, None)}
+
+
+def test_steps_that_share_a_limit_keep_it_together(spark):
+    first, second = "vehicle_submitted_to_idv_rendered", "idv_rendered_to_idv_submitted"
+    rows = [(D(2024, 3, 4), first, -200.0), (D(2024, 3, 4), second, -160.0), (D(2024, 3, 4), "applied_to_first_shift", -10.0),
+            (D(2024, 3, 11), first, -200.0), (D(2024, 3, 11), second, -140.0)]
+    impact = spark.createDataFrame([(w, m, 0.5, i, i, None, 1, 350.0) for w, m, i in rows],
+                                   "week date, metric string, value double, impact_wow double, streak_impact double, "
+                                   "impact_mom double, streak int, step_limit double")
+    none = spark.createDataFrame([], "holiday_date date, holiday_name string")
+    got = {(r.week.day, r.metric): (r.step_wow_ok, r.step_mom_ok)
+           for r in variance.variance_alerts_frame(impact, none).collect()}
+    assert got == {(4, first): (False, True), (4, second): (False, True), (4, "applied_to_first_shift"): (True, True),
+                   (11, first): (True, True), (11, second): (True, True)}
+
+
+def test_report_from_the_published_funnel_equals_the_whole_build(spark, small, scratch):
+    from onramp.plans import funnel
+    funnel.weekly_step_funnel(spark, small, out=f"{scratch}/funnel")
+    whole = variance.funnel_variance_report(spark, small).drop("last_updated_at")
+    short = variance.funnel_variance_report(spark, small, funnel_table=f"{scratch}/funnel").drop("last_updated_at")
+    assert whole.count() > 0 and whole.exceptAll(short).count() == 0 and short.exceptAll(whole).count() == 0
+
+
+def test_forecast_is_read_between_its_scenarios(spark):
+    from onramp.plans import curves
+    df = spark.createDataFrame([(x, [(10.0, 2.0), (20.0, 6.0)]) for x in (5.0, 10.0, 15.0, 20.0, 25.0)] + [(1.0, None)],
+                               "x double, f array<struct<spend:double,new_workers:double>>")
+    got = [r[0] for r in df.select(curves.forecast_at(F.col("f"), F.col("x"))).collect()]
+    assert got == [None, 2.0, 4.0, 6.0, None, None]
