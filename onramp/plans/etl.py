@@ -40,32 +40,19 @@ class Step:
     build: Callable[[], DataFrame]
 
 
-def funnel_from_milestones(t: Tables, milestones: DataFrame, as_of, risk_threshold: int = 3
-                           ) -> DataFrame:
-    """Weekly funnel rows from a written milestone table plus the quality flags."""
-    dup = funnel.duplicate_flags_frame(t.applicants).select("applicant_id", "is_duplicate")
-    risk = funnel.risk_flags_frame(t.applicants, t.linkage, risk_threshold).select(
-        "applicant_id", "basic_risk")
-    wl = funnel.waitlist_flags_frame(t.applicants, t.step_events).select(
-        "applicant_id", "any_waitlist")
-    markets = t.applicants.select("applicant_id", "market_id")
-    profile = (milestones.join(markets, "applicant_id", "left")
-               .join(dup, "applicant_id", "left").join(risk, "applicant_id", "left")
-               .join(wl, "applicant_id", "left"))
-    return funnel.weekly_step_funnel_frame(profile, as_of)
-
-
 def daily_steps(spark: SparkSession, root: str, out: str, as_of=None, tz: str = LOCAL_TZ,
                 templates=None) -> list[Step]:
     t = Tables(spark, root)
     as_of = funnel.resolve_as_of(t.applicants, as_of)
 
     def milestones() -> DataFrame:
-        return funnel.applicant_milestones_frame(t, tz, templates)
+        # With each applicant's market, phone and waitlist flags, so that no later step
+        # reads the applicants or the step events again.
+        return funnel.milestones_frame(t, tz, templates)
 
     def weekly() -> DataFrame:
         m = read_current(spark, f"{out}/milestones").drop("last_updated_at")
-        return funnel_from_milestones(t, m, as_of)
+        return funnel.weekly_step_funnel_frame(funnel.profile_of_milestones(m, m, t.linkage), as_of)
 
     def report() -> DataFrame:
         rows = read_current(spark, f"{out}/weekly_funnel").drop("last_updated_at")

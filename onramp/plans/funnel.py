@@ -462,13 +462,19 @@ FUNNEL_DIMENSIONS = ["market_id", "device_type", "basic_risk", "is_duplicate", "
 def applicant_profile_frame(t: Tables, tz: str = LOCAL_TZ, templates=None,
                             risk_threshold: int = 3) -> DataFrame:
     """Backfilled milestones with duplicate, risk and waitlist flags, one row per applicant."""
-    m = milestones_frame(t, tz, templates)
-    phones = (t.applicants.where(F.col("phone").isNotNull()).groupBy("phone")
-              .agg(F.min("applied_date").alias("first_applied_date")))
-    m = left_join_nullable(m, phones, "phone", "applicant_id")
+    return profile_of_milestones(milestones_frame(t, tz, templates), t.applicants, t.linkage, risk_threshold)
+
+
+def profile_of_milestones(m: DataFrame, phones: DataFrame, linkage: DataFrame, risk_threshold: int = 3
+                          ) -> DataFrame:
+    """Add the duplicate, risk and waitlist flags to milestone rows; ``phones`` holds every
+    application's ``phone`` and ``applied_date``."""
+    first = (phones.where(F.col("phone").isNotNull()).groupBy("phone")
+             .agg(F.min("applied_date").alias("first_applied_date")))
+    m = left_join_nullable(m, first, "phone", "applicant_id")
     # Linkage joins the milestone rows directly (it holds at most one row per
     # applicant), so the applicants are not read again for the risk label.
-    m = (m.join(t.linkage.select("applicant_id", *DEACTIVATED), "applicant_id", "left")
+    m = (m.join(linkage.select("applicant_id", *DEACTIVATED), "applicant_id", "left")
          .withColumn("basic_risk", risk_labels(risk_threshold)[0]).drop(*DEACTIVATED))
     return m.withColumns({
         "is_duplicate": F.coalesce(F.col("applied_date") > F.col("first_applied_date"),

@@ -16,7 +16,7 @@ def test_daily_run_writes_every_table_and_a_summary(spark, small, scratch):
     assert "last_updated_at" in milestones.columns
     assert milestones.count() == summary["milestones"].rows_written
     want = funnel.applicant_milestones_frame(Tables(spark, small))
-    got = milestones.drop("last_updated_at")
+    got = milestones.select(want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # A rerun publishes complete new versions; readers see the newest one.
     etl.run_daily_funnel(spark, small, out)
@@ -44,9 +44,12 @@ def test_failed_step_is_retried_then_dependents_are_skipped(spark, scratch):
     assert published(spark, f"{scratch}/job/first") == []
 
 
-def test_substep_table_of_the_daily_run_equals_the_query(spark, small, scratch):
+def test_later_tables_of_the_daily_run_equal_the_queries(spark, small, scratch):
     out = f"{scratch}/funnel"
     etl.run_daily_funnel(spark, small, out)
+    weekly = read_current(spark, f"{out}/weekly_funnel").drop("last_updated_at")
+    query = funnel.weekly_step_funnel(spark, small)
+    assert weekly.exceptAll(query).count() == 0 and query.exceptAll(weekly).count() == 0
     got = read_current(spark, f"{out}/substep_timeline").drop("last_updated_at")
     want = funnel.verification_substep_frame(Tables(spark, small))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
