@@ -6,8 +6,6 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,38 +64,8 @@ def weeks_between(start: str | Column, end: str | Column) -> Column:
     return F.floor(F.datediff(col(end), col(start)) / 7).cast("int")
 
 
-def in_list(c: str | Column, values: Iterable, keep_null: bool = False) -> Column:
-    """``c IN values``; with ``keep_null`` a NULL value counts as not in the list."""
-    values = list(values)
-    c = col(c)
-    if keep_null:
-        return F.coalesce(c.isin(values), F.lit(False))
-    return c.isin(values)
-
-
-def not_in_list(c: str | Column, values: Iterable, keep_null: bool = True) -> Column:
-    """``c NOT IN values``; with ``keep_null`` (the ``nvl(c, '') NOT IN`` idiom) NULL passes."""
-    values = list(values)
-    c = col(c)
-    if keep_null:
-        return ~F.coalesce(c, F.lit("")).isin(values)
-    return ~c.isin(values)
-
-
-def bucket(c: str | Column, rules: Sequence[tuple[Column, object]], default=None) -> Column:
-    """First matching rule wins, like a SQL ``CASE``."""
-    expr = None
-    for cond, value in rules:
-        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
-    return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def map_values(c: str | Column, mapping: Mapping) -> Column:
-    """Dictionary recode; unmapped values give NULL."""
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.try_element_at(F.create_map(*pairs), col(c))
 
 
 def clip_upper(c: str | Column, cap: float) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from onramp.functions.columns import finite, safe_div
-from onramp.operators.scalars import with_scalars
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
@@ -87,36 +86,10 @@ def with_total(df: DataFrame, key: str, total_key, sums: Sequence[str]) -> DataF
     return df.unionByName(pooled.select(df.columns))
 
 
-def extreme_rows(df: DataFrame, col: str) -> DataFrame:
-    """The rows holding the largest and the smallest ``col`` (all tied rows),
-    flagged ``is_max`` / ``is_min``; the bounds are one global aggregate."""
-    bounds = df.agg(F.max(col).alias("_max"), F.min(col).alias("_min"))
-    flagged = with_scalars(df, bounds).withColumns({
-        "is_max": F.col(col) == F.col("_max"), "is_min": F.col(col) == F.col("_min")})
-    return flagged.where(F.col("is_max") | F.col("is_min")).drop("_max", "_min")
-
-
 # ---------------------------------------------------------------------------
 # ranking and windows
 
 
-def top_k(df: DataFrame, col: str, k: int, by: Sequence[str] = (), descending: bool = True,
-          tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """The ``k`` largest (or smallest) rows of ``col``, per ``by`` group if given,
-    with a ``rank`` column; ties are broken by ``tie_breakers``.
-
-    Without groups the cut is Spark's distributed top-k (each task keeps its
-    best ``k`` rows), and only those ``k`` rows are ranked.
-    """
-    order = [F.col(col).desc() if descending else F.col(col).asc()]
-    order += [F.col(c) for c in tie_breakers]
-    if not by:
-        best = df.orderBy(*order).limit(k)
-        return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
 def average_rank_share(df: DataFrame, col: str, by: Sequence[str], name: str = "rank_share"
                        ) -> DataFrame:
     """Rank of ``col`` within ``by`` as a share of the group's rows, tied rows

@@ -8,6 +8,7 @@ broadcast; every fact table is aggregated to market x week before any join.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,16 +31,33 @@ def _minutes(start: str, end: str) -> Column:
             - F.unix_micros(F.col(start).cast("timestamp"))) / 60e6
 
 
-def data_end_week(*weeks: DataFrame) -> Column:
-    return F.greatest(*[F.col(w) for w in weeks])
+def last_week_of(t: Tables) -> dt.date | None:
+    """Monday of the last week with a shift, valid delivery, spend or application."""
+    days = [t.shifts.agg(F.max("check_in").cast("date").alias("day")),
+            t.deliveries.where("is_valid").agg(F.max("active_date").alias("day")),
+            t.spend.agg(F.max("spend_date").alias("day")), t.applicants.agg(F.max("applied_date").alias("day"))]
+    return reduce(DataFrame.unionByName, days).agg(week_start(F.max("day"))).first()[0]
 
 
 def experiment_panel_frame(t: Tables, start: dt.date | None = None,
-                           pre_weeks: int = PRE_WEEKS) -> DataFrame:
-    supply = (t.shifts.groupBy("market_id", week_start("check_in").alias("week"))
+                           pre_weeks: int = PRE_WEEKS, end: dt.date | None = None) -> DataFrame:
+    """Market x week rows from ``pre_weeks`` before ``start`` to the data's last week, or to the
+    week of ``end``.  Only the days of those weeks are read from the large tables."""
+    newest = last_week_of(t)
+    last_week = newest or start or dt.date.today()
+    start = start or last_week - dt.timedelta(weeks=12)
+    if end is not None:
+        last_week = min(last_week, end - dt.timedelta(days=end.weekday()))
+    first_week = start - dt.timedelta(weeks=pre_weeks)
+    until = last_week + dt.timedelta(weeks=1)
+
+    def during(df: DataFrame, day: str, kind: str = "date") -> DataFrame:
+        return df.where((F.col(day) >= F.lit(first_week).cast(kind)) & (F.col(day) < F.lit(until).cast(kind)))
+
+    supply = (during(t.shifts, "check_in", "timestamp_ntz").groupBy("market_id", week_start("check_in").alias("week"))
               .agg((F.sum("shift_seconds") / 3600.0).alias("hours"),
                    F.countDistinct("worker_id").alias("wad")))
-    valid = t.deliveries.where(F.col("is_valid"))
+    valid = during(t.deliveries, "active_date").where(F.col("is_valid"))
     minutes = _minutes("created_at", "delivered_at")
     late = _minutes("quoted_at", "delivered_at") > LATE_MINUTES
     quality = (valid.groupBy("market_id", week_start("active_date").alias("week"))
@@ -48,28 +66,19 @@ def experiment_panel_frame(t: Tables, start: dt.date | None = None,
                     F.avg(F.when(F.col("quoted_at").isNotNull()
                                  & F.col("delivered_at").isNotNull(), late.cast("double")))
                     .alias("late_share")))
-    spend = (t.spend.groupBy("market_id", week_start("spend_date").alias("week"))
+    spend = (during(t.spend, "spend_date").groupBy("market_id", week_start("spend_date").alias("week"))
              .agg(F.sum("amount").cast("double").alias("spend")))
     converted = (F.col("first_job_date").isNotNull()
                  & (F.datediff("first_job_date", "applied_date").between(0, 7)))
-    apps = (t.applicants.groupBy("market_id", week_start("applied_date").alias("week"))
+    apps = (during(t.applicants, "applied_date").groupBy("market_id", week_start("applied_date").alias("week"))
             .agg(F.count(F.lit(1)).alias("applicants"),
                  F.sum(converted.cast("long")).alias("converted_7d")))
-    # Market x week rows, written once: the week range and the panel both read them.
-    facts = materialize(supply.join(quality, ["market_id", "week"], "full")
-                        .join(spend, ["market_id", "week"], "full")
-                        .join(apps, ["market_id", "week"], "full"), "experiment_facts")
-    # The week range is one row: the data's last week and the experiment start.
-    bounds = facts.agg(F.max("week").alias("last_week"))
-    if start is None:
-        bounds = bounds.withColumn("start", F.date_sub("last_week", 7 * 12))
-    else:
-        bounds = bounds.withColumn("start", F.lit(start))
-    bounds = bounds.withColumn("first_week", F.date_sub("start", 7 * pre_weeks))
-    grid = (date_spine(with_scalars(t.markets.select("market_id", "arm"), bounds),
-                       "first_week", "last_week", "week")
-            .withColumnRenamed("period", "week"))
-    j = grid.join(facts, ["market_id", "week"], "left")
+    weeks = (t.markets.select("market_id", "arm", F.lit(start).alias("start"), F.lit(first_week).alias("first_week"),
+                              F.lit(last_week).alias("last_week"))
+             .where(F.lit(newest is not None) & (F.col("first_week") <= F.col("last_week"))))
+    j = date_spine(weeks, "first_week", "last_week", "week").withColumnRenamed("period", "week")
+    for facts in (supply, quality, spend, apps):
+        j = j.join(facts, ["market_id", "week"], "left")
     zero = {c: F.coalesce(F.col(c), F.lit(0)) for c in ["wad", "deliveries", "applicants",
                                                         "converted_7d"]}
     zero.update({c: F.coalesce(F.col(c), F.lit(0.0)) for c in ["hours", "spend"]})
@@ -261,5 +270,5 @@ def experiment_effects(spark: SparkSession, root: str, *, start=EXPERIMENT_START
     The market and week panel behind it, up to the week of ``end``, replaces the table at
     ``out`` (default: a new folder under the shared checkpoint folder).
     """
-    panel = experiment_panel_frame(Tables(spark, root), to_date(start)).where(F.col("week") <= F.lit(to_date(end)))
+    panel = experiment_panel_frame(Tables(spark, root), to_date(start), end=to_date(end))
     return arm_effects_frame(publish_table(panel, out or scratch_path(spark, "experiment_panel")))

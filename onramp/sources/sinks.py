@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PUBLISHED = "_published"
+# Part of the name of a version that holds only the rows added to the version before it.
+CONTINUES = "-more"
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -137,19 +139,19 @@ def replace_table(df: DataFrame, table: str, stamp: bool = True, fmt: str = "par
 
 
 def append_rows(df: DataFrame, table: str) -> int:
-    """Add ``df``'s rows to ``table`` (creating it on first use) as a new version.
+    """Add ``df``'s rows to ``table``, creating it on first use.
 
-    The new version holds the current rows plus the new ones, written and
-    published like any replacement, so readers never see half an append and a
-    failed append leaves the table as it was.  Returns the rows now in the table.
+    Only the new rows are written: they become a version that continues the one before it,
+    published like any other, so readers see the whole append or nothing of it.  Returns the
+    number of rows added.
     """
     spark = df.sparkSession
     if current_version(spark, table) is not None:
-        current = read_current(spark, table)
-        df = current.unionByName(df.select(current.columns))
-    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}"
-    folder = write_version(df, table, version)
-    return read_table_version(spark, table, folder).count()
+        df = df.select(read_current(spark, table).columns)
+    rows = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    version = f"v={dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}{CONTINUES}"
+    write_version(df.observe(rows, F.count(F.lit(1)).alias("rows")), table, version)
+    return int(rows.get["rows"])
 
 
 def publish_table(df: DataFrame, table: str) -> DataFrame:
@@ -160,21 +162,17 @@ def publish_table(df: DataFrame, table: str) -> DataFrame:
     return read_current(spark, table).drop("last_updated_at")
 
 
-def read_table_version(spark: SparkSession, table: str, version: str, fmt: str = "parquet",
-                       options: dict | None = None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(f"{table}/{version}")
-
-
 def read_current(spark: SparkSession, table: str, fmt: str = "parquet",
                  options: dict | None = None) -> DataFrame:
-    """The live version of a table written by :func:`replace_table`."""
-    version = current_version(spark, table)
-    if version is None:
+    """The live rows of a table: its newest whole version and what was added since."""
+    names = published(spark, table)
+    if not names:
         raise FileNotFoundError(f"no published version of {table}")
-    return read_table_version(spark, table, version, fmt, options)
+    whole = max((i for i, name in enumerate(names) if CONTINUES not in name), default=0)
+    reader = spark.read.format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load([f"{table}/{name}" for name in names[whole:]])
 
 
 CSV_OPTIONS = {"header": "true"}

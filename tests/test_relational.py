@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onramp.operators import relational as R
-from onramp.sources.sinks import append_rows, read_current
+from onramp.sources.sinks import append_rows, read_current, replace_table
 from onramp.sources.tables import read_csv
 
 
@@ -43,21 +43,6 @@ def test_with_total_adds_pooled_rows(spark):
     assert got == [(0, "a", 5), (0, "b", 5), (1, "a", 2), (1, "b", 5), (2, "a", 3)]
 
 
-def test_extreme_rows_keeps_all_ties(spark):
-    df = spark.createDataFrame([(1, 5), (2, 9), (3, 1), (4, 9)], "id int, v int")
-    got = {(r.id, r.is_max, r.is_min) for r in R.extreme_rows(df, "v").collect()}
-    assert got == {(2, True, False), (4, True, False), (3, False, True)}
-
-
-def test_top_k_global_and_per_group(spark):
-    df = spark.createDataFrame([("a", 1, 3.0), ("a", 2, 5.0), ("b", 3, 4.0), ("b", 4, 4.0)],
-                               "g string, id int, v double")
-    assert [(r.id, r.rank) for r in R.top_k(df, "v", 2, tie_breakers=["id"]).collect()] == [
-        (2, 1), (3, 2)]
-    per = {(r.g, r.id) for r in R.top_k(df, "v", 1, by=["g"], tie_breakers=["id"]).collect()}
-    assert per == {("a", 2), ("b", 3)}
-
-
 def test_average_rank_share_and_quantile_bins(spark):
     df = spark.createDataFrame([(1, float(x), y) for x, y in
                                 zip(range(10), [5, 5, 1, 2, 3, 4, 6, 7, 8, 9])],
@@ -95,15 +80,20 @@ def test_read_csv_keeps_quoted_commas_and_leading_zeros(spark, scratch):
     assert (row.zip, row.name) == ("02139", "Cambridge, MA")
 
 
-def test_append_rows_adds_a_version(spark, scratch):
+def test_appended_rows_continue_the_newest_version(spark, scratch):
     table = f"{scratch}/holidays"
     first = spark.createDataFrame([(dt.date(2024, 1, 1), "New Year's Day")], "d date, name string")
-    assert append_rows(first, table) == 1
-    second = spark.createDataFrame([("Independence Day", dt.date(2024, 7, 4))],
+    second = spark.createDataFrame([("Independence Day", dt.date(2024, 7, 4)), ("Made-up Day", None)],
                                    "name string, d date")
-    assert append_rows(second, table) == 2
-    assert sorted(r.name for r in read_current(spark, table).collect()) == [
-        "Independence Day", "New Year's Day"]
+
+    def names() -> list[str]:
+        return sorted(r.name for r in read_current(spark, table).collect())
+
+    assert append_rows(first, table) == 1 and append_rows(second, table) == 2
+    assert names() == ["Independence Day", "Made-up Day", "New Year's Day"]
+    replace_table(first, table, stamp=False)
+    assert names() == ["New Year's Day"]
+    assert append_rows(second, table) == 2 and len(names()) == 3
 
 
 def test_registered_tables_answer_parameterised_sql(spark, small):
@@ -127,3 +117,23 @@ def test_with_scalars_attaches_one_row_and_refuses_more(spark):
     assert {r.top for r in with_scalars(df, empty).collect()} == {None}
     with pytest.raises((PySparkException, Py4JJavaError)):
         with_scalars(df, df.withColumnRenamed("id", "x")).collect()
+
+
+def test_ledger_is_reconciled_with_booked_spend(spark, scratch):
+    from onramp.plans.ledger import reconcile_ledger
+    # A made-up ledger: an invoice over two markets, one without markets, one without an amount.
+    with open(f"{scratch}/ledger.csv", "w") as f:
+        f.write("Invoice No,Posting Date,Market IDs,Channel,Amount\n"
+                'A1,2024-05-02,"3, 17",Display ,100.00\nA2,2024-05-09,,display,50.00\n'
+                "A3,2024-05-09,4,display,\nA4,2024-05-20,3,affiliate,10.00\nA5,2024-07-01,3,display,7.00\n")
+    day = dt.date(2024, 5, 3)
+    booked = [(day, 3, "display", 60.0), (day, 17, "DISPLAY ", 91.0), (day, 3, "affiliate", 8.0), (day, 3, "radio", 5.0)]
+    (spark.createDataFrame(booked, "spend_date date, market_id int, channel string, amount double")
+     .withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+     .withColumns({"subchannel": F.lit(None).cast("string"), "partner": F.lit(None).cast("string")})
+     .write.parquet(f"{scratch}/spend.parquet"))
+    got = reconcile_ledger(spark, scratch, f"{scratch}/ledger.csv", last=dt.date(2024, 6, 30), history=f"{scratch}/checks")
+    assert {r.channel: tuple(r)[2:] for r in got.collect()} == {
+        "display": (3, 150.0, 151.0, -1.0, "settled"), "affiliate": (1, 10.0, 8.0, 2.0, "open"),
+        "radio": (None, None, 5.0, None, "missing in ledger")}
+    assert read_current(spark, f"{scratch}/checks").count() == 3
