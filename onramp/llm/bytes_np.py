@@ -27,14 +27,18 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next call."""
+    """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next call.
+
+    The longer tables that very long texts need are not kept.
+    """
     have = _powers.get(base)
     if have is None or len(have) < n:
         with np.errstate(over="ignore"):
             steps = np.full(max(n, 1), base, dtype=np.uint64)
             steps[0] = 1
             have = np.multiply.accumulate(steps)
-        _powers[base] = have
+        if n <= 2 * SLICE_BYTES:
+            _powers[base] = have
     return have[:n]
 
 

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.llm import bytes_np as text_np
@@ -217,18 +217,27 @@ def earlier_holders(surroundings: DataFrame, length: int) -> DataFrame:
             .mapInArrow(compare, "anchor long, around long, holders array<bigint>"))
 
 
+def distinct_surroundings(surroundings: DataFrame) -> DataFrame:
+    """One row per ``anchor`` and ``around``, merged before anything is shuffled."""
+    return (surroundings.groupBy("anchor", "around")
+            .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.min("lead").alias("lead"),
+                 F.min("bytes").alias("bytes")))
+
+
 def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame:
-    """:func:`earlier_holders` for anchors with any number of surroundings.
+    """:func:`earlier_holders` for distinct surroundings of anchors that have any number of them.
 
-    Every window is a row, and rows with the same bytes find their smallest
+    Every window is a row, known by 128 bits of hash, and equal ones find their smallest
     document, so no task needs all surroundings of an anchor.
     """
     starts = F.sequence(F.lit(1), F.octet_length("bytes") - length + 1)
-    windows = (surroundings.groupBy("anchor", "around")
-               .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.min("bytes").alias("bytes"))
-               .select("anchor", "around", "least", "most",
-                       F.posexplode(F.transform(starts, lambda at: F.substring("bytes", at, F.lit(length))))
-                       .alias("step", "window")))
+
+    def known(at: Column) -> Column:
+        window = F.substring("bytes", at, F.lit(length))
+        return F.struct(F.xxhash64(window).alias("a"), F.xxhash64(F.lit(1), window).alias("b"))
+
+    windows = surroundings.select("anchor", "around", "least", "most",
+                                  F.posexplode(F.transform(starts, known)).alias("step", "window"))
     holders = windows.groupBy("window").agg(F.min("least").alias("holder"))
     found = (windows.join(holders, "window").groupBy("anchor", "around")
              .agg(F.max("most").alias("most"), F.sort_array(F.collect_list(F.struct("step", "holder"))).alias("found")))
@@ -282,8 +291,14 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FRE
         return texts.mapInArrow(
             gather, "anchor long, around long, least long, most long, lead long, bytes binary")
 
-    holders = materialize(earlier_holders_by_window(contexts(True), length), "frequent-holders").unionByName(
-        materialize(earlier_holders(contexts(False), length), "holders"))
+    # Most frequent anchors stand in boilerplate and have few distinct surroundings; only those
+    # with truly many are dealt by window.
+    often = materialize(distinct_surroundings(contexts(True)), "frequent-surroundings")
+    crowded = often.groupBy("anchor").count().where(F.col("count") > frequent).select("anchor")
+    few = often.join(crowded, "anchor", "left_anti").unionByName(contexts(False))
+    many = often.join(crowded, "anchor", "left_semi")
+    holders = materialize(earlier_holders_by_window(many, length), "crowded-holders").unionByName(
+        materialize(earlier_holders(few, length), "holders"))
     mask = F.aggregate("holders", F.lit(0).cast("long"),
                        lambda bits, holder: bits * 2 + (holder < F.col("doc")).cast("long"))
     width = F.size("holders")
