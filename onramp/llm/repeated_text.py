@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def repeated_anchors(texts: DataFrame, length: int, frequent: int = FREQUENT) ->
             data, offsets = text_np.text_buffer(batch.column("text"))
             for _, _, part, cuts in text_np.slices(data, offsets):
                 owner, _, _, _, anchor, _ = anchors(part, cuts, length)
-                order = np.lexsort((owner, anchor))
+                order = np.argsort(anchor, kind="stable")  # owners rise already
                 anchor, owner = anchor[order], owner[order]
                 first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
                 last = np.append(first[1:], len(anchor)) - 1
@@ -181,47 +183,71 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Recor
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
+SURROUNDINGS = "anchor long, around long, least long, most long, lead long, bytes binary"
+
+
+def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Distinct surroundings of a batch sorted by ``anchor`` and ``around``, and their anchors."""
+    anchor, around = batch.column("anchor").to_numpy(), batch.column("around").to_numpy()
+    first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])))
+    least = np.minimum.reduceat(batch.column("least").to_numpy(), first)
+    most = np.maximum.reduceat(batch.column("most").to_numpy(), first)
+    taken = batch.take(pa.array(first))
+    return anchor[first], pa.RecordBatch.from_arrays(
+        [taken.column("anchor"), taken.column("around"), pa.array(least), pa.array(most), taken.column("lead"),
+         taken.column("bytes")], ["anchor", "around", "least", "most", "lead", "bytes"])
+
+
+def _holders(anchor: np.ndarray, merged: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Smallest document of each window of distinct surroundings, where a later one has it too."""
+    data, offsets = text_np.text_buffer(merged.column("bytes").cast(pa.large_binary()).view(pa.large_string()))
+    windows = np.diff(offsets) - length + 1
+    item = np.repeat(np.arange(len(anchor)), windows)
+    cuts = np.concatenate([[0], np.cumsum(windows)])
+    holders = merged.column("least").to_numpy()[item]
+    step = np.arange(len(item)) - cuts[:-1][item]
+    several = np.zeros(len(anchor), dtype=bool)
+    several[1:] = anchor[1:] == anchor[:-1]
+    several[:-1] |= several[1:]
+    # Equal windows have their anchor at the same place, so only those are compared.
+    lead = merged.column("lead").to_numpy()
+    of = np.cumsum(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
+    group = of[item] * 2 * length + step - lead[item]
+    mixed = np.flatnonzero(several[item])
+    mixed = mixed[np.argsort(group[mixed], kind="stable")]
+    starts = offsets[:-1][item] + step
+    holders[mixed] = earliest_windows(data, starts[mixed], group[mixed], holders[mixed], length)
+    useful = pa.array(np.minimum.reduceat(holders, cuts[:-1]) < merged.column("most").to_numpy())
+    kept = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(holders))
+    return pa.RecordBatch.from_arrays([merged.column("anchor"), merged.column("around"), kept],
+                                      ["anchor", "around", "holders"]).filter(useful)
+
+
 def earlier_holders(surroundings: DataFrame, length: int) -> DataFrame:
-    """Per ``anchor`` and ``around`` the smallest document that has each window (``holders``)."""
+    """Per ``anchor`` and ``around`` the smallest document that has each window (``holders``).
+
+    Surroundings that are marked ``often`` are only merged, and keep their bytes instead of
+    holders: their anchor may have any number of them, so they are dealt one by one.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_runs(batches, "anchor"):
-            anchor, around = batch.column("anchor").to_numpy(), batch.column("around").to_numpy()
-            first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])))
-            least = np.minimum.reduceat(batch.column("least").to_numpy(), first)
-            most = np.maximum.reduceat(batch.column("most").to_numpy(), first)
-            bytes_ = batch.column("bytes").take(pa.array(first)).cast(pa.large_binary()).view(pa.large_string())
-            data, offsets = text_np.text_buffer(bytes_)
-            anchor, around = anchor[first], around[first]
-            windows = np.diff(offsets) - length + 1
-            item = np.repeat(np.arange(len(first)), windows)
-            cuts = np.concatenate([[0], np.cumsum(windows)])
-            holders = least[item]
-            step = np.arange(len(item)) - cuts[:-1][item]
-            several = np.zeros(len(first), dtype=bool)
-            several[1:] = anchor[1:] == anchor[:-1]
-            several[:-1] |= several[1:]
-            # Equal windows have their anchor at the same place, so only those are compared.
-            lead = batch.column("lead").to_numpy()[first]
-            of = np.cumsum(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
-            group = of[item] * 2 * length + step - lead[item]
-            mixed = np.flatnonzero(several[item])
-            mixed = mixed[np.argsort(group[mixed], kind="stable")]
-            starts = offsets[:-1][item] + step
-            holders[mixed] = earliest_windows(data, starts[mixed], group[mixed], holders[mixed], length)
-            useful = np.minimum.reduceat(holders, cuts[:-1]) < most
-            kept = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(holders)).filter(pa.array(useful))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[useful]), pa.array(around[useful]), kept],
-                                             ["anchor", "around", "holders"])
-
-    return (surroundings.repartition("anchor").sortWithinPartitions("anchor", "around")
-            .mapInArrow(compare, "anchor long, around long, holders array<bigint>"))
-
-
-def distinct_surroundings(surroundings: DataFrame) -> DataFrame:
-    """One row per ``anchor`` and ``around``, merged before anything is shuffled."""
-    return (surroundings.groupBy("anchor", "around")
-            .agg(F.min("least").alias("least"), F.max("most").alias("most"), F.min("lead").alias("lead"),
-                 F.min("bytes").alias("bytes")))
+        for batch in whole_runs(batches, "run"):
+            often = batch.column("often")
+            for part, only_merged in ((batch.filter(pc.invert(often)), False), (batch.filter(often), True)):
+                if not part.num_rows:
+                    continue
+                anchor, merged = _merged(part)
+                if only_merged:
+                    columns = [*merged.columns, pa.nulls(len(anchor), pa.list_(pa.int64()))]
+                else:
+                    found = _holders(anchor, merged, length)
+                    missing = [pa.nulls(found.num_rows, kind) for kind in [pa.int64()] * 3 + [pa.binary()]]
+                    columns = [found.column(0), found.column(1), *missing, found.column(2)]
+                yield pa.RecordBatch.from_arrays(
+                    columns, ["anchor", "around", "least", "most", "lead", "bytes", "holders"])
+
+    return (surroundings.withColumn("run", F.when(F.col("often"), F.col("around")).otherwise(F.col("anchor")))
+            .repartition("run").sortWithinPartitions("run", "anchor", "around")
+            .mapInArrow(compare, f"{SURROUNDINGS}, holders array<bigint>"))
 
 
 def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame:
@@ -265,40 +291,38 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FRE
                      _signed(anchor[seen]), _signed(around[seen])],
                     ["key", "doc", "start", "anchor", "around"])
 
-    def contexts(many: bool) -> DataFrame:
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                data, offsets = text_np.text_buffer(batch.column("text"))
-                docs = batch.column("doc").to_numpy()
-                for lo, _, part, cuts in text_np.slices(data, offsets):
-                    owner, start, count, lead, anchor, around = anchors(part, cuts, length)
-                    known = anchor.view(np.int64)
-                    seen = np.flatnonzero(repeated.holds(known) & (repeated.holds(~known) == many))
-                    seen = seen[np.lexsort((around[seen], anchor[seen]))]
-                    if not len(seen):
-                        continue
-                    first = np.flatnonzero(np.append(True, (anchor[seen][1:] != anchor[seen][:-1])
-                                                     | (around[seen][1:] != around[seen][:-1])))
-                    doc, one = docs[lo + owner[seen]], seen[first]
-                    raw = part.tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [_signed(anchor[one]), _signed(around[one]), pa.array(np.minimum.reduceat(doc, first)),
-                         pa.array(np.maximum.reduceat(doc, first)), pa.array(lead[one]),
-                         pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)],
-                                  pa.binary())],
-                        ["anchor", "around", "least", "most", "lead", "bytes"])
-
-        return texts.mapInArrow(
-            gather, "anchor long, around long, least long, most long, lead long, bytes binary")
-
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_np.text_buffer(batch.column("text"))
+            docs = batch.column("doc").to_numpy()
+            for lo, _, part, cuts in text_np.slices(data, offsets):
+                owner, start, count, lead, anchor, around = anchors(part, cuts, length)
+                seen = np.flatnonzero(repeated.holds(anchor.view(np.int64)))
+                seen = seen[np.lexsort((around[seen], anchor[seen]))]
+                if not len(seen):
+                    continue
+                first = np.flatnonzero(np.append(True, (anchor[seen][1:] != anchor[seen][:-1])
+                                                 | (around[seen][1:] != around[seen][:-1])))
+                doc, one = docs[lo + owner[seen]], seen[first]
+                raw = part.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [_signed(anchor[one]), _signed(around[one]), pa.array(np.minimum.reduceat(doc, first)),
+                     pa.array(np.maximum.reduceat(doc, first)), pa.array(lead[one]),
+                     pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)],
+                              pa.binary()), pa.array(repeated.holds(~anchor[one].view(np.int64)))],
+                    ["anchor", "around", "least", "most", "lead", "bytes", "often"])
+
+    surroundings = texts.mapInArrow(gather, f"{SURROUNDINGS}, often boolean")
+    compared = materialize(earlier_holders(surroundings, length), "holders")
     # Most frequent anchors stand in boilerplate and have few distinct surroundings; only those
     # with truly many are dealt by window.
-    often = materialize(distinct_surroundings(contexts(True)), "frequent-surroundings")
+    often = compared.where("bytes is not null").drop("holders")
     crowded = often.groupBy("anchor").count().where(F.col("count") > frequent).select("anchor")
-    few = often.join(crowded, "anchor", "left_anti").unionByName(contexts(False))
+    few = often.join(crowded, "anchor", "left_anti").withColumn("often", F.lit(False))
     many = often.join(crowded, "anchor", "left_semi")
-    holders = materialize(earlier_holders_by_window(many, length), "crowded-holders").unionByName(
-        materialize(earlier_holders(few, length), "holders"))
+    parts = [compared.where("holders is not null"), materialize(earlier_holders(few, length), "frequent-holders"),
+             materialize(earlier_holders_by_window(many, length), "crowded-holders")]
+    holders = reduce(DataFrame.unionByName, [part.select("anchor", "around", "holders") for part in parts])
     mask = F.aggregate("holders", F.lit(0).cast("long"),
                        lambda bits, holder: bits * 2 + (holder < F.col("doc")).cast("long"))
     width = F.size("holders")

@@ -54,12 +54,14 @@ def test_surroundings_of_a_frequent_anchor_are_parted(spark, monkeypatch):
     gather, most = repeated_text.earlier_holders, []
 
     def watched(surroundings, length):
-        most.append(max([r["count"] for r in surroundings.groupBy("anchor").count().collect()], default=0))
+        dealt_by = F.when(F.col("often"), F.col("around")).otherwise(F.col("anchor"))
+        groups = surroundings.groupBy(dealt_by.alias("run")).agg(F.count_distinct("around").alias("different"))
+        most.append(max([r["different"] for r in groups.collect()], default=0))
         return gather(surroundings, length)
 
     monkeypatch.setattr(repeated_text, "earlier_holders", watched)
     parted = {tuple(r) for r in repeated_text.remove_repeats(table, frequent=10).collect()}
-    assert parted == want and most[0] <= 10
+    assert parted == want and max(most) <= 10
     assert sum(r[3] >= len(passage) for r in parted) == 59
 
 
