@@ -6,7 +6,7 @@ with the same columns; the last returns where every piece of every document goes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.llm import decontamination, near_duplicates, packing, repeated_text, resampling
@@ -15,32 +15,49 @@ from onramp.sources.sinks import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that importance resampling does not draw."""
+    """Reject documents that importance resampling does not draw.
+
+    Null and empty texts stay, and so do repeated rows, which are weighed alike.
+    """
     return resampling.resample(docs, resampling.good_ids(spark, sf_dir)).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = materialize(near_duplicates.near_duplicates(docs)
-                         .where("component_id <> doc_id").select("doc_id"), "near-copies")
-    maybe = docs.withColumn("maybe_copy", possible_ids(copies, "doc_id")(F.col("doc_id")))
-    return (maybe.where("not maybe_copy").unionByName(maybe.where("maybe_copy").join(copies, "doc_id", "left_anti"))
-            .select(docs.columns))
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Documents without an id come last in their group.  Of rows with equal ids one stays.  Null
+    and empty texts are no duplicates of anything.
+    """
+    # A document without an id goes by a large number made from its text.
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 60)))
+    rows = docs.select(row_id.alias("row_id"), F.col("text").alias("body"), F.struct("*").alias("document"))
+    groups = near_duplicates.near_duplicates(rows, id_column="row_id", text="body")
+    # At most one row for each id that does not simply stay.
+    doubtful = materialize(groups.groupBy("row_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+                           .where("first <> row_id or rows > 1"), "near-copies")
+    rows = rows.withColumn("doubtful", possible_ids(doubtful, "row_id")(F.col("row_id")))
+    order = Window.partitionBy("row_id").orderBy(F.xxhash64("body"), "body")
+    judged = (rows.where("doubtful").join(doubtful.where("first <> row_id"), "row_id", "left_anti")
+              .withColumn("place", F.row_number().over(order)).where("place = 1"))
+    return rows.where("not doubtful").select("document.*").unionByName(judged.select("document.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out text that an earlier document holds."""
+    """Cut out text that an earlier document holds.
+
+    Every row stays, even if nothing is left of its text; a null text stays null.
+    """
     left = repeated_text.remove_repeats(docs)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that contain a benchmark item."""
+    """Reject documents that contain a benchmark item; null and empty texts contain none."""
     return decontamination.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents in sequences of 2048 tokens."""
+    """Place the documents in sequences of 2048 tokens; a null text counts as empty."""
     return packing.pack_documents(docs)
 
 

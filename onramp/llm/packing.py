@@ -85,7 +85,7 @@ def encoded_pieces(docs: DataFrame, tokenizer: str | None = None,
     key = docs.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path).encode_ordinary
+        encode = load_encoder(path).encode
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for at, value in enumerate(batch.column(1)):

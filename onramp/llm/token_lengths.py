@@ -31,7 +31,7 @@ def length_histogram(docs: DataFrame, tokenizer: str | None = None,
     path = tokenizer or default_tokenizer()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path).encode_ordinary
+        encode = load_encoder(path).encode
         for batch in batches:
             sizes = np.fromiter((len(encode(t.as_py() or "")) for t in batch.column(0)),
                                 np.int64, batch.num_rows)

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from onramp.llm import packing, token_lengths
+from onramp.llm.bpe import load_encoder
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,11 @@ def test_best_fit_prefers_the_fullest_and_closes_it_first():
 def test_no_documents(no_documents):
     assert token_lengths.limit_costs(token_lengths.length_histogram(no_documents)).count() == 0
     assert packing.pack_documents(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "one<|endoftext|>two <|endoftext|>", "<|endoftext|", "a" + " " * 2_000_000 + "b", " " * 1_200_000,
+    "x" + "\n \t" * 400_000 + "<|endoftext|>" + " " * 150_000 + "\n y", "a" + "\u3000" * 150_000 + "\x1f b"])
+def test_special_tokens_and_long_blanks_encode_alike(text):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert load_encoder(path).encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
