@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onramp.llm import bytes_np as text_np
+from onramp.llm.phases import text_batches
 
 BITS = 1 << 26
 
@@ -48,8 +49,9 @@ def possible_ids(ids: DataFrame, column: str, bits: int = BITS) -> PossibleIds:
                 mask = np.bitwise_or.reduceat(np.int64(1) << (at & 63), first)
                 yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(mask)], ["word", "mask"])
 
-    words = (ids.select(column).mapInArrow(place, "word long, mask long")
-             .groupBy("word").agg(F.expr("bit_or(mask)").alias("mask")).toArrow())
+    with text_batches(ids.sparkSession):  # the ids may come straight from texts
+        words = (ids.select(column).mapInArrow(place, "word long, mask long")
+                 .groupBy("word").agg(F.expr("bit_or(mask)").alias("mask")).toArrow())
     bitmap = np.zeros(bits // 64, np.int64)
     bitmap[words["word"].to_numpy()] = words["mask"].to_numpy()
     return PossibleIds(bitmap)

@@ -1,13 +1,34 @@
-"""Written intermediates of long jobs, whose earlier phases leave the disks."""
+"""Written intermediates of long jobs, and the memory and disk that their phases take."""
 
 from __future__ import annotations
 
 import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from onramp.sources import sinks
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Texts of a few kilobytes each: a batch then takes some megabytes on both sides.
+TEXT_BATCH = 1000
+
+
+@contextmanager
+def text_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in small batches while a phase runs.
+
+    A batch lies in the executor's memory twice and in its Python worker's once, and Spark's
+    default of 10,000 rows suits numbers, not whole documents.
+    """
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(min(int(before), TEXT_BATCH) if int(before) > 0 else TEXT_BATCH))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
@@ -16,7 +37,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     collected garbage.  That may be long after the last use, so it is asked for
     here, where the phase that needed them ends.
     """
-    written = sinks.materialize(df, name)
+    with text_batches(df.sparkSession):
+        written = sinks.materialize(df, name)
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return written
