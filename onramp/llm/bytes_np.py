@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -37,7 +37,7 @@ def powers(base: int, n: int) -> np.ndarray:
             steps = np.full(max(n, 1), base, dtype=np.uint64)
             steps[0] = 1
             have = np.multiply.accumulate(steps)
-        if n <= 2 * SLICE_BYTES:
+        if n <= 8 * SLICE_BYTES:
             _powers[base] = have
     return have[:n]
 
