@@ -2,6 +2,8 @@
 
 Each stage takes the documents its predecessor kept and returns those it keeps,
 with the same columns; the last returns where every piece of every document goes.
+The stages leave the session handing texts to Python in small batches, because
+their results are computed only when they are written.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from onramp.llm import decontamination, near_duplicates, packing, repeated_text, resampling
 from onramp.llm.id_filter import possible_ids
-from onramp.llm.phases import materialize
+from onramp.llm.phases import materialize, use_text_batches
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,6 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay, and so do repeated rows, which are weighed alike.
     """
+    use_text_batches(spark)
     return resampling.resample(docs, resampling.good_ids(spark, sf_dir)).select(docs.columns)
 
 
@@ -28,6 +31,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Documents without an id come last in their group.  Of rows with equal ids one stays.  Null
     and empty texts are no duplicates of anything.
     """
+    use_text_batches(spark)
     # A document without an id goes by a large number made from its text.
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 60)))
     rows = docs.select(row_id.alias("row_id"), F.col("text").alias("body"), F.struct("*").alias("document"))
@@ -47,17 +51,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, even if nothing is left of its text; a null text stays null.
     """
+    use_text_batches(spark)
     left = repeated_text.remove_repeats(docs)
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that contain a benchmark item; null and empty texts contain none."""
+    use_text_batches(spark)
     return decontamination.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents in sequences of 2048 tokens; a null text counts as empty."""
+    use_text_batches(spark)
     return packing.pack_documents(docs)
 
 

@@ -15,15 +15,21 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXT_BATCH = 1000
 
 
-@contextmanager
-def text_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand texts to Python in small batches while a phase runs.
+def use_text_batches(spark: SparkSession) -> str:
+    """Hand texts to Python in small batches from now on; returns the setting before.
 
     A batch lies in the executor's memory twice and in its Python worker's once, and Spark's
     default of 10,000 rows suits numbers, not whole documents.
     """
     before = spark.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, str(min(int(before), TEXT_BATCH) if int(before) > 0 else TEXT_BATCH))
+    return before
+
+
+@contextmanager
+def text_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`use_text_batches` while a phase runs."""
+    before = use_text_batches(spark)
     try:
         yield
     finally:
