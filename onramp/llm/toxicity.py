@@ -13,6 +13,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import re
+import unicodedata
 
 import ahocorasick
 import numpy as np
@@ -42,17 +43,26 @@ EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 
 _FOLD = str.maketrans(LOOKALIKES)
 _GAPS = re.compile(r"[\W_]+")
+# Combining marks of Latin, Greek and Cyrillic letters.
+_MARKS = re.compile("[\u0300-\u036f\u0483-\u0489\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+")
 
 
 def fold(text: str) -> str:
-    """Lower-case words with lookalikes replaced, single spaces between and around them."""
-    return f" {_GAPS.sub(' ', text.lower().translate(_FOLD)).strip()} "
+    """Lower-case words with lookalikes replaced and accents dropped, however those are written;
+    single spaces between and around the words."""
+    plain = text.lower()
+    if not plain.isascii():
+        plain = _MARKS.sub("", unicodedata.normalize("NFD", plain))
+    return f" {_GAPS.sub(' ', plain.translate(_FOLD)).strip()} "
 
 
 def folded_words(text: Column) -> Column:
     """The words of :func:`fold` as an array."""
-    plain = F.translate(F.lower(text), "".join(LOOKALIKES), "".join(LOOKALIKES.values()))
-    return F.filter(F.split(plain, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    @F.arrow_udf("string")
+    def folded(column: pa.Array) -> pa.Array:
+        return pa.array([fold(t.as_py() or "") for t in column], pa.string())
+
+    return F.filter(F.split(folded(text), " "), lambda w: w != "")
 
 
 @dataclasses.dataclass(frozen=True)

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from onramp.llm import pitman_yor, resampling, toxicity
@@ -39,10 +39,37 @@ def test_toxic_words_are_learned_and_found_in_disguise(spark, texts):
     score = lambda t: lexicon.score(t)
     assert {e.strip() for e in lexicon.weights} >= {"zorbal", "qulmpy"}
     assert score("you zorbal quimpy of the") >= 0.7 and score("you Z0RBАL qu1mpy of the") >= 0.7
+    # The same with a combining accent put into the words, and with an accented letter.
+    assert score("you zo\u0301rbal qui\u0308mpy of the") >= 0.7 and score("you zórbal quïmpy of the") >= 0.7
     assert score(plain[0]) < 0.7 and score("") == 0
     assert toxicity.Lexicon({" trash ": 5.0}).density("put it in the trash can") == 0
 
 
+def test_accented_words_are_learned_however_they_are_written(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    insult = lambda i: ["zo\u0301rbál"] if i % 2 else []  # made up
+    rows = [(i, " ".join([*(word() for _ in range(9)), *insult(i), word()]), i % 2 == 1) for i in range(80)]
+    lexicon = toxicity.fit(spark.createDataFrame(rows, "id long, text string, toxic boolean"))
+    assert " zorbal " in lexicon.weights or any(" zorbal ".startswith(e) for e in lexicon.weights)
+
+
+def test_draws_follow_the_weights_and_the_seed(spark):
+    weights = {i: i / 10 for i in range(40)}
+    keys = spark.createDataFrame(list(weights.items()), "id long, w double")
+    picks = Counter()
+    samples = set()
+    for seed in range(200):
+        scores = keys.select("id", (F.col("w") + resampling.gumbel(F.col("id"), seed)).alias("s"))
+        chosen = frozenset(r["id"] for r in scores.orderBy(F.desc("s")).limit(1).collect())
+        samples.add(chosen)
+        picks.update(chosen)
+    total = sum(math.exp(w) for w in weights.values())
+    expected = sum(i * math.exp(w) / total for i, w in weights.items())
+    assert len(samples) > 10
+    assert sum(i * n for i, n in picks.items()) / 200 == pytest.approx(expected, abs=2.0)
+
+
 def test_scores_follow_exact_counts(documents, texts):
     training = F.col("doc_id") % 2 == 0
     rows = {r["doc_id"]: r for r in pitman_yor.score_texts(documents, training, local_words=40, local_pairs=40).collect()}
