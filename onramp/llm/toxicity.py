@@ -41,28 +41,33 @@ LOOKALIKES = {
 # Harmless phrases around words that are insults on their own.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum")
 
-_FOLD = str.maketrans(LOOKALIKES)
+
+
+def _without_accents() -> dict[str, str]:
+    """Accented Latin, Greek and Cyrillic letters with the letter below, or what that looks like."""
+    ranges = [(0xC0, 0x250), (0x370, 0x500), (0x1E00, 0x2000)]
+    parts = {chr(c): unicodedata.normalize("NFD", chr(c)) for low, high in ranges for c in range(low, high)}
+    return {letter: LOOKALIKES.get(p[0], p[0]) for letter, p in parts.items() if len(p) > 1 and letter.islower()}
+
+
+PLAIN = _without_accents() | LOOKALIKES
+# Combining marks of those letters, where an accent is written as a character of its own.
+MARKS = "[\u0300-\u036f\u0483-\u0489]+"
+_FOLD = str.maketrans(PLAIN)
+_MARKS = re.compile(MARKS)
 _GAPS = re.compile(r"[\W_]+")
-# Combining marks of Latin, Greek and Cyrillic letters.
-_MARKS = re.compile("[\u0300-\u036f\u0483-\u0489\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+")
 
 
 def fold(text: str) -> str:
     """Lower-case words with lookalikes replaced and accents dropped, however those are written;
     single spaces between and around the words."""
-    plain = text.lower()
-    if not plain.isascii():
-        plain = _MARKS.sub("", unicodedata.normalize("NFD", plain))
-    return f" {_GAPS.sub(' ', plain.translate(_FOLD)).strip()} "
+    return f" {_GAPS.sub(' ', _MARKS.sub('', text.lower()).translate(_FOLD)).strip()} "
 
 
 def folded_words(text: Column) -> Column:
     """The words of :func:`fold` as an array."""
-    @F.arrow_udf("string")
-    def folded(column: pa.Array) -> pa.Array:
-        return pa.array([fold(t.as_py() or "") for t in column], pa.string())
-
-    return F.filter(F.split(folded(text), " "), lambda w: w != "")
+    plain = F.translate(F.regexp_replace(F.lower(text), MARKS, ""), "".join(PLAIN), "".join(PLAIN.values()))
+    return F.filter(F.split(plain, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
 @dataclasses.dataclass(frozen=True)
