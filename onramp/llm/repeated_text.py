@@ -228,7 +228,8 @@ def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame
     """:func:`earlier_holders` for distinct surroundings of anchors that have any number of them.
 
     Every window is a row, known by 128 bits of hash, and equal ones find their smallest
-    document, so no task needs all surroundings of an anchor.
+    document, so no task needs all surroundings of an anchor.  Only windows that several
+    documents have are told of it; the others get ``LAST``, which is before no document.
     """
     starts = F.sequence(F.lit(1), F.octet_length("bytes") - length + 1)
 
@@ -236,13 +237,17 @@ def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame
         window = F.substring("bytes", at, F.lit(length))
         return F.struct(F.xxhash64(window).alias("a"), F.xxhash64(F.lit(1), window).alias("b"))
 
-    windows = surroundings.select("anchor", "around", "least", "most",
+    windows = surroundings.select("anchor", "around", "least", "most", F.size(starts).alias("width"),
                                   F.posexplode(F.transform(starts, known)).alias("step", "window"))
-    holders = windows.groupBy("window").agg(F.min("least").alias("holder"))
-    found = (windows.join(holders, "window").groupBy("anchor", "around")
-             .agg(F.max("most").alias("most"), F.sort_array(F.collect_list(F.struct("step", "holder"))).alias("found")))
-    return (found.select("anchor", "around", "most", F.col("found.holder").alias("holders"))
-            .where(F.array_min("holders") < F.col("most")).drop("most"))
+    shared = (windows.groupBy("window").agg(F.min("least").alias("holder"), F.max("most").alias("last"))
+              .where("holder < last").drop("last"))
+    found = (windows.join(shared, "window").groupBy("anchor", "around")
+             .agg(F.max("most").alias("most"), F.max("width").alias("width"),
+                  F.map_from_entries(F.collect_list(F.struct("step", "holder"))).alias("found")))
+    holders = F.transform(F.sequence(F.lit(0), F.col("width") - 1),
+                          lambda step: F.coalesce(F.try_element_at("found", step), F.lit(LAST)))
+    return found.select("anchor", "around", "most", holders.alias("holders")).where(
+        F.array_min("holders") < F.col("most")).drop("most")
 
 
 def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FREQUENT) -> DataFrame:

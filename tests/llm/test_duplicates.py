@@ -63,6 +63,15 @@ def test_surroundings_of_a_frequent_anchor_are_parted(spark, monkeypatch):
     assert sum(r[3] >= len(passage) for r in parted) == 59
 
 
+def test_only_shared_windows_of_a_frequent_anchor_have_a_holder(spark):
+    shared = b"these bytes stand in two documents, others do not."
+    rows = [(1, 10, 3, 3, 0, b"ab" + shared), (1, 11, 5, 7, 0, shared + b"xyz"), (1, 12, 4, 4, 0, b"q" * 51)]
+    table = spark.createDataFrame(rows, "anchor long, around long, least long, most long, lead long, bytes binary")
+    found = {r["around"]: r["holders"] for r in repeated_text.earlier_holders_by_window(table, len(shared)).collect()}
+    # The second surroundings stand in documents 5 to 7, so their own windows count as well.
+    assert found == {11: [3, 5, 5, 5]}
+
+
 def test_items_inside_documents(spark, documents, texts):
     items = [(0, texts[10][1]), (1, " ".join(texts[46][1].split()[5:30])), (2, "nothing like it " * 5), (3, None),
              (4, "one two"), (5, "")]
