@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onramp.llm import pitman_yor, resampling, toxicity
+from onramp.sources import sinks
 
 
 def test_junk_is_not_sampled(spark, documents, texts):
@@ -100,6 +101,16 @@ def test_predictions_are_distributions(documents):
         assert math.isclose(mass[r["word"]] / (pitman_yor.STRENGTH + r["n"]) + r["back"], 1, abs_tol=1e-9)
 
 
+def test_learning_leaves_no_files_of_its_sweeps(spark, documents, monkeypatch):
+    folders = []
+    new = sinks.scratch_path
+    monkeypatch.setattr(sinks, "scratch_path", lambda s, name: folders.append((name, new(s, name))) or folders[-1][1])
+    pitman_yor.learn(documents.select(F.coalesce("text", F.lit("")).alias("text")), sweeps=3, burn_in=1)
+    left = [name for name, folder in folders for fs, path in [sinks.hadoop_fs(spark, folder)] if fs.exists(path)]
+    assert sum(name == "restaurants" for name, _ in folders) == 3
+    assert sorted(left) == ["known-words", "pair-counts", "pair-masses", "words"]
+
+
 def test_followers_of_rare_words_are_learned(spark):
     common = " ".join(f"common{i}" for i in range(2500))
     rows = [(i, common, True) for i in range(4)]
