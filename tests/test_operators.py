@@ -64,6 +64,21 @@ def test_left_join_nullable_equals_plain_left_join(spark):
     assert got == want
 
 
+def test_left_join_nullable_spreads_null_keys_over_the_tasks(spark):
+    left = spark.range(1000).selectExpr("id", "if(id < 900, null, id) AS k")
+    right = spark.range(900, 1000).selectExpr("id AS k", "id AS v")
+    before = {c: spark.conf.get(c) for c in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = (left_join_nullable(left, right, "k", "id").groupBy(F.spark_partition_id().alias("task"))
+                .agg(F.count_if(F.col("k").isNull()).alias("nulls")).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.nulls for r in rows) == 900 and max(r.nulls for r in rows) < 450
+
+
 def test_normalize_city_handles_saint_dots_and_spaces(spark):
     df = spark.createDataFrame([(" st.  Louis ",), ("Saint Louis",), ("ST LOUIS",)], "c string")
     assert {r[0] for r in df.select(normalize_city("c")).collect()} == {"SAINT LOUIS"}
