@@ -13,7 +13,9 @@ mostly share one, and only anchors that occur in several documents matter.
    common extension of two suffixes by binary search over prefix polynomial
    hashes.  Equal neighbours are verified byte by byte, and every window learns
    the smallest document that has it.  An anchor with very many surroundings does
-   not fit one task; its windows are dealt by their own bytes instead.
+   not fit one task; its runs are cut into parts of a few windows, whose anchor is all
+   the bytes that these share, and which are mostly the same or alone.  Where even
+   those have very many surroundings, windows are dealt by their own bytes.
 3. Tell each document which of its windows an earlier one has, and cut.
 """
 
@@ -34,8 +36,12 @@ from onramp.llm.phases import materialize
 LENGTH = 50
 GRAM = 20
 FILTER_BITS = 1 << 27
+PARTED_BITS = 1 << 22
 FREQUENT = 2048
+PART = 4
 LAST = (1 << 63) - 1
+SURROUNDINGS = "anchor long, around long, least long, most long, lead long, bytes binary"
+HOLDERS = "anchor long, around long, windows long, holder long, mask long"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -48,28 +54,50 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),) * 2
     prefix = text_np.prefix_hashes(data)
-    value = text_np.gram_hashes(prefix, GRAM)
+    # Unmixed, as only the chosen grams need a hash that is good in all its bits.
+    value = (prefix[GRAM:] - prefix[:-GRAM]) * text_np.inverse_powers(len(prefix) - GRAM)
     # Half a hash above the position: the minimum is the leftmost smallest gram.
     low, width = value & np.uint64(0xFFFFFFFF << 32) | np.arange(len(value), dtype=np.uint64), 1
     while width < span:
         step = min(width, span - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
-    where = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(where)]
-    inside = np.flatnonzero(np.arange(len(where)) + length <= offsets[1:][owner])
-    if not len(inside):
-        return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),) * 2
-    where, owner = where[inside], owner[inside]
-    new = np.ones(len(inside), dtype=bool)
-    new[1:] = (where[1:] != where[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    count = np.diff(np.append(first, len(inside)))
-    start = inside[first]
-    return (owner[first], start, count, where[first] - start, value[where[first]],
+    # A run ends where the anchor changes, a text begins or its last window has begun.
+    ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    cut = np.ones(len(low) + 1, dtype=bool)
+    np.not_equal(low[1:], low[:-1], out=cut[1:-1])
+    for places in (offsets, ends):
+        cut[places[places < len(cut)]] = True
+    edges = np.flatnonzero(cut)
+    start, count = edges[:-1], np.diff(edges)
+    owner = np.searchsorted(offsets, start, side="right") - 1
+    inside = start < ends[owner]
+    owner, start, count = owner[inside], start[inside], count[inside]
+    where = (low[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (owner, start, count, where - start, text_np.mix(value[where]),
             text_np.span_hashes(prefix, start, start + count + length - 1))
 
 
+def parts(data: np.ndarray, start: np.ndarray, count: np.ndarray, lead: np.ndarray,
+          length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """The same windows in runs of at most ``PART``, whose anchor is all that their windows share.
+
+    Gives per part its run, and then what :func:`anchors` gives.  Windows are parted by their
+    distance to the old anchor, so equal ones still have equal anchors at the same place.
+    """
+    high, low = lead // PART, (lead - count + 1) // PART
+    n = high - low + 1
+    run = np.repeat(np.arange(len(start)), n)
+    nearest = (high[run] - np.arange(len(run)) + np.repeat(np.cumsum(n) - n, n)) * PART
+    first = np.minimum(lead[run], nearest + PART - 1)
+    windows = first - np.maximum((lead - count + 1)[run], nearest) + 1
+    place = (start + lead)[run]
+    prefix, begin = text_np.prefix_hashes(data), place - first
+    return (run, begin, windows, first - nearest,
+            text_np.span_hashes(prefix, place - nearest, place - nearest - PART + 1 + length),
+            text_np.span_hashes(prefix, begin, begin + windows + length - 1))
+
+
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -181,8 +209,28 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Recor
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
+def masks(anchor: np.ndarray, around: np.ndarray, cuts: np.ndarray, holders: np.ndarray,
+          most: np.ndarray) -> pa.RecordBatch:
+    """``HOLDERS`` of runs whose windows lie between ``cuts``.
+
+    A row says which windows (bits of ``mask``, the last window's is bit 0) a ``holder`` has.
+    Holders that are not before the run's last document (``most``) are left out.
+    """
+    windows = np.diff(cuts)
+    item = np.repeat(np.arange(len(anchor)), windows)
+    bit = np.int64(1) << (cuts[1:][item] - 1 - np.arange(len(item)))
+    early = np.flatnonzero(holders < most[item])
+    item, holders, bit = item[early], holders[early], bit[early]
+    first = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (holders[1:] != holders[:-1]))[:len(item)])
+    run = item[first]
+    mask = np.add.reduceat(bit, first) if len(first) else bit
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c) for c in (anchor[run], around[run], windows[run], holders[first], mask)],
+        ["anchor", "around", "windows", "holder", "mask"])
+
+
 def earlier_holders(surroundings: DataFrame, length: int) -> DataFrame:
-    """Per ``anchor`` and ``around`` the smallest document that has each window (``holders``)."""
+    """``HOLDERS``: the smallest document that has each window of an ``anchor`` and ``around``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_runs(batches, "anchor"):
             anchor, around = batch.column("anchor").to_numpy(), batch.column("around").to_numpy()
@@ -208,13 +256,39 @@ def earlier_holders(surroundings: DataFrame, length: int) -> DataFrame:
             mixed = mixed[np.argsort(group[mixed], kind="stable")]
             starts = offsets[:-1][item] + step
             holders[mixed] = earliest_windows(data, starts[mixed], group[mixed], holders[mixed], length)
-            useful = np.minimum.reduceat(holders, cuts[:-1]) < most
-            kept = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(holders)).filter(pa.array(useful))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[useful]), pa.array(around[useful]), kept],
-                                             ["anchor", "around", "holders"])
+            yield masks(anchor, around, cuts, holders, most)
 
     return (surroundings.repartition("anchor").sortWithinPartitions("anchor", "around")
-            .mapInArrow(compare, "anchor long, around long, holders array<bigint>"))
+            .mapInArrow(compare, HOLDERS))
+
+
+def surroundings_batch(data: np.ndarray, start: np.ndarray, count: np.ndarray, lead: np.ndarray, anchor: np.ndarray,
+                       around: np.ndarray, least: np.ndarray, most: np.ndarray, length: int) -> pa.RecordBatch:
+    """``SURROUNDINGS`` of the runs, each ``anchor`` and ``around`` once."""
+    order = np.lexsort((around, anchor))
+    anchor, around = anchor[order], around[order]
+    first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (around[1:] != around[:-1])))
+    one, raw = order[first], data.tobytes()
+    return pa.RecordBatch.from_arrays(
+        [_signed(anchor[first]), _signed(around[first]), pa.array(np.minimum.reduceat(least[order], first)),
+         pa.array(np.maximum.reduceat(most[order], first)), pa.array(lead[one]),
+         pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)], pa.binary())],
+        ["anchor", "around", "least", "most", "lead", "bytes"])
+
+
+def parted_surroundings(surroundings: DataFrame, length: int) -> DataFrame:
+    """The surroundings of the :func:`parts` of each run."""
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            data, offsets = text_np.text_buffer(batch.column("bytes").cast(pa.large_binary()).view(pa.large_string()))
+            run, start, count, lead, anchor, around = parts(
+                data, offsets[:-1], np.diff(offsets) - length + 1, batch.column("lead").to_numpy(), length)
+            least, most = (batch.column(c).to_numpy()[run] for c in ("least", "most"))
+            yield surroundings_batch(data, start, count, lead, anchor, around, least, most, length)
+
+    return distinct_surroundings(surroundings.select("least", "most", "lead", "bytes").mapInArrow(part, SURROUNDINGS))
 
 
 def distinct_surroundings(surroundings: DataFrame) -> DataFrame:
@@ -225,8 +299,9 @@ def distinct_surroundings(surroundings: DataFrame) -> DataFrame:
 
 
 def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame:
-    """:func:`earlier_holders` for distinct surroundings of anchors that have any number of them.
+    """Per ``anchor`` and ``around`` the smallest document that has each window (``holders``).
 
+    For distinct surroundings of anchors that have any number of them.
     Every window is a row, known by 128 bits of hash, and equal ones find their smallest
     document, so no task needs all surroundings of an anchor.  Only windows that several
     documents have are told of it; the others get ``LAST``, which is before no document.
@@ -250,6 +325,18 @@ def earlier_holders_by_window(surroundings: DataFrame, length: int) -> DataFrame
         F.array_min("holders") < F.col("most")).drop("most")
 
 
+def masks_of(holders: DataFrame) -> DataFrame:
+    """``HOLDERS`` of the rows of :func:`earlier_holders_by_window`."""
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("holders")
+            cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
+            yield masks(batch.column("anchor").to_numpy(), batch.column("around").to_numpy(), cuts,
+                        lists.flatten().to_numpy(), np.full(batch.num_rows, LAST))
+
+    return holders.mapInArrow(convert, HOLDERS)
+
+
 def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FREQUENT) -> DataFrame:
     """``key`` and ``marks``: runs of windows (``start``, bits of ``mask``) that an earlier row has.
 
@@ -266,30 +353,25 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FRE
                     owner, start, count, lead, anchor, around = anchors(part, cuts, length)
                     known = anchor.view(np.int64)
                     seen = np.flatnonzero(repeated.holds(known) & (repeated.holds(~known) == many))
-                    seen = seen[np.lexsort((around[seen], anchor[seen]))]
-                    if not len(seen):
-                        continue
-                    first = np.flatnonzero(np.append(True, (anchor[seen][1:] != anchor[seen][:-1])
-                                                     | (around[seen][1:] != around[seen][:-1])))
-                    doc, one = docs[lo + owner[seen]], seen[first]
-                    raw = part.tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [_signed(anchor[one]), _signed(around[one]), pa.array(np.minimum.reduceat(doc, first)),
-                         pa.array(np.maximum.reduceat(doc, first)), pa.array(lead[one]),
-                         pa.array([raw[a:b] for a, b in zip(start[one], start[one] + count[one] + length - 1)],
-                                  pa.binary())],
-                        ["anchor", "around", "least", "most", "lead", "bytes"])
+                    if len(seen):
+                        doc = docs[lo + owner[seen]]
+                        yield surroundings_batch(part, *(c[seen] for c in (start, count, lead, anchor, around)),
+                                                 doc, doc, length)
+
+        return texts.mapInArrow(gather, SURROUNDINGS)
 
-        return texts.mapInArrow(
-            gather, "anchor long, around long, least long, most long, lead long, bytes binary")
+    def crowded(surroundings: DataFrame) -> DataFrame:
+        return surroundings.groupBy("anchor").count().where(F.col("count") > frequent).select("anchor")
 
     # Most frequent anchors stand in boilerplate and have few distinct surroundings; only those
-    # with truly many are dealt by window.
+    # with truly many are parted, and only parts with truly many are dealt by window.
     often = materialize(distinct_surroundings(contexts(True)), "frequent-surroundings")
-    crowded = often.groupBy("anchor").count().where(F.col("count") > frequent).select("anchor")
-    few = often.join(crowded, "anchor", "left_anti").unionByName(contexts(False))
-    many = often.join(crowded, "anchor", "left_semi")
-    holders = materialize(earlier_holders_by_window(many, length), "crowded-holders").unionByName(
+    parted = possible_ids(crowded(often), "anchor", PARTED_BITS)
+    pieces = materialize(parted_surroundings(often.join(crowded(often), "anchor", "left_semi"), length), "parts")
+    few = (often.join(crowded(often), "anchor", "left_anti").unionByName(contexts(False))
+           .unionByName(pieces.join(crowded(pieces), "anchor", "left_anti")))
+    many = pieces.join(crowded(pieces), "anchor", "left_semi")
+    holders = materialize(masks_of(earlier_holders_by_window(many, length)), "crowded-holders").unionByName(
         materialize(earlier_holders(few, length), "holders"))
     held = possible_ids(holders, "around", FILTER_BITS)
 
@@ -298,7 +380,12 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FRE
             data, offsets = text_np.text_buffer(batch.column("text"))
             keys, docs = batch.column("key").to_numpy(), batch.column("doc").to_numpy()
             for lo, _, part, cuts in text_np.slices(data, offsets):
-                owner, start, _, _, anchor, around = anchors(part, cuts, length)
+                owner, start, count, lead, anchor, around = anchors(part, cuts, length)
+                often = np.flatnonzero(parted.holds(anchor.view(np.int64)))
+                if len(often):
+                    run, *more = parts(part, start[often], count[often], lead[often], length)
+                    owner, start, anchor, around = (np.concatenate(both) for both in zip(
+                        (owner, start, anchor, around), (owner[often][run], more[0], more[3], more[4])))
                 seen = np.flatnonzero(held.holds(around.view(np.int64)))
                 owner, start = owner[seen], start[seen]
                 yield pa.RecordBatch.from_arrays(
@@ -306,13 +393,10 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH, frequent: int = FRE
                      _signed(anchor[seen]), _signed(around[seen])],
                     ["key", "doc", "start", "anchor", "around"])
 
-    mask = F.aggregate("holders", F.lit(0).cast("long"),
-                       lambda bits, holder: bits * 2 + (holder < F.col("doc")).cast("long"))
-    width = F.size("holders")
     return (texts.mapInArrow(places, "key long, doc long, start long, anchor long, around long")
-            .join(holders, ["anchor", "around"])
-            .select("key", F.struct("start", width.alias("windows"), mask.alias("mask")).alias("mark"))
-            .where("mark.mask <> 0").groupBy("key").agg(F.collect_list("mark").alias("marks")))
+            .join(holders, ["anchor", "around"]).where("holder < doc")
+            .select("key", F.struct("start", "windows", "mask").alias("mark"))
+            .groupBy("key").agg(F.collect_list("mark").alias("marks")))
 
 
 def covered(offsets: np.ndarray, marks: pa.Array, length: int = LENGTH) -> np.ndarray:

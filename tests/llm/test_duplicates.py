@@ -63,6 +63,21 @@ def test_surroundings_of_a_frequent_anchor_are_parted(spark, monkeypatch):
     assert sum(r[3] >= len(passage) for r in parted) == 59
 
 
+def test_windows_of_a_frequent_anchor_are_not_dealt_one_by_one(spark, monkeypatch):
+    passage = "the same passage of text stands in every one of these documents, and then "
+    table = spark.createDataFrame([(i, f"{i:08b} {passage}{i:08b} it goes on") for i in range(60)], "doc_id long, text string")
+    want = {tuple(r) for r in repeated_text.remove_repeats(table).collect()}
+    deal, dealt = repeated_text.earlier_holders_by_window, []
+
+    def watched(surroundings, length):
+        dealt.append(surroundings.count())
+        return deal(surroundings, length)
+
+    monkeypatch.setattr(repeated_text, "earlier_holders_by_window", watched)
+    assert {tuple(r) for r in repeated_text.remove_repeats(table, frequent=10).collect()} == want
+    assert dealt == [0]
+
+
 def test_only_shared_windows_of_a_frequent_anchor_have_a_holder(spark):
     shared = b"these bytes stand in two documents, others do not."
     rows = [(1, 10, 3, 3, 0, b"ab" + shared), (1, 11, 5, 7, 0, shared + b"xyz"), (1, 12, 4, 4, 0, b"q" * 51)]
