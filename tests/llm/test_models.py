@@ -111,6 +111,17 @@ def test_learning_leaves_no_files_of_its_sweeps(spark, documents, monkeypatch):
     assert sorted(left) == ["known-words", "pair-counts", "pair-masses", "words"]
 
 
+def test_pairs_seen_once_take_little_disk(spark, monkeypatch):
+    rng, folders = random.Random(4), {}
+    new = sinks.scratch_path
+    monkeypatch.setattr(sinks, "scratch_path", lambda s, name: folders.setdefault(name, new(s, name)))
+    # Invented words in random order: nearly all of the 80,000 pairs occur once.
+    texts = [(" ".join(f"word{rng.randrange(2000)}" for _ in range(2000)),) for _ in range(40)]
+    pitman_yor.learn(spark.createDataFrame(texts, "text string"), F.lit(True), sweeps=1, burn_in=0)
+    fs, path = sinks.hadoop_fs(spark, folders["pair-counts"])
+    assert fs.getContentSummary(path).getLength() < 4 * 80_000
+
+
 def test_followers_of_rare_words_are_learned(spark):
     common = " ".join(f"common{i}" for i in range(2500))
     rows = [(i, common, True) for i in range(4)]
