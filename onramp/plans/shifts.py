shift_outcome_funnel: look up deliveries by id alone, not with whole offers

Symptom: shift_outcome_funnel shuffled about twice the size of its input, and more than half of that was the same offers sent twice.
Evidence: On 0.08 GB it wrote 156 MB of shuffle data: 51 MB of whole offers to the delivery join and 68 MB of the same offers, with their delivery, on to the shifts.
Fix: Whole offers are now sent once, to their shift. Only the shift and delivery ids of accepted offers go to the delivery join, and only completed deliveries come back. For this the assignments are read a second time, with three columns. Copies of an offer are found by sorting, as a hash table of all offers took more memory.
Effect: at 1 GB of input CPU 540 -> 486 s, shuffle 1.63 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.64 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 302 -> 319 MB; at 6 GB of input CPU 1634 -> 1243 s, shuffle 10.66 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 3.86 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 474 -> 369 MB; with hot keys, at 1 GB of input CPU 515 -> 427 s, shuffle 1.58 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.66 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 438 -> 339 MB.

@@ -111,42 +111,42 @@ def time_to_first_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 def shift_outcome_funnel_frame(shifts: DataFrame, assignments: DataFrame,
                                deliveries: DataFrame, stores: DataFrame) -> DataFrame:
-    # Completed deliveries with their store, keyed for the offers' lookup.
-    done = (deliveries.where(F.col("delivered_at").isNotNull() & F.col("is_valid"))
-            .select(F.col("delivery_id").alias("done_key"), "store_id", "subtotal_cents")
-            .join(stores.select("store_id", "name", "is_test"), "store_id", "left")
-            .select("done_key", F.struct(F.col("done_key").alias("id"), "subtotal_cents",
-                                         "name", "is_test").alias("done")))
-    # Each offer looks up its delivery only if accepted; unaccepted offers and
-    # offers without a delivery id have a NULL key, spread over many tasks.
-    keyed = assignments.withColumn(
-        "done_key", F.when(F.col("accepted_at").isNotNull(), F.col("delivery_id")))
-    joined = left_join_nullable(keyed, done, "done_key", "shift_id")
-    # Distinct offer rows (a delivery id matches at most one completed
-    # delivery, so the looked-up columns follow the offer); hashing on shift_id
-    # first lets the distinct and the per-shift aggregate share one shuffle.
-    offers = joined.repartition("shift_id").dropDuplicates(assignments.columns)
-    # One pass per shift: counts, reasons and the set of distinct completed
-    # deliveries (a handful per shift), from which count, value and stores follow.
-    per_shift = (offers.groupBy("shift_id")
-                 .agg(F.count(F.lit(1)).alias("offers"),
-                      F.count("accepted_at").alias("accepted"),
-                      F.array_sort(F.collect_set(
-                          F.when(F.col("unassigned_at").isNotNull(),
-                                 F.lower(F.trim(F.col("reason")))))).alias("reasons"),
-                      F.collect_set("done").alias("done")))
+    # Distinct offer rows per shift, in the only shuffle that takes whole offers.
+    # Sorting finds the copies with less memory than a hash table of all offers.
+    copies = Window.partitionBy(*assignments.columns).orderBy("shift_id")
+    offers = (assignments.repartition("shift_id")
+              .withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+              .groupBy("shift_id")
+              .agg(F.count(F.lit(1)).alias("offers"),
+                   F.count("accepted_at").alias("accepted"),
+                   F.array_sort(F.collect_set(
+                       F.when(F.col("unassigned_at").isNotNull(),
+                              F.lower(F.trim(F.col("reason")))))).alias("reasons")))
+    # Accepted offers look up their completed delivery with nothing but the two ids;
+    # offers without a delivery id have a NULL key.
+    valid = (deliveries.where(F.col("delivered_at").isNotNull() & F.col("is_valid"))
+             .select("delivery_id", "store_id", "subtotal_cents", "is_valid"))
+    taken = assignments.where(F.col("accepted_at").isNotNull()).select("shift_id", "delivery_id")
+    found = (left_join_nullable(taken, valid, "delivery_id", "shift_id").where("is_valid")
+             .join(stores.select("store_id", "name", "is_test"), "store_id", "left"))
+    # The set of distinct completed deliveries (a handful per shift), from which
+    # count, value and stores follow; a delivery id counts once.
+    done = (found.groupBy("shift_id")
+            .agg(F.array_sort(F.collect_set(
+                F.struct("delivery_id", "subtotal_cents", "name", "is_test"))).alias("rows"))
+            .select("shift_id", F.filter("rows", lambda d, i: (i == 0) | (
+                d.getField("delivery_id") != F.get("rows", i - 1).getField("delivery_id"))).alias("done")))
     shown = F.filter("done", lambda d: ~F.coalesce(d.getField("is_test"), F.lit(False))
                      & d.getField("name").isNotNull())
-    per_shift = per_shift.select(
-        "shift_id", "offers", "accepted", "reasons",
-        F.size("done").alias("completed"),
+    done = done.select(
+        "shift_id", F.size("done").alias("completed"),
         (F.aggregate("done", F.lit(0).cast("long"),
                      lambda acc, d: acc + d.getField("subtotal_cents"))
          / 100.0).alias("order_value"),
         F.array_sort(F.array_distinct(F.transform(shown, lambda d: d.getField("name"))))
         .alias("stores"))
     s = (shifts.select("shift_id", "worker_id", "pay_cents", "shift_seconds")
-         .join(per_shift, "shift_id", "left"))
+         .join(offers, "shift_id", "left").join(done, "shift_id", "left"))
     empty = F.array().cast("array<string>")
     s = s.withColumns({
         "offers": F.coalesce("offers", F.lit(0)).cast("long"),
