@@ -110,33 +110,44 @@ class Lexicon:
         return density / (density + self.middle * (1 - THRESHOLD) / THRESHOLD)
 
 
+def entries_of(word: Column) -> Column:
+    """A word and its beginnings as entries, NULL for beginnings as long as the word."""
+    return F.array(F.concat(F.lit(" "), word, F.lit(" ")),
+                   *[F.when(F.length(word) > n, F.concat(F.lit(" "), F.substring(word, 1, n))) for n in STEMS])
+
+
 def learn_entries(labelled: DataFrame, limit: int = LEXICON_ENTRIES) -> dict[str, float]:
     """Weighted entries from rows of ``id``, ``text`` and ``toxic`` (boolean).
 
     An entry must follow about as many different words as there are toxic
     documents with it, which words of one text that was copied many times do not.
     """
-    words = labelled.select("id", "toxic", folded_words(F.col("text")).alias("words"))
-    entry = F.explode(F.array(F.concat(F.lit(" "), "word", F.lit(" ")),
-                              *[F.when(F.length("word") > n, F.concat(F.lit(" "), F.substring("word", 1, n)))
-                                for n in STEMS]))
-    before = F.concat(F.array(F.lit("")), F.col("words"))
-    uses = (words.where("toxic").select("id", F.explode(F.array_distinct(F.arrays_zip(
-                before.alias("before"), F.col("words").alias("word")))).alias("use"))
-            .select("id", F.col("use.before").alias("before"), F.col("use.word").alias("word"))
-            .where("word is not null").select("id", "before", entry.alias("entry"))
-            .where("entry is not null"))
-    toxic = (uses.groupBy("entry")
-             .agg(F.count_distinct("id").alias("toxic_docs"), F.approx_count_distinct("before").alias("contexts"))
-             .where("toxic_docs >= 5 and contexts >= 0.6 * toxic_docs"))
-    clean = (words.where("not toxic").select("id", F.explode(F.array_distinct("words")).alias("word"))
-             .select("id", entry.alias("entry")).where("entry is not null")
-             .groupBy("entry").agg(F.count_distinct("id").alias("clean_docs")))
+    # A document names each of its entries once, so documents are counted where they
+    # lie.  Only rows that share an id have to meet, to count as one document.
+    shared = (labelled.groupBy("id", "toxic").count().where("count > 1")
+              .select("id", "toxic", F.lit(True).alias("shared")))
+    words = (labelled.select("id", "toxic", folded_words(F.col("text")).alias("words"))
+             .join(F.broadcast(shared), ["id", "toxic"], "left"))
+    entries = F.array_distinct(F.flatten(F.transform(F.array_distinct("words"), entries_of)))
+    named = words.select("id", "toxic", "shared", F.explode(entries).alias("entry")).where("entry is not null")
+    documents = (F.count(F.when(F.col("shared").isNull(), F.col("id")))
+                 + F.count_distinct(F.when(F.col("shared"), F.col("id"))))
+    toxic = named.where("toxic").groupBy("entry").agg(documents.alias("toxic_docs")).where("toxic_docs >= 5")
+    clean = named.where("not toxic").groupBy("entry").agg(documents.alias("clean_docs"))
     totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     odds = ((F.col("toxic_docs") + 0.5) / (totals.get(True, 0) + 1)
             / ((F.coalesce("clean_docs", F.lit(0)) + 0.5) / (totals.get(False, 0) + 1)))
-    rows = (toxic.join(clean, "entry", "left").select("entry", "toxic_docs", F.log(odds).alias("weight"))
-            .where("weight > 3").orderBy(F.desc("toxic_docs"), F.desc(F.length("entry")), "entry")
+    telling = (toxic.join(clean, "entry", "left").select("entry", "toxic_docs", F.log(odds).alias("weight"))
+               .where("weight > 3"))
+    # The words before an entry matter only for the few entries that tell toxic from clean.
+    before = F.concat(F.array(F.lit("")), F.col("words"))
+    uses = (words.where("toxic").select(F.explode(F.arrays_zip(before.alias("before"), F.col("words").alias("word")))
+                                        .alias("use"))
+            .where("use.word is not null")
+            .select("use.before", F.explode(entries_of(F.col("use.word"))).alias("entry")))
+    rows = (uses.join(F.broadcast(telling), "entry").groupBy("entry", "toxic_docs", "weight")
+            .agg(F.approx_count_distinct("before").alias("contexts")).where("contexts >= 0.6 * toxic_docs")
+            .orderBy(F.desc("toxic_docs"), F.desc(F.length("entry")), "entry")
             .limit(10 * limit).collect())
     chosen: dict[str, float] = {}
     related: set[str] = set()
@@ -162,7 +173,13 @@ def fit(labelled: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS, toxic_row
     part = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     share = {kind: int(1_000_000 * min(1, most / max(totals.get(kind, 0), 1)))
              for kind, most in ((True, toxic_rows), (False, clean_rows))}
-    sample = usable.where(part < F.when(F.col("toxic"), share[True]).otherwise(share[False])).persist()
+    chosen = usable.where(part < F.when(F.col("toxic"), share[True]).otherwise(share[False]))
+    # Labels and texts may come from a join.  A condition on the id alone holds for both
+    # sides of it, so that few texts outside the sample are moved: ids up to the smaller
+    # share, and by name those that only the larger share takes.
+    least = min(share.values())
+    further = [r["id"] for r in chosen.where(part >= least).select("id").distinct().collect()]
+    sample = chosen.where((part < least) | F.col("id").isin(further)).persist()
     lexicon = Lexicon(learn_entries(sample), exceptions)
     density = density_of(lexicon, F.col("text"))
     found = np.array([(r["toxic"], r["density"]) for r in

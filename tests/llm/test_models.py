@@ -55,6 +55,54 @@ def test_accented_words_are_learned_however_they_are_written(spark):
     assert " zorbal " in lexicon.weights or any(" zorbal ".startswith(e) for e in lexicon.weights)
 
 
+def test_entries_count_documents_that_share_an_id_once(spark):
+    # "zorbal" and "qumpy" are made-up insults; the second occurs in four documents only.
+    rows = [(i, f"before{i} zorbal zorbal", True) for i in range(8)]
+    rows += [(i, f"next{i} qumpy", True) for i in range(10, 14)] + [(13, "more qumpy", True), (None, "last qumpy", True)]
+    rows += [(100 + i, f"clean{i}", False) for i in range(200)] + [(100, f"some{i} zorbal", False) for i in range(3)]
+    rows += [(0, "zorbal", False), (None, "zorbal", False), (300, "", True), (300, None, True)]
+    table = spark.createDataFrame([(*r, True) for r in rows], "id long, text string, toxic boolean, shared boolean")
+    totals = Counter(r[2] for r in rows)
+    odds = (8 + 0.5) / (totals[True] + 1) / ((2 + 0.5) / (totals[False] + 1))
+    assert toxicity.learn_entries(table) == {" zorbal ": pytest.approx(math.log(odds))}
+
+
+def test_learning_entries_does_not_shuffle_every_word_of_every_document(spark, monkeypatch):
+    text = " ".join(f"w{chr(97 + i)}" for i in range(20))
+    rows = [(i, f"{text} zorbal" if i % 2 else text, i % 2 == 1) for i in range(600)]  # made-up insult
+    table = spark.createDataFrame(rows, "id long, text string, toxic boolean").coalesce(2)
+    collected = []
+    collect = type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda df: collected.append(df) or collect(df))
+    toxicity.learn_entries(table)
+
+    def shuffled(plan) -> int:
+        """Rows written by the exchanges of a finished plan."""
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return shuffled(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return shuffled(plan.plan())
+        own = plan.metrics().get("shuffleRecordsWritten")
+        return ((own.get().value() if own.isDefined() else 0)
+                + sum(shuffled(plan.children().apply(i)) for i in range(plan.children().size())))
+
+    # 600 documents of 20 words; each word is counted before it is shuffled.
+    assert 0 < sum(shuffled(df._jdf.queryExecution().executedPlan()) for df in collected) < 2_400
+
+
+def test_learning_takes_few_texts_outside_its_sample_to_a_join(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, f"word{i}") for i in range(300)], "id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 == 0) for i in range(300)], "id long, toxic boolean")
+    plans = []
+    persist = type(texts).persist
+    monkeypatch.setattr(type(texts), "persist", lambda df: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or persist(df))
+    toxicity.fit(labels.join(texts, "id"), toxic_rows=50, clean_rows=20)
+    # The sample's condition on ids is checked on both tables, before they are joined.
+    assert len([line for line in plans[0].splitlines() if "Filter" in line and "xxhash64" in line]) == 2
+
+
 def test_draws_follow_the_weights_and_the_seed(spark):
     weights = {i: i / 10 for i in range(40)}
     keys = spark.createDataFrame(list(weights.items()), "id long, w double")
